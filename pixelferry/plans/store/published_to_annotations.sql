@@ -1,0 +1,10 @@
+SELECT bbox_id, dataset_id, image_uri,
+       bbox[1]::DOUBLE AS col_x, bbox[2]::DOUBLE AS row_y,
+       bbox[3]::DOUBLE AS width, bbox[4]::DOUBLE AS height, label,
+       coalesce(n_issues, 0) AS n_issues, coalesce(issue_types, []) AS issue_types
+FROM ($object_labels)
+JOIN (SELECT dataset_id, id AS image_id, image_uri FROM store_images) USING (dataset_id, image_id)
+LEFT JOIN (SELECT dataset_id, image_id, bbox_id, count(*) AS n_issues,
+                  list(DISTINCT issue_type ORDER BY issue_type) AS issue_types
+           FROM ($object_level_issues) GROUP BY ALL) USING (dataset_id, image_id, bbox_id)
+WHERE len(bbox) = 4 AND list_count(bbox) = 4
