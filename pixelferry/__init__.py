@@ -8,7 +8,49 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+from pixelferry.jobs.export import ExportOptions, export_bundles, export_many
+from pixelferry.jobs.load import load_archives, read_loaded_store
+from pixelferry.jobs.prepare import prepare_dataset, prepare_datasets, prepare_images
+from pixelferry.jobs.publish import fetch_dataset, publish
+from pixelferry.model import DatasetSpec, Hub, Store
+from pixelferry.operators.catalog import Search, current_entries, search
+from pixelferry.operators.enrichment import enrich
+from pixelferry.session import build_session
+from pixelferry.sinks.tar_shards import ShardSize
+from pixelferry.sources.hub_folders import read_hub_folders
+from pixelferry.sources.hub_frames import hub_from_frames
+from pixelferry.sources.published import read_published
+from pixelferry.sources.store_database import read_store_database
+from pixelferry.sources.tables import read_hub, read_store, read_table
+
+__all__ = [
+    "DatasetSpec",
+    "ExportOptions",
+    "Hub",
+    "Search",
+    "ShardSize",
+    "Store",
+    "build_session",
+    "current_entries",
+    "enrich",
+    "export_bundles",
+    "export_many",
+    "fetch_dataset",
+    "hub_from_frames",
+    "load_archives",
+    "prepare_dataset",
+    "prepare_datasets",
+    "prepare_images",
+    "publish",
+    "read_hub",
+    "read_hub_folders",
+    "read_loaded_store",
+    "read_published",
+    "read_store",
+    "read_store_database",
+    "read_table",
+    "search",
+]
 
 # The few functions that run inside Python tasks travel with the task, so executors need no
 # copy of this package.

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelferry.functions.images import DEFAULT_JPEG_QUALITY
-from pixelferry.jobs.prepare import Prepared, converting, record_outcome
+from pixelferry.jobs.prepare import Prepared, converting, record_outcome, record_settings
 from pixelferry.model import Hub
 from pixelferry.operators import preparation
 from pixelferry.operators.annotations import bundle_annotations
-from pixelferry.operators.dataset_settings import resolve_settings, wants_boxes
+from pixelferry.operators.dataset_settings import wants_boxes
 from pixelferry.scale import spread
 from pixelferry.schemas import HUB_DATASETS, LONG, STRING, record
 from pixelferry.sinks.kept_tables import KeptTables, Table
@@ -50,11 +50,16 @@ class ExportOptions:
         quality: JPEG quality, 1 to 100.
         shard_size: When to start another tar for the same dataset.
         keep_unpacked: Also leave each dataset's images and annotations in its folder.
+        rename_collisions: Save every row under a name of its own. By default, rows of equal name
+            share the last one's image, which then carries the annotations of them all.
+        annotated_only: Leave out the datasets whose bundles would have no annotation file.
     """
 
     quality: int = DEFAULT_JPEG_QUALITY
     shard_size: ShardSize = ShardSize()
     keep_unpacked: bool = False
+    rename_collisions: bool = False
+    annotated_only: bool = False
 
 
 def export_bundles(hub: Hub, output: str, options: ExportOptions = ExportOptions()) -> Prepared:
@@ -100,8 +105,12 @@ def _export_into(hub: Hub, folder: str, options: ExportOptions) -> Prepared:
     # A bundle without boxes must not lose an image to a fault in its categories.
     names = F.when(wants_boxes(), F.col("bbox_label_names"))
     hub = replace(hub, datasets=hub.datasets.withColumn("bbox_label_names", names))
-    settings = save_table(resolve_settings(hub), f"{folder}/datasets")
-    labelled = preparation.label_rows(spread(hub.rows), settings)
+    settings = record_settings(hub, folder)
+    rows = spread(hub.rows)
+    if options.rename_collisions:
+        rows = preparation.without_shared_names(rows)
+    exported = settings.where("has_classes OR has_boxes") if options.annotated_only else settings
+    labelled = preparation.label_rows(rows, exported)
     kinds = F.array(F.when(F.col("has_classes"), "image"), F.when(F.col("has_boxes"), "object"))
     with converting(labelled, options.quality) as converted:
         prepared = record_outcome(converted, settings, folder)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pixelferry.functions import names
 from pixelferry.functions.boxes import box_corners, is_drawable, is_finite
-from pixelferry.operators.annotations import FILE_KEY, group_boxes_by_file
+from pixelferry.model import FILE_KEY
+from pixelferry.operators.annotations import group_boxes_by_file
 from pixelferry.operators.images import paint_overlays
 from pixelferry.operators.sampling import sample_per_group
 from pixelferry.scale import broadcast_if_small, spread
@@ -49,7 +50,8 @@ def render_overlays(files: DataFrame, boxes: DataFrame, output: str) -> Painted:
             .when(F.col("n_boxes").isNull(), "file_missing")
             .when(~painted, "file_unreadable")
         )
-        outcomes = boxes.join(attempts.select(*FILE_KEY, "n_boxes", "image_width"), FILE_KEY, "left")
+        tried = attempts.select(*FILE_KEY, "n_boxes", "image_width")
+        outcomes = boxes.join(tried, FILE_KEY, "left")
         skipped = outcomes.select(*boxes.columns, reason.alias("reason")).dropna(subset="reason")
         problems, _ = run_together(
             spark,

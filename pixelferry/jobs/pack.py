@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelferry.jobs.prepare import Prepared, record_outcome
+from pixelferry.model import FILE_KEY
 from pixelferry.operators import preparation
-from pixelferry.operators.annotations import FILE_KEY
 from pixelferry.schemas import ANNOTATION_FILES, BOX_COLUMNS
 from pixelferry.session import run_together
 from pixelferry.sinks.tables import save_table
@@ -41,7 +41,7 @@ def pack_folders(
     )
     with VersionedOutput(spark, output).write() as folder:
         annotated = files.withColumn("kinds", F.lit(["object"]))
-        shards = writing_tar_shards(annotated, annotations, folder, shard_size)
+        shards = writing_tar_shards(annotated, annotations, folder, shard_size, prefix="shards/")
         written = run_together(
             spark,
             lambda: save_table(shards, f"{folder}/archives"),

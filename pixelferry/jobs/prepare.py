@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pixelferry.functions.images import DEFAULT_JPEG_QUALITY
-from pixelferry.model import Hub
+from pixelferry.model import DatasetSpec, Hub
 from pixelferry.operators import preparation
 from pixelferry.operators.dataset_settings import resolve_settings
 from pixelferry.scale import spread
 from pixelferry.session import run_together, scratch_folder
 from pixelferry.sinks.files import write_files
-from pixelferry.sinks.tables import save_table
+from pixelferry.sinks.tables import save_and_count, save_table
 from pixelferry.sinks.versions import VersionedOutput
+from pixelferry.sources.hub_frames import hub_from_frames
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -51,11 +56,27 @@ def prepare_datasets(hub: Hub, output: str, quality: int = DEFAULT_JPEG_QUALITY)
     the others. Boxes are not checked, since nothing here uses their coordinates.
     """
     with VersionedOutput(hub.rows.sparkSession, output).write() as folder:
-        settings = save_table(resolve_settings(hub.ignoring("bbox_key")), f"{folder}/datasets")
+        settings = record_settings(hub.ignoring("bbox_key"), folder)
         labelled = preparation.label_rows(spread(hub.rows), settings)
         return _save_files(labelled, settings, folder, quality)
 
 
+def prepare_dataset(
+    frame: DataFrame, spec: DatasetSpec, output: str, quality: int = DEFAULT_JPEG_QUALITY
+) -> Prepared:
+    """:func:`prepare_datasets` for one dataset, whose columns and names the spec gives."""
+    return prepare_datasets(hub_from_frames([(spec, frame)]), output, quality)
+
+
+def record_settings(hub: Hub, folder: str) -> DataFrame:
+    """Resolve and write each dataset's settings, and warn if any has a problem."""
+    location, has_problem = f"{folder}/datasets", F.col("problem").isNotNull()
+    settings, n_problems = save_and_count(resolve_settings(hub), location, has_problem)
+    if n_problems:
+        logger.warning("%d datasets cannot be treated as asked; see %s", n_problems, location)
+    return settings
+
+
 @contextmanager
 def converting(named: DataFrame, quality: int) -> Iterator[DataFrame]:
     """Convert every image exactly once, into a table that lasts as long as the block."""

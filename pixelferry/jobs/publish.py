@@ -6,19 +6,19 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelferry import schemas
 from pixelferry.model import IMAGE_KEY, IMAGE_LABEL, OBJECT_LABEL, Store
 from pixelferry.operators import coco
-from pixelferry.operators.enrichment import conform, enrich
+from pixelferry.operators.enrichment import conform, enrich, published_boxes
 from pixelferry.operators.frames import union_all
 from pixelferry.operators.store_audit import count_contents
 from pixelferry.sinks.kept_tables import KeptTables, Table
 from pixelferry.sinks.tables import save_table
 from pixelferry.sinks.versions import VersionedOutput
-from pixelferry.sources.published import DATASETS_FOLDER
+from pixelferry.sources.published import DATASETS_FOLDER, check_published, read_published
 
 logger = logging.getLogger(__name__)
 
@@ -61,6 +61,12 @@ def publish(enriched: DataFrame, output: str, rows_per_shard: int = 1_000_000) -
         writer.parquet(f"{folder}/{DATASETS_FOLDER}")
 
 
+def flatten_published(spark: SparkSession, location: str) -> DataFrame:
+    """Check published datasets against the export schema, and list their boxes with issues."""
+    check_published(spark, location)
+    return published_boxes(read_published(spark, location))
+
+
 def publish_images(store: Store, output: str) -> None:
     """Start, or start again, a table of ``PUBLISHED_IMAGES`` from everything in the store."""
     with VersionedOutput(store.images.sparkSession, output).write() as folder:

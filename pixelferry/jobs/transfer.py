@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from pixelferry.jobs.export import ExportOptions, export_bundles
 from pixelferry.jobs.load import load_archives, read_loaded_store, store_dataset_id
 from pixelferry.jobs.prepare import Prepared
 from pixelferry.jobs.publish import publish
-from pixelferry.model import Hub, Store
+from pixelferry.model import Hub
 from pixelferry.operators.annotations import bundle_annotations
 from pixelferry.operators.enrichment import enrich
 from pixelferry.operators.frames import total, union_all
@@ -26,13 +28,14 @@ def transfer(hub: Hub, output: str, options: ExportOptions = ExportOptions()) ->
     """Export datasets as bundles, load these as store tables, enrich and publish them.
 
     The steps write to ``bundles``, ``store`` and ``published`` below ``output``, and each reads
-    only what the one before has written.
+    only what the one before has written. Rows of equal name are kept apart: merged, they would
+    lose their pictures, and each of their labels would be published with all of their boxes.
 
     Returns:
         The :func:`compare_transfer` of the first step with the last.
     """
     spark = hub.rows.sparkSession
-    exported = export_bundles(hub, f"{output}/bundles", options)
+    exported = export_bundles(hub, f"{output}/bundles", replace(options, rename_collisions=True))
     # Upload names need not differ between datasets, so bundles are loaded under their dataset's id.
     uploads = exported.archives.select(
         F.col("location").alias("archive_path"),
@@ -43,8 +46,7 @@ def transfer(hub: Hub, output: str, options: ExportOptions = ExportOptions()) ->
     load_archives(uploads, f"{output}/store")
     loaded = read_loaded_store(spark, f"{output}/store")
     labels = loaded.labels.withColumn("bounding_box", F.col("exact_box"))
-    store = Store(loaded.images, labels, loaded.issues, loaded.issue_types)
-    publish(enrich(store), f"{output}/published")
+    publish(enrich(replace(loaded, labels=labels)), f"{output}/published")
     return compare_transfer(exported, read_published(spark, f"{output}/published"))
 
 
@@ -63,7 +65,8 @@ def compare_transfer(exported: Prepared, published: DataFrame) -> DataFrame:
     arrived = _published_items(published).join(datasets, "store_dataset_id")
     arrived = arrived.select(*item, F.lit(1).alias("published"))
     sides = ("exported", "published")
-    balance = union_all(sent, arrived).groupBy(item).agg(*(total(side).alias(side) for side in sides))
+    totals = [total(side).alias(side) for side in sides]
+    balance = union_all(sent, arrived).groupBy(item).agg(*totals)
 
     surplus = F.col("exported") - F.col("published")
     counts = balance.groupBy("dataset_id").agg(

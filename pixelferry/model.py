@@ -14,10 +14,12 @@ from pixelferry import schemas
 IMAGE_LABEL = "IMAGE"
 OBJECT_LABEL = "OBJECT"
 
-# A label or issue belongs to an image only if both of these agree.
-IMAGE_KEY = ["dataset_id", "image_id"]
-# What identifies a hub row.
-ROW_KEY = ["dataset_id", "row_id"]
+# A label or issue belongs to an image only if both of these agree. The column that varies most
+# comes first in each key, because Spark sorts on a prefix of the first column alone.
+IMAGE_KEY = ["image_id", "dataset_id"]
+# What identifies a hub row, and a saved file.
+ROW_KEY = ["row_id", "dataset_id"]
+FILE_KEY = ["filename", "folder"]
 
 
 @dataclass(frozen=True)
@@ -57,10 +59,12 @@ class Hub:
         rows: Their images, in ``schemas.HUB_IMAGES``. ``row_id`` is unique within a dataset and
             gives its order.
         datasets: One row of arguments per dataset, in ``schemas.HUB_DATASETS``.
+        ignored: Arguments that are known to be null for all datasets.
     """
 
     rows: DataFrame
     datasets: DataFrame
+    ignored: frozenset[str] = frozenset()
 
     def where(self, condition: Column) -> Hub:
         """Keep the datasets whose arguments meet the condition."""
@@ -69,12 +73,12 @@ class Hub:
     def only(self, dataset_ids: Sequence[str]) -> Hub:
         """Keep the named datasets, with a filter that reaches the scan of their rows."""
         named = F.col("dataset_id").isin(list(dataset_ids))
-        return Hub(self.rows.where(named), self.datasets.where(named))
+        return replace(self, rows=self.rows.where(named), datasets=self.datasets.where(named))
 
     def ignoring(self, *arguments: str) -> Hub:
-        """Unset arguments for all datasets. Spark then drops the work that serves only them."""
+        """Unset arguments for all datasets, which saves the work that serves only them."""
         unset = {name: F.lit(None).cast(schemas.HUB_DATASETS[name].dataType) for name in arguments}
-        return replace(self, datasets=self.datasets.withColumns(unset))
+        return Hub(self.rows, self.datasets.withColumns(unset), self.ignored.union(arguments))
 
 
 @dataclass(frozen=True)
@@ -99,7 +103,7 @@ class Store:
         keys = keys.select(IMAGE_KEY)
 
         def restrict(rows: DataFrame, image_id: str) -> DataFrame:
-            return rows.join(keys.toDF("dataset_id", image_id), ["dataset_id", image_id], "semi")
+            return rows.join(keys.toDF(image_id, "dataset_id"), [image_id, "dataset_id"], "semi")
 
         return self._map(restrict)
 
@@ -109,7 +113,7 @@ class Store:
 
     def keyed_images(self, *columns: str | Column) -> DataFrame:
         """The images under the key by which labels and issues name them."""
-        return self.images.select("dataset_id", F.col("id").alias("image_id"), *columns)
+        return self.images.select(F.col("id").alias("image_id"), "dataset_id", *columns)
 
     def typed_issues(self) -> DataFrame:
         """The issues with their type's name as ``issue_type``. Unknown types are dropped."""

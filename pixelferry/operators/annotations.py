@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelferry.functions.boxes import box_columns, box_corners, paired_with
+from pixelferry.model import FILE_KEY
 from pixelferry.operators.frames import union_all
 from pixelferry.operators.preparation import OVERWRITTEN, SAVED
 
-FILE_KEY = ["folder", "filename"]
-
 
 def image_annotations(prepared: DataFrame, *carried: str) -> DataFrame:
     """``filename`` and ``label`` of each prepared row."""
@@ -54,4 +53,4 @@ def attach_boxes_to_files(boxes: DataFrame, files: DataFrame) -> DataFrame:
     sizes = files.select(*FILE_KEY, F.octet_length("content").cast("long").alias("n_bytes"))
     found = F.col("n_bytes").isNotNull().alias("file_found")
     grouped = group_boxes_by_file(boxes).join(sizes, FILE_KEY, "left")
-    return grouped.select(*FILE_KEY, "n_boxes", "boxes", found, "n_bytes")
+    return grouped.select("folder", "filename", "n_boxes", "boxes", found, "n_bytes")

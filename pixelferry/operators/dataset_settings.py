@@ -46,6 +46,9 @@ def check_limits(hub: Hub) -> DataFrame:
 
     A limit below 0 or above the dataset's number of rows is ``refused``.
     """
+    if "num_images" in hub.ignored:
+        unlimited = {"last_row_id": F.lit(None).cast("long"), "refused": F.lit(False)}
+        return hub.datasets.withColumns(unlimited)
     limit = F.col("num_images")
     requests = hub.datasets.where(limit > 0).select("dataset_id", (limit - 1).alias("requested"))
     last_rows = rows_at(hub.rows.select(ROW_KEY), "dataset_id", "row_id", requests)

@@ -60,34 +60,36 @@ def enrich(store: Store) -> DataFrame:
     An image without a label gives one row with a null ``image_label``, and a list without
     entries is null. Labels and issues whose image is not stored are ignored.
 
-    All three tables meet in a single aggregation by image: each is scanned and shuffled once, a
-    large dataset spreads over all tasks, and boxes never multiply with issues. The same plan
-    runs on streams, where the aggregation's state holds what has arrived for each image.
+    Labels and issues are folded per image before they meet, so boxes never multiply with issues.
+    Each table is scanned and shuffled once, by image, which spreads a large dataset over all
+    tasks. Streams meet in one aggregation instead, whose state holds what has arrived so far.
     """
     is_box = F.col("type") == OBJECT_LABEL
-    of_box = F.col("cause").isNotNull()
-    images = store.keyed_images(F.struct("image_uri").alias("images"))
     labels = store.labels.where(F.col("type").isin(IMAGE_LABEL, OBJECT_LABEL)).select(
         *IMAGE_KEY,
         F.when(~is_box, F.struct("category_display_name")).alias("image_labels"),
         F.when(is_box, F.struct(_box_fields())).alias("object_labels"),
     )
+    of_box = F.col("cause").isNotNull()
     box_issue = F.struct(*_issue_fields(), F.col("cause").alias("bbox_id"))
     issues = store.typed_issues().select(
         *IMAGE_KEY,
         F.when(~of_box, F.struct(_issue_fields())).alias("image_issues"),
         F.when(of_box, box_issue).alias("object_issues"),
     )
-    lists = [F.collect_list(name).alias(name) for name in ("images", "image_labels", *LIST_COLUMNS)]
-    gathered = union_all(images, labels, issues).groupBy(IMAGE_KEY).agg(*lists)
-    stored = gathered.where(F.size("images") > 0).withColumns(
-        {name: F.when(F.size(name) > 0, F.sort_array(name)) for name in LIST_COLUMNS}
-    )
-    return stored.select(
-        *IMAGE_KEY,
-        F.get("images", 0)["image_uri"].alias("image_uri"),
-        F.explode_outer("image_labels.category_display_name").alias("image_label"),
-        *LIST_COLUMNS,
+    if store.images.isStreaming:
+        images = store.keyed_images(F.struct("image_uri").alias("images"))
+        gathered = _gather(union_all(images, labels, issues)).select("*", F.inline("images"))
+    else:
+        gathered = (
+            store.keyed_images("image_uri")
+            .join(_gather(labels), IMAGE_KEY, "left")
+            .join(_gather(issues), IMAGE_KEY, "left")
+        )
+    lists = {name: F.when(F.size(name) > 0, F.sort_array(name)) for name in LIST_COLUMNS}
+    image_label = F.explode_outer("image_labels.category_display_name").alias("image_label")
+    return gathered.withColumns(lists).select(
+        "dataset_id", "image_id", "image_uri", image_label, *LIST_COLUMNS
     )
 
 
@@ -123,33 +125,34 @@ def published_boxes(published: DataFrame) -> DataFrame:
     """Flatten published datasets to one row per sound box, with the issues found on it.
 
     Published rows carry no image id, and an image is repeated once per image label. Box ids are
-    unique, so the least of them identifies the image, and the number of times that a box occurs
-    tells how often its issues were repeated.
+    unique, so the least of them identifies the image, and an issue is known by its place in that
+    image's list.
     """
-    absent = F.lit(None)
-    boxes = F.transform("object_labels", lambda box: _entry(box["bbox_id"], box, absent))
-    issues = F.transform("object_issues", lambda issue: _entry(issue["bbox_id"], absent, issue))
-    entries = published.withColumn("image", F.array_min("object_labels.bbox_id")).select(
-        "dataset_id", "image_uri", "image", F.inline(F.concat(boxes, issues))
+    key = ["bbox_id", "image"]
+    rows = published.withColumn("image", F.array_min("object_labels.bbox_id"))
+    issues = (
+        rows.select("image", F.posexplode("object_issues").alias("place", "issue"))
+        .groupBy("issue.bbox_id", "image")
+        .agg(
+            F.count_distinct("place").alias("n_issues"),
+            F.sort_array(F.collect_set("issue.issue_type")).alias("issue_types"),
+        )
     )
-    merged = entries.groupBy("bbox_id", "dataset_id", "image_uri", "image").agg(
-        F.first("box", ignorenulls=True).alias("box"),
-        F.try_divide(F.count("issue"), F.count("box")).cast("long").alias("n_issues"),
-        F.sort_array(F.collect_set("issue.issue_type")).alias("issue_types"),
-    )
-    return merged.where(is_whole_box(F.col("box.bbox"))).select(
-        "bbox_id",
-        "dataset_id",
-        "image_uri",
-        *box_columns(F.col("box.bbox")),
-        "box.label",
-        "n_issues",
-        "issue_types",
+    boxes = (
+        rows.select("image", "dataset_id", "image_uri", F.inline("object_labels"))
+        .where(is_whole_box(F.col("bbox")))
+        .select(*key, "dataset_id", "image_uri", *box_columns(F.col("bbox")), "label")
     )
+    # One shuffle serves both the removal of repeats and the join.
+    flagged = boxes.repartition(*key).distinct().join(issues, key, "left").drop("image")
+    no_types = F.coalesce("issue_types", F.array())
+    return flagged.fillna({"n_issues": 0}).withColumn("issue_types", no_types)
 
 
-def _entry(bbox_id: Column, box: Column, issue: Column) -> Column:
-    return F.struct(bbox_id.alias("bbox_id"), box.alias("box"), issue.alias("issue"))
+def _gather(entries: DataFrame) -> DataFrame:
+    """Collect the non-null values of each column into a list per image."""
+    lists = [F.collect_list(name).alias(name) for name in entries.columns if name not in IMAGE_KEY]
+    return entries.groupBy(IMAGE_KEY).agg(*lists)
 
 
 def _box_fields() -> list[Column]:

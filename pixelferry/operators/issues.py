@@ -24,7 +24,8 @@ def box_issue_details(store: Store) -> DataFrame:
         .join(boxes, [*IMAGE_KEY, "bbox_id"], "left")
         .join(store.keyed_images("image_uri"), IMAGE_KEY, "left")
         .select(
-            *IMAGE_KEY,
+            "dataset_id",
+            "image_id",
             "bbox_id",
             "issue_type",
             "confidence",

@@ -11,6 +11,7 @@ from pixelferry.functions.images import DEFAULT_JPEG_QUALITY, ImageCodec, comput
 from pixelferry.model import ROW_KEY
 from pixelferry.operators.dataset_settings import is_within_limit
 from pixelferry.scale import broadcast_if_small
+from pixelferry.sinks.tables import materialize
 
 SAVED = "saved"
 OVERWRITTEN = "overwritten"
@@ -32,6 +33,17 @@ def default_folder() -> Column:
     return names.images_folder(names.safe_path(F.col("dataset_id")))
 
 
+def without_shared_names(rows: DataFrame) -> DataFrame:
+    """Take the path from each row that a later row would overwrite, so that it gets a new name."""
+    path = F.col("image.path")
+    named = rows.where(names.has_image_suffix(path) & names.is_legal_name(path))
+    last_rows = named.groupBy(path, "dataset_id").agg(F.max("row_id").alias("row_id"))
+    displaced = materialize(named.select(ROW_KEY).join(last_rows, ROW_KEY, "anti"), "displaced")
+    marks = broadcast_if_small(displaced.withColumn("displaced", F.lit(True)))
+    image = F.col("image").withField("path", F.when(F.col("displaced").isNull(), path))
+    return rows.join(marks, ROW_KEY, "left").withColumn("image", image).drop("displaced")
+
+
 def name_rows(rows: DataFrame) -> DataFrame:
     """Add the default ``folder``, ``kept_name``, ``filename``, and the name's ``fault``."""
     path = F.col("image.path")
@@ -39,7 +51,7 @@ def name_rows(rows: DataFrame) -> DataFrame:
         {
             "folder": default_folder(),
             "kept_name": names.kept_name(path),
-            "filename": names.image_filename(path, *map(F.col, ROW_KEY)),
+            "filename": names.image_filename(path, F.col("dataset_id"), F.col("row_id")),
             "fault": F.when(has_unusable_name(), "bad_name"),
         }
     )

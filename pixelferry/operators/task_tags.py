@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelferry.functions import tags
-from pixelferry.sinks.tables import save_and_count
+from pixelferry.sinks.tables import save_table
 
 # Entries whose id has an MD5 that starts with one of these digits are held out for testing.
 HELD_OUT_DIGITS = ("0", "1", "2")
 
-# Hashing fixes the size of the model, however many words the catalog holds.
-_FEATURES = 2**16
-_SMOOTHING = 0.1
+# The model knows only the commonest words and tasks. It is sent to every executor, and so stays
+# within 64 MiB whatever the catalog holds.
+_MAX_WORDS = 2**15
+_MAX_TASKS = 256
+# Rarer words are mostly names of authors, which say nothing about other entries.
+_MIN_WORD_ENTRIES = 3
+_SMOOTHING = 0.5
 
 
 def suggest_tasks(entries: DataFrame, scratch: str) -> DataFrame:
     """``predicted_task`` and its ``score`` for held-out entries and those without a task.
 
-    A naive Bayes model is trained, in one pass, on the other entries with exactly one task. It
-    sees the words of the id and the tags that do not mention a task. Held-out entries come with
-    their ``true_task``.
+    A naive Bayes model is trained on the other entries with exactly one task. It sees the words
+    of the id and the tags that do not mention a task. Held-out entries come with their
+    ``true_task``.
 
     Args:
         scratch: A shared folder for the examples, from which the result is read.
@@ -36,19 +41,20 @@ def suggest_tasks(entries: DataFrame, scratch: str) -> DataFrame:
         .select("id", F.get(tasks, 0).alias("true_task"), _evidence().alias("evidence"))
         .withColumn("trains", F.col("true_task").isNotNull() & ~held_out)
     )
-    trains = F.col("trains")
-    examples, n_training = save_and_count(examples, f"{scratch}/examples", trains)
-    hashing = HashingTF(inputCol="evidence", outputCol="features", numFeatures=_FEATURES)
-    examples = hashing.transform(examples)
+    examples = save_table(examples, f"{scratch}/examples")
+    training, unseen = examples.where("trains"), examples.where("NOT trains")
 
-    unseen = examples.where(~trains)
+    by_frequency = training.groupBy("true_task").count().orderBy(F.desc("count"), "true_task")
+    counts = dict(by_frequency.take(_MAX_TASKS))
     task, score = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if n_training:
-        training = examples.where(trains)
-        indexer = StringIndexer(inputCol="true_task", outputCol="label").fit(training)
-        unseen = NaiveBayes(smoothing=_SMOOTHING).fit(indexer.transform(training)).transform(unseen)
-        task = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
-        score = F.array_max(vector_to_array(F.col("probability")))
+    if counts:
+        candidates = F.lit(list(counts))
+        label = F.array_position(candidates, F.col("true_task")) - 1
+        labelled = training.withColumn("label", label).where(F.col("label") >= 0)
+        unseen = _classifier(sum(counts.values())).fit(labelled).transform(unseen)
+        task = F.get(candidates, F.col("prediction").cast("int"))
+        # The last digits depend on the order in which the model happens to list its words.
+        score = F.round(F.array_max(vector_to_array(F.col("probability"))), 6)
     return unseen.select("id", "true_task", task.alias("predicted_task"), score.alias("score"))
 
 
@@ -60,8 +66,19 @@ def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
     )
 
 
+def _classifier(n_examples: int) -> Pipeline:
+    words = CountVectorizer(
+        inputCol="evidence",
+        outputCol="features",
+        vocabSize=_MAX_WORDS,
+        minDF=min(_MIN_WORD_ENTRIES, n_examples),
+    )
+    return Pipeline(stages=[words, NaiveBayes(smoothing=_SMOOTHING)])
+
+
 def _evidence() -> Column:
+    """Words and tags, and an empty word that all entries share so that no vocabulary is empty."""
     words = F.regexp_extract_all(F.lower("id"), F.lit(r"\p{L}+"), 0)
     hints = F.filter(F.coalesce("tags", F.array()), lambda tag: ~tags.contains_term(tag, "task"))
     marked = F.transform(hints, lambda tag: F.concat(F.lit("#"), tag))
-    return F.array_distinct(F.concat(words, marked))
+    return F.array_distinct(F.concat(words, marked, F.lit([""])))

@@ -64,13 +64,13 @@ def pack_folder_shards(
     shards = packed.archives.select("folder", "shard", "location")
     box_counts = (
         bundle_contents.archived_annotations(shards, "object")
-        .groupBy("shard", "filename")
+        .groupBy("filename", "shard")
         .agg(F.count("*").alias("n_boxes"))
     )
     return (
         bundle_contents.archived_checksums(shards)
         .where(F.col("filename") != ANNOTATION_FILES["object"])
-        .join(box_counts, ["shard", "filename"], "left")
+        .join(box_counts, ["filename", "shard"], "left")
         .select("folder", "filename", "shard", "n_bytes", "file_md5", "n_boxes")
         .fillna({"n_boxes": 0})
     )
@@ -94,7 +94,9 @@ def render_box_overlays(
     """Every saved image with its boxes and their labels painted on it."""
     output = choose_output(spark, output, "overlays")
     painted = overlays.render_overlays(_files(spark, data_dir), _boxes(spark, data_dir), output)
-    return painted.rows.drop("path")
+    return painted.rows.select(
+        "folder", "filename", "n_boxes", "image_width", "image_height", "outline_pixels", "overlay"
+    )
 
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:

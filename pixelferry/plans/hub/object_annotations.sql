@@ -1,4 +1,4 @@
-SELECT dataset_id, row_id, (place - 1)::INT AS box_index, filename,
+SELECT row_id, dataset_id, (place - 1)::INT AS box_index, filename,
        box[1] AS col_x, box[2] AS row_y, box[3] AS width, box[4] AS height, name AS label
 FROM ($paired_boxes)
 WHERE wants_boxes AND NOT bad_name AND list_count(category_name) = len(category_name)

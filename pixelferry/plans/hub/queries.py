@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pixelferry.jobs import convert, export, pack, prepare
 from pixelferry.jobs.transfer import transfer
-from pixelferry.model import ROW_KEY, Hub
+from pixelferry.model import FILE_KEY, ROW_KEY, Hub
 from pixelferry.operators import (
     annotations,
     bundle_contents,
@@ -80,7 +80,7 @@ def export_classification_bundles(
     output = choose_output(spark, output, "bundles")
     exported = export.export_bundles(_classification_hub(spark, data_dir), output)
     sizes = bundle_contents.archived_sizes(exported.archives.select("shard", "location"))
-    labels = _archived_annotations(exported, "image").join(sizes, ["shard", "filename"], "left")
+    labels = _archived_annotations(exported, "image").join(sizes, ["filename", "shard"], "left")
     return labels.select(
         "dataset_id", "kept_name", "filename", "label", "image_width", "image_height"
     )
@@ -89,10 +89,14 @@ def export_classification_bundles(
 def export_detection_bundles(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Export the detection datasets as bundles, and read their boxes back."""
+    """Export the detection datasets as bundles, and read their boxes back.
+
+    A dataset that asks for boxes without naming its categories is reported and left out.
+    """
     hub = read_hub(spark, data_dir).where(dataset_settings.wants_boxes())
     output = choose_output(spark, output, "bundles")
-    exported = export.export_bundles(hub.ignoring("num_images", "label_key"), output)
+    options = export.ExportOptions(annotated_only=True)
+    exported = export.export_bundles(hub.ignoring("num_images", "label_key"), output, options)
     boxes = _archived_annotations(exported, "object")
     return boxes.select("dataset_id", "kept_name", "filename", *BOX_COLUMNS, "label")
 
@@ -115,7 +119,7 @@ def export_splits_locally(
     copied = pack.copy_splits(_rows(spark, data_dir), choose_output(spark, output, "copies"))
     checksums = bundle_contents.archived_checksums(copied.archives.select("folder", "location"))
     saved = F.col("status") == preparation.SAVED
-    verified = copied.rows.where(saved).join(checksums, annotations.FILE_KEY, "left")
+    verified = copied.rows.where(saved).join(checksums, FILE_KEY, "left")
     name = F.col("filename").alias("image_filename")
     return union_all(verified, copied.rows.where(~saved)).select(
         "row_id", "dataset_id", "split", name, "label", "status", "file_md5"
@@ -248,4 +252,4 @@ def _archived_annotations(exported: prepare.Prepared, kind: str) -> DataFrame:
     saved = exported.rows.where(F.col("status") == preparation.SAVED)
     files = saved.select("dataset_id", "filename", "kept_name")
     rows = bundle_contents.archived_annotations(archives, kind)
-    return rows.join(files, ["dataset_id", "filename"], "left")
+    return rows.join(files, ["filename", "dataset_id"], "left")

@@ -1,4 +1,4 @@
-SELECT dataset_id, image_id,
+SELECT image_id, dataset_id,
        list({'confidence': confidence, 'description': description,
              'duplicate_group_id': duplicate_group_id, 'issue_type': issue_type}
             ORDER BY confidence NULLS FIRST, description NULLS FIRST,

@@ -1,4 +1,4 @@
-SELECT dataset_id, image_id,
+SELECT image_id, dataset_id,
        list({'label': label, 'bbox': bbox, 'bbox_id': bbox_id}
             ORDER BY label NULLS FIRST,
                      list_transform(bbox, lambda v: [(v IS NOT NULL)::BIGINT, coalesce(v, 0)])

@@ -1,2 +1,2 @@
-SELECT dataset_id, image_id, category_display_name AS image_label
+SELECT image_id, dataset_id, category_display_name AS image_label
 FROM store_labels WHERE type = 'IMAGE'

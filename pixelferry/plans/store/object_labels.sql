@@ -1,2 +1,2 @@
-SELECT dataset_id, image_id, category_display_name AS label, bounding_box AS bbox, id AS bbox_id
+SELECT image_id, dataset_id, category_display_name AS label, bounding_box AS bbox, id AS bbox_id
 FROM store_labels WHERE type = 'OBJECT'

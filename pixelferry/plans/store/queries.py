@@ -13,7 +13,7 @@ from pixelferry.model import IMAGE_KEY
 from pixelferry.operators import duplicates, enrichment, estimates, issues, store_audit
 from pixelferry.plans import choose_output
 from pixelferry.sinks.versions import VersionedOutput
-from pixelferry.sources.published import check_published, read_published
+from pixelferry.sources.published import read_published
 from pixelferry.sources.tables import read_store, read_table
 
 DEFAULT_CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -44,12 +44,13 @@ def publish_datasets(spark: SparkSession, data_dir: str, *, output: str | None =
 def publish_user_labels(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Publish every dataset without the labels that the store made, and list what each row holds."""
+    """Publish every dataset without the labels that the store made, and list the rows."""
     store = read_store(spark, data_dir).with_user_labels()
     rows = enrichment.conform(enrichment.enrich(store), schemas.EXPORT_BY_IMAGE)
     publish.publish(rows, choose_output(spark, output, "published"))
     return rows.select(
-        *IMAGE_KEY,
+        "dataset_id",
+        "image_id",
         "image_label",
         F.sort_array("object_labels.bbox_id").alias("bbox_ids"),
         F.size("image_issues").cast("long").alias("n_image_issues"),
@@ -57,16 +58,6 @@ def publish_user_labels(
     )
 
 
-def published_to_annotations(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
-) -> DataFrame:
-    """Publish every dataset, check the files, and flatten them to boxes with their issues."""
-    output = choose_output(spark, output, "published")
-    published = publish_datasets(spark, data_dir, output=output)
-    check_published(spark, output)
-    return enrichment.published_boxes(published)
-
-
 def republish_changed_images(
     spark: SparkSession,
     data_dir: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from statistics import mean
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ BROADCAST_LIMIT_SETTING = "spark.pixelferry.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _ROW_GROUP_BYTES = 128 * 2**20
+_SAMPLED_FILES = 8
 
 
 def broadcast_if_small(frame: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -41,5 +43,5 @@ def spread(frame: DataFrame) -> DataFrame:
     files = frame.inputFiles()
     if not 0 < len(files) < cores:
         return frame
-    size = sum(file_size(unquote(file)) for file in files)
+    size = len(files) * mean(file_size(unquote(file)) for file in files[:_SAMPLED_FILES])
     return frame.repartition(cores) if size < cores * _ROW_GROUP_BYTES else frame

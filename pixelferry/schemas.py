@@ -160,8 +160,9 @@ EXPORT_BY_IMAGE = StructType([*record(dataset_id=STRING, image_id=STRING), *EXPO
 def missing_fields(actual: DataType, wanted: DataType, prefix: str = "") -> list[str]:
     """Dotted names of the fields of ``wanted`` that ``actual`` lacks, at any depth."""
     if isinstance(wanted, ArrayType):
-        element = actual.elementType if isinstance(actual, ArrayType) else actual
-        return missing_fields(element, wanted.elementType, prefix)
+        return missing_fields(actual, wanted.elementType, prefix)
+    if isinstance(actual, ArrayType):
+        return missing_fields(actual.elementType, wanted, prefix)
     if not isinstance(wanted, StructType):
         return []
     present = actual.names if isinstance(actual, StructType) else []

@@ -50,6 +50,7 @@ def writing_tar_shards(
     root: str,
     size: ShardSize = ShardSize(),
     *,
+    prefix: str = "",
     keep_unpacked: bool = False,
 ) -> DataFrame:
     """Write shards below ``root`` as the result is consumed; gives one ``SHARDS`` row for each.
@@ -63,6 +64,7 @@ def writing_tar_shards(
             the folder's shards hold even if they are empty.
         annotations: ``folder``, ``kind``, an ``ordinal`` to sort by and the annotation columns.
             Each row must name one of the files.
+        prefix: Goes before every path, to keep the shards apart from other output in ``root``.
         keep_unpacked: Also write the files and their annotations into ``<folder>/``.
     """
     root = qualify(files.sparkSession, root)
@@ -86,7 +88,7 @@ def writing_tar_shards(
     listing_schema = to_arrow_schema(SHARDS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = _Packer(Folder(root), size, keep_unpacked)
+        packer = _Packer(_Target(Folder(root), prefix, keep_unpacked), size)
         for batch in batches:
             packer.add(batch)
         shards = [{**shard, "location": f"{root}/{shard['shard']}"} for shard in packer.finish()]
@@ -95,13 +97,19 @@ def writing_tar_shards(
     return entries.mapInArrow(pack, SHARDS)
 
 
+@dataclass(frozen=True)
+class _Target:
+    root: Folder
+    prefix: str
+    keep_unpacked: bool
+
+
 class _Packer:
     """Cuts a task's entries, each file followed by its annotations, into shards."""
 
-    def __init__(self, root: Folder, size: ShardSize, keep_unpacked: bool) -> None:
-        self._root = root
+    def __init__(self, target: _Target, size: ShardSize) -> None:
+        self._target = target
         self._size = size
-        self._keep_unpacked = keep_unpacked
         self._shard: _Shard | None = None
         self._written: list[dict] = []
 
@@ -118,7 +126,7 @@ class _Packer:
                 start = place
                 self.finish()
                 part = shard.part + 1 if same_bucket else 0
-                self._shard = _Shard(self._root, file, part, self._keep_unpacked)
+                self._shard = _Shard(self._target, file, part)
             self._shard.add_file(file["filename"], content)
         self._annotate(batch.slice(start))
 
@@ -137,15 +145,15 @@ class _Packer:
 class _Shard:
     """One tar being written. Only its encoded annotation files are held in memory."""
 
-    def __init__(self, root: Folder, first_file: dict, part: int, keep_unpacked: bool) -> None:
+    def __init__(self, target: _Target, first_file: dict, part: int) -> None:
         self.folder, self.bucket, self.part = first_file["folder"], first_file["bucket"], part
         self._number = f"{self.bucket:05d}-{part}"
         suffix = f".{self._number}.tar" if self.bucket or part else ".tar"
-        self._name = self.folder + suffix
-        self._unpacked = root if keep_unpacked else None
+        self._name = target.prefix + self.folder + suffix
+        self._target = target
         self._n_files = self._n_bytes = 0
         self._streams = ExitStack()
-        sink = self._streams.enter_context(root.create(self._name))
+        sink = self._streams.enter_context(target.root.create(self._name))
         tar = tarfile.open(fileobj=sink, mode="w", format=tarfile.PAX_FORMAT, encoding="utf-8")
         self._tar = self._streams.enter_context(tar)
         self._buffers = {kind: pa.BufferOutputStream() for kind in first_file["kinds"]}
@@ -182,8 +190,8 @@ class _Shard:
         member = tarfile.TarInfo(name)
         member.size = content.size
         self._tar.addfile(member, pa.BufferReader(content))
-        if self._unpacked:
-            self._unpacked.write(f"{self.folder}/{unpacked_as}", content)
+        if self._target.keep_unpacked:
+            self._target.root.write(f"{self._target.prefix}{self.folder}/{unpacked_as}", content)
 
 
 def _annotation_schema(kind: str) -> pa.Schema:

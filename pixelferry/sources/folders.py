@@ -7,9 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelferry.functions.names import last_segment
+from pixelferry.functions.names import join_path, last_segment
 from pixelferry.schemas import BINARY, BOOLEAN, STRING, record
 from pixelferry.session import qualify
+from pixelferry.sources.archives import with_annotation_rows
 from pixelferry.sources.expansion import expand_rows
 from pixelferry.storage import Folder
 
@@ -46,4 +47,35 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
         last_segment(F.col("path")).alias("filename"),
         "path",
     )
+    return _with_content(files, folder)
+
+
+def find_archives(spark: SparkSession, root: str) -> DataFrame:
+    """The ``archive_path`` below ``root`` and the ``location`` of every tar file.
+
+    The archive jobs take this in place of a table with ``content``, and stream each tar.
+    """
+    archive_path = F.col("path").alias("archive_path")
+    location = join_path(F.lit(qualify(spark, root)), F.col("path")).alias("location")
+    tars = list_files(spark, root).where(F.col("path").endswith(".tar"))
+    return tars.select(archive_path, location)
+
+
+def read_annotation_files(spark: SparkSession, root: str) -> DataFrame:
+    """The annotation tables in a tree of saved folders, as ``with_annotation_rows`` gives them.
+
+    A table may be one file or a folder of parts. ``folder`` is the one whose images it describes.
+    """
+    folder = Folder(qualify(spark, root))
+    table = r"(?s)\A(?:(.*)/)?(image|object)_annotations\.parquet(?:/[^/._][^/]*)?\z"
+    files = list_files(spark, root).where(F.col("path").rlike(table))
+    files = files.select(
+        F.regexp_extract("path", table, 1).alias("folder"),
+        F.regexp_extract("path", table, 2).alias("kind"),
+        "path",
+    )
+    return with_annotation_rows(_with_content(files, folder))
+
+
+def _with_content(files: DataFrame, folder: Folder) -> DataFrame:
     return expand_rows(files, ["path"], lambda path: [(folder.read(path),)], record(content=BINARY))

@@ -80,7 +80,8 @@ class Folder:
         A lost or speculative task can therefore never leave half a file behind.
         """
         target = self._path(relative)
-        partial = self._path(f"{PARTIAL_FOLDER}/{uuid.uuid4().hex}")
+        # Writers that share one folder would queue for its lock.
+        partial = self._path(f"{PARTIAL_FOLDER}/{os.getpid() % 64}/{uuid.uuid4().hex}")
         self._make_parent(partial)
         with self._system.open_output_stream(partial, compression=None) as sink:
             yield sink
