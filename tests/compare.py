@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -57,6 +59,13 @@ def assert_matches_sql(frame, sql, data_dir):
     assert_rows(frame, rows)
 
 
+def plan_of(frame):
+    """The text of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _is_close(left, right):
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-7, abs_tol=1e-9)
