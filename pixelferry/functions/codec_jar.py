@@ -18,6 +18,7 @@ JAR_SETTING = "spark.pixelferry.codecJar"
 
 _JAVA_FOLDER = Path(__file__).with_name("java")
 _BUILDER = _JAVA_FOLDER / "BuildJar.java"
+_QUICK_START = ("-XX:TieredStopAtLevel=1", "-Xlog:disable")
 
 
 def _sources() -> list[Path]:
@@ -34,7 +35,7 @@ def build_jar() -> bytes:
         for pattern in ("spark-sql-api_*", "spark-tags_*", "scala-library-*")
         for jar in (spark_home / "jars").glob(pattern)
     ]
-    command = [java, "-cp", os.pathsep.join(libraries), _BUILDER, *_sources()]
+    command = [java, *_QUICK_START, "-cp", os.pathsep.join(libraries), _BUILDER, *_sources()]
     result = subprocess.run(command, capture_output=True, check=False)
     if result.returncode:
         raise RuntimeError(

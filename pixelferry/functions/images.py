@@ -7,13 +7,11 @@ alpha; it applies no gamma, colour profile or rotation.
 
 from __future__ import annotations
 
-from weakref import WeakSet
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pixelferry.functions.codec_jar import locate_jar
-from pixelferry.schemas import BINARY, BOOLEAN, DOUBLE, INT, LONG, STRING, record
+from pixelferry.schemas import BINARY, BOOLEAN, DOUBLE, INT, LONG, STRING, extended, record
 
 DEFAULT_JPEG_QUALITY = 75
 
@@ -27,26 +25,28 @@ FORMAT_SIGNATURES = {
     "4D4D002A": "tiff",
 }
 
+_JPEG = record(width=INT, height=INT, jpeg=BINARY)
 _RESULT_TYPES = {
     "Describe": record(image_format=STRING, color_mode=STRING, width=INT, height=INT),
     "ToRgb": record(width=INT, height=INT, converted=BOOLEAN, pixel_md5=STRING, png=BINARY),
-    "ToJpeg": record(width=INT, height=INT, jpeg=BINARY),
-    "ChannelMeans": record(mean_red=DOUBLE, mean_green=DOUBLE, mean_blue=DOUBLE),
+    "ToJpeg": _JPEG,
+    "ToCheckedJpeg": extended(_JPEG, mean_red=DOUBLE, mean_green=DOUBLE, mean_blue=DOUBLE),
     "PaintBoxes": record(image_width=INT, image_height=INT, outline_pixels=LONG, overlay=BINARY),
 }
-_sessions_with_codec: WeakSet[SparkSession] = WeakSet()
+# Set once the functions are registered. The session of a stream inherits both from its parent.
+_LOADED_SETTING = "spark.pixelferry.codecLoaded"
 
 
 class ImageCodec:
     """The image functions of one session, registered when they are first needed."""
 
     def __init__(self, spark: SparkSession) -> None:
-        if spark not in _sessions_with_codec:
+        if not spark.conf.get(_LOADED_SETTING, None):
             spark.sql(f'ADD JAR "{locate_jar(spark)}"')
             for name, result in _RESULT_TYPES.items():
                 java_class = f"pixelferry.codec.ImageFunctions${name}"
                 spark.udf.registerJavaFunction(f"pixelferry_{name}", java_class, result)
-            _sessions_with_codec.add(spark)
+            spark.conf.set(_LOADED_SETTING, "true")
 
     def describe(self, content: Column) -> Column:
         """``image_format``, ``color_mode``, ``width`` and ``height``, after a full decode."""
@@ -61,13 +61,14 @@ class ImageCodec:
 
     def to_jpeg(self, content: Column, quality: int = DEFAULT_JPEG_QUALITY) -> Column:
         """``width``, ``height`` and the three-channel ``jpeg``."""
-        if not 1 <= quality <= 100:
-            raise ValueError(f"JPEG quality must be 1 to 100, not {quality}")
-        return F.call_function("pixelferry_ToJpeg", content, F.lit(quality))
+        return F.call_function("pixelferry_ToJpeg", content, _quality(quality))
+
+    def to_checked_jpeg(self, content: Column, quality: int = DEFAULT_JPEG_QUALITY) -> Column:
+        """:meth:`to_jpeg` with the result's ``mean_red``, ``mean_green`` and ``mean_blue``.
 
-    def channel_means(self, content: Column) -> Column:
-        """``mean_red``, ``mean_green`` and ``mean_blue`` on the scale 0 to 255."""
-        return F.call_function("pixelferry_ChannelMeans", content)
+        If a mean is more than 3 of 255 off the source's, the best quality is used instead.
+        """
+        return F.call_function("pixelferry_ToCheckedJpeg", content, _quality(quality))
 
     def paint_boxes(self, content: Column, boxes: Column) -> Column:
         """``image_width``, ``image_height``, ``outline_pixels`` and the ``overlay`` as PNG.
@@ -87,3 +88,9 @@ def content_format(content: Column) -> Column:
     head = F.hex(F.substring(content, 1, 4))
     matches = [F.when(head.startswith(start), name) for start, name in FORMAT_SIGNATURES.items()]
     return F.coalesce(*matches, F.lit("unknown"))
+
+
+def _quality(quality: int) -> Column:
+    if not 1 <= quality <= 100:
+        raise ValueError(f"JPEG quality must be 1 to 100, not {quality}")
+    return F.lit(quality)

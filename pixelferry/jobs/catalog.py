@@ -51,6 +51,7 @@ def suggest_task_tags(entries: DataFrame, output: str) -> Suggestions:
         scratch_folder(spark, "task-examples") as scratch,
     ):
         rows = save_table(task_tags.suggest_tasks(entries, scratch), f"{folder}/suggestions")
-    n_held_out, accuracy = task_tags.held_out_accuracy(rows).first()
+        report = save_table(task_tags.held_out_accuracy(rows), f"{folder}/accuracy")
+    n_held_out, accuracy = report.first()
     logger.info("accuracy on %d held-out entries: %s", n_held_out, accuracy)
     return Suggestions(folder, rows, accuracy)

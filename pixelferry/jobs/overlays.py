@@ -38,7 +38,6 @@ def render_overlays(files: DataFrame, boxes: DataFrame, output: str) -> Painted:
     The problems are the boxes that were not painted, with the ``reason``.
     """
     spark = files.sparkSession
-    # Only the files that have boxes are shuffled on, and all cores share the painting.
     boxed = spread(files.join(group_boxes_by_file(boxes.where(is_drawable())), FILE_KEY))
     path = _picture_path(names.safe_path(F.col("folder")))
     painted = F.col("image_width").isNotNull()

@@ -11,7 +11,7 @@ from pixelferry.jobs.prepare import Prepared, record_outcome
 from pixelferry.model import FILE_KEY
 from pixelferry.operators import preparation
 from pixelferry.schemas import ANNOTATION_FILES, BOX_COLUMNS
-from pixelferry.session import run_together
+from pixelferry.session import run_together, scratch_folder
 from pixelferry.sinks.tables import save_table
 from pixelferry.sinks.tar_shards import ShardSize, writing_tar_shards
 from pixelferry.sinks.versions import VersionedOutput
@@ -63,7 +63,9 @@ def copy_splits(rows: DataFrame, output: str, shard_size: ShardSize = ShardSize(
     )
 
     def copy_files() -> Prepared:
-        prepared = record_outcome(named, None, folder)
+        judged = named.withColumn("image", F.when(F.col("fault").isNotNull(), F.col("image")))
+        with scratch_folder(spark, "judged") as scratch:
+            prepared = record_outcome(save_table(judged, f"{scratch}/rows"), None, folder)
         files = preparation.saved_rows(named, prepared.rows).withColumns(
             {"content": F.col("image.bytes"), "kinds": F.array().cast("array<string>")}
         )

@@ -51,13 +51,9 @@ def convert_to_rgb(rows: DataFrame) -> DataFrame:
 
 def transcode_to_jpeg(rows: DataFrame, quality: int = FAITHFUL_JPEG_QUALITY) -> DataFrame:
     """Each hub row's image as an RGB ``jpeg``, with the channel means of that JPEG."""
-    codec = ImageCodec(rows.sparkSession)
-    return (
-        spread(rows)
-        .withColumn("encoded", computed_once(codec.to_jpeg(F.col("image.bytes"), quality)))
-        .withColumn("means", computed_once(codec.channel_means(F.col("encoded.jpeg"))))
-        .select("row_id", "dataset_id", "encoded.*", "means.*")
-    )
+    jpeg = ImageCodec(rows.sparkSession).to_checked_jpeg(F.col("image.bytes"), quality)
+    encoded = spread(rows).select("row_id", "dataset_id", computed_once(jpeg).alias("encoded"))
+    return encoded.select("row_id", "dataset_id", "encoded.*")
 
 
 def misplaced_boxes(rows: DataFrame) -> DataFrame:

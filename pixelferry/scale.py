@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelferry.session import task_count
 from pixelferry.storage import file_size
 
 # The most bytes that the library itself asks Spark to broadcast; -1 turns that off.
@@ -39,7 +40,7 @@ def spread(frame: DataFrame) -> DataFrame:
     A scan has at most one busy task per Parquet row group. Input with a row group for every
     core is returned as it is, so large tables are never shuffled for this.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
+    cores = task_count(frame.sparkSession)
     files = frame.inputFiles()
     if not 0 < len(files) < cores:
         return frame

@@ -38,6 +38,18 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep every core busy. A cluster may have more cores soon than it has now."""
+    cores = spark.sparkContext.defaultParallelism
+    planned = 0 if is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(cores, planned)
+
+
 def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
     """Spell out a location's file system, so that Spark and Python tasks mean the same place."""
     location = os.fspath(location).rstrip("/")
@@ -59,7 +71,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not location:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="pixelferry-"))
         location = context.getCheckpointDir()

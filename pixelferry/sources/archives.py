@@ -30,6 +30,7 @@ from pixelferry.schemas import (
     STRING,
     record,
 )
+from pixelferry.session import task_count
 from pixelferry.sources.expansion import expand_rows
 from pixelferry.storage import open_file
 
@@ -79,8 +80,8 @@ def archive_members(archives: DataFrame, content_of: Collection[str] | None = No
 
     if "content" in archives.columns:
         return expand_rows(spread(archives), ["content"], from_content, _MEMBER)
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    return expand_rows(archives.repartition(cores), ["location"], from_location, _MEMBER)
+    tasks = task_count(archives.sparkSession)
+    return expand_rows(archives.repartition(tasks), ["location"], from_location, _MEMBER)
 
 
 def is_broken_archive() -> Column:

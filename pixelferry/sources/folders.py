@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pixelferry.functions.names import join_path, last_segment
 from pixelferry.schemas import BINARY, BOOLEAN, STRING, record
-from pixelferry.session import qualify
+from pixelferry.session import qualify, task_count
 from pixelferry.sources.archives import with_annotation_rows
 from pixelferry.sources.expansion import expand_rows
 from pixelferry.storage import Folder
@@ -27,7 +27,7 @@ def list_files(spark: SparkSession, root: str, *, fan_out_levels: int = 3) -> Da
     folder = Folder(qualify(spark, root))
     if not folder.exists():
         raise FileNotFoundError(f"no folder {root}")
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = task_count(spark)
 
     def descend(path: str, is_folder: bool, to_the_end: bool) -> Iterable[tuple]:
         return folder.list(path, recursive=to_the_end) if is_folder else [(path, False)]

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from pixelferry.model import DatasetSpec, Hub
 from pixelferry.scale import broadcast_if_small
 from pixelferry.schemas import HUB_IMAGES, LONG, STRING, record
-from pixelferry.session import qualify
+from pixelferry.session import qualify, task_count
 from pixelferry.sinks.tables import materialize
 from pixelferry.sources.expansion import expand_rows
 from pixelferry.sources.hub_frames import (
@@ -110,10 +110,10 @@ def _describe_files(spark: SparkSession, root: str, specs: Sequence[DatasetSpec]
         layout = [from_arrow_schema(used).toNullable().jsonValue(), names]
         yield dataset_id, path, footer.num_rows, json.dumps(layout)
 
-    cores = spark.sparkContext.defaultParallelism
+    tasks = task_count(spark)
     datasets = specs_table(spark, specs).select("dataset_id")
     listed = record(dataset_id=STRING, split=STRING, path=STRING)
-    files = expand_rows(datasets, ["dataset_id"], list_splits, listed).repartition(cores, "path")
+    files = expand_rows(datasets, ["dataset_id"], list_splits, listed).repartition(tasks, "path")
     described = record(dataset_id=STRING, path=STRING, n_rows=LONG, layout=STRING)
     return expand_rows(files, ["dataset_id", "path"], read_footer, described)
 

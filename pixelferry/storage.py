@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import posixpath
 import re
@@ -9,6 +10,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -36,10 +38,11 @@ def _connect(location: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + path.rstrip("/")
 
 
-def open_file(location: str) -> pa.NativeFile:
-    """Open a file for reading at any offset."""
+def open_file(location: str) -> BinaryIO:
+    """Open a file for many small reads at any offset, without a request for each."""
     system, path = _connect(location)
-    return system.open_input_file(path)
+    read_ahead = 2**16 if system.type_name == "local" else 2**23
+    return io.BufferedReader(system.open_input_file(path), read_ahead)
 
 
 def file_size(location: str) -> int:

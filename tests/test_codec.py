@@ -45,6 +45,10 @@ LOSSLESS = {
 }
 
 
+def means(file):
+    return pictures.rgb(file).mean(axis=(0, 1)).tolist()
+
+
 def colour_transform(code):
     return [(0xEE, b"Adobe\0d" + bytes(4) + bytes([code]))]
 
@@ -96,7 +100,26 @@ def test_jpeg_of_any_mode_becomes_rgb_of_the_same_colour(call, file, mode, colou
     assert call("describe", file) == ("jpeg", mode, 20, 9)
     encoded = call("to_jpeg", file)
     assert pictures.facts(encoded.jpeg) == ("jpeg", "rgb", 20, 9)
-    assert call("channel_means", encoded.jpeg) == pytest.approx(colour, abs=3)
+    assert means(call("to_rgb", encoded.jpeg).png) == pytest.approx(colour, abs=3)
+
+
+def test_an_embedded_colour_profile_is_not_applied(spark, call):
+    colours = spark._jvm.java.awt.color
+    linear = colours.ICC_Profile.getInstance(colours.ColorSpace.CS_LINEAR_RGB).getData()
+    file = jpeg(8, 8, (60, 128, 128), [(0xE2, b"ICC_PROFILE\0\1\1" + bytes(linear))])
+    assert call("describe", file) == ("jpeg", "rgb", 8, 8)
+    assert means(call("to_rgb", file).png) == [60, 60, 60]
+
+
+def test_a_checked_jpeg_keeps_the_means_of_tiny_garish_images(spark):
+    sources = [(png(255 * noise(1 + seed % 5, 1 + seed % 3, 3, seed, 2)),) for seed in range(300)]
+    codec, source = ImageCodec(spark), F.col("source")
+    encoded = codec.to_checked_jpeg(source)
+    files = spark.createDataFrame(sources, "source binary")
+    results = files.select(source, encoded, codec.to_rgb(encoded.jpeg))
+    for file, result, decoded in results.collect():
+        assert result[3:] == pytest.approx(means(decoded.png))
+        assert result[3:] == pytest.approx(means(file), abs=3.001)
 
 
 def test_cut_files_are_unreadable_and_garbled_ones_never_fail_a_task(spark):
