@@ -86,6 +86,8 @@ def export_many(
     committed with their manifest rows. The bundles of a dataset lie at ``run_folder/folder``.
 
     Args:
+        hub: The datasets. ``read_hub_folders`` and ``hub_from_frames`` make it from a list of
+            specs, each with the dataset's own column names.
         resume: Skip the datasets that ``output`` already holds with the same arguments.
     """
     tables = KeptTables(hub.rows.sparkSession, output, MANIFEST, compact_after=None)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pixelferry.functions import names
 from pixelferry.functions.boxes import box_corners, is_drawable, is_finite
 from pixelferry.model import FILE_KEY
-from pixelferry.operators.annotations import group_boxes_by_file
 from pixelferry.operators.images import paint_overlays
 from pixelferry.operators.sampling import sample_per_group
 from pixelferry.scale import broadcast_if_small, spread
@@ -38,7 +37,10 @@ def render_overlays(files: DataFrame, boxes: DataFrame, output: str) -> Painted:
     The problems are the boxes that were not painted, with the ``reason``.
     """
     spark = files.sparkSession
-    boxed = spread(files.join(group_boxes_by_file(boxes.where(is_drawable())), FILE_KEY))
+    # Copies of a box paint the same pixels, so they are counted but not listed.
+    distinct_boxes = F.sort_array(F.collect_set(box_corners())).alias("boxes")
+    by_file = boxes.where(is_drawable()).groupBy(FILE_KEY)
+    boxed = spread(files.join(by_file.agg(F.count("*").alias("n_boxes"), distinct_boxes), FILE_KEY))
     path = _picture_path(names.safe_path(F.col("folder")))
     painted = F.col("image_width").isNotNull()
     with VersionedOutput(spark, output).write() as folder:

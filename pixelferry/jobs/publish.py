@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,10 +90,10 @@ def republish_changes(store: Store, output: str, since: datetime) -> DataFrame:
     )
     change_kind = F.when(F.bool_or("is_new"), "inserted").otherwise("updated")
     changes = touched.groupBy(IMAGE_KEY).agg(change_kind.alias("change_kind"))
-    changes = changes.join(store.keyed_images(), IMAGE_KEY)
+    changes = changes.join(store.keyed_images("image_uri"), IMAGE_KEY)
     with KeptTables(store.images.sparkSession, output, PUBLISHED_IMAGES).update() as folder:
         changes = save_table(changes, f"{folder}/changes")
-        rebuilt = enrich(store.of_images(changes))
+        rebuilt = enrich(replace(store, images=changes.withColumnRenamed("image_id", "id")))
         PUBLISHED_IMAGES.put(conform(rebuilt, schemas.EXPORT_BY_IMAGE), folder)
     return changes
 

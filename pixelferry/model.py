@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -92,21 +92,15 @@ class Store:
 
     def where(self, condition: Column) -> Store:
         """Keep the images, labels and issues that meet a condition on their common columns."""
-        return self._map(lambda rows, image_id: rows.where(condition))
+        images, labels, issues = (
+            rows.where(condition) for rows in (self.images, self.labels, self.issues)
+        )
+        return Store(images, labels, issues, self.issue_types)
 
     def dataset(self, dataset_id: str) -> Store:
         """Keep one dataset."""
         return self.where(F.col("dataset_id") == dataset_id)
 
-    def of_images(self, keys: DataFrame) -> Store:
-        """Keep what belongs to the images that ``keys`` lists by dataset and image id."""
-        keys = keys.select(IMAGE_KEY)
-
-        def restrict(rows: DataFrame, image_id: str) -> DataFrame:
-            return rows.join(keys.toDF(image_id, "dataset_id"), [image_id, "dataset_id"], "semi")
-
-        return self._map(restrict)
-
     def with_user_labels(self) -> Store:
         """Leave out the labels that the store made itself, and those of unknown origin."""
         return replace(self, labels=self.labels.where(F.col("source") != "model"))
@@ -119,11 +113,3 @@ class Store:
         """The issues with their type's name as ``issue_type``. Unknown types are dropped."""
         names = self.issue_types.select("id", "name").toDF("type_id", "issue_type")
         return self.issues.join(names, "type_id")
-
-    def _map(self, change: Callable[[DataFrame, str], DataFrame]) -> Store:
-        return replace(
-            self,
-            images=change(self.images, "id"),
-            labels=change(self.labels, "image_id"),
-            issues=change(self.issues, "image_id"),
-        )

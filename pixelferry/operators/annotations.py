@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +39,9 @@ def bundle_annotations(prepared: DataFrame) -> DataFrame:
     return union_all(boxes, labels).withColumns(added).drop("row_id", "box_index")
 
 
-def group_boxes_by_file(boxes: DataFrame, key: Sequence[str] = FILE_KEY) -> DataFrame:
+def group_boxes_by_file(boxes: DataFrame) -> DataFrame:
     """Each file's ``n_boxes``, and its ``boxes`` as sorted corners with caption and label."""
-    return boxes.groupBy(*key).agg(
+    return boxes.groupBy(FILE_KEY).agg(
         F.count("*").alias("n_boxes"), F.sort_array(F.collect_list(box_corners())).alias("boxes")
     )
 

@@ -61,8 +61,8 @@ def enrich(store: Store) -> DataFrame:
     entries is null. Labels and issues whose image is not stored are ignored.
 
     Labels and issues are folded per image before they meet, so boxes never multiply with issues.
-    Each table is scanned and shuffled once, by image, which spreads a large dataset over all
-    tasks. Streams meet in one aggregation instead, whose state holds what has arrived so far.
+    They are scanned and shuffled once, by image, which spreads a large dataset over all tasks.
+    Streams meet in one aggregation instead, whose state holds what has arrived so far.
     """
     is_box = F.col("type") == OBJECT_LABEL
     labels = store.labels.where(F.col("type").isin(IMAGE_LABEL, OBJECT_LABEL)).select(
@@ -81,11 +81,11 @@ def enrich(store: Store) -> DataFrame:
         images = store.keyed_images(F.struct("image_uri").alias("images"))
         gathered = _gather(union_all(images, labels, issues)).select("*", F.inline("images"))
     else:
-        gathered = (
-            store.keyed_images("image_uri")
-            .join(_gather(labels), IMAGE_KEY, "left")
-            .join(_gather(issues), IMAGE_KEY, "left")
-        )
+        gathered = store.keyed_images("image_uri")
+        for entries in (labels, issues):
+            # Any number of rows may point at one deleted image, so these go before lists are made.
+            belonging = entries.join(store.keyed_images(), IMAGE_KEY, "semi")
+            gathered = gathered.join(_gather(belonging), IMAGE_KEY, "left")
     lists = {name: F.when(F.size(name) > 0, F.sort_array(name)) for name in LIST_COLUMNS}
     image_label = F.explode_outer("image_labels.category_display_name").alias("image_label")
     return gathered.withColumns(lists).select(

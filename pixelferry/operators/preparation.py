@@ -10,7 +10,7 @@ from pixelferry.functions.boxes import is_whole_box, paired_with
 from pixelferry.functions.images import DEFAULT_JPEG_QUALITY, ImageCodec, computed_once
 from pixelferry.model import ROW_KEY
 from pixelferry.operators.dataset_settings import is_within_limit
-from pixelferry.scale import broadcast_if_small
+from pixelferry.scale import broadcast_if_small, prefilter
 from pixelferry.sinks.tables import materialize
 
 SAVED = "saved"
@@ -69,7 +69,9 @@ def label_rows(rows: DataFrame, settings: DataFrame) -> DataFrame:
 
     Adds ``label_name`` and ``objects.category_name``, and the faults of the annotations.
     """
-    kept = name_rows(rows).drop("folder").join(broadcast_if_small(settings), "dataset_id")
+    active = settings.where(F.col("num_images").isNull() | F.col("last_row_id").isNotNull())
+    named = name_rows(prefilter(rows, active, "dataset_id")).drop("folder")
+    kept = named.join(broadcast_if_small(active), "dataset_id")
     has_names = F.col("object_names").isNotNull()
     categories = labels.category_names(F.col("object_names"), F.col("objects.category"))
     labelled = kept.where(is_within_limit()).withColumns(

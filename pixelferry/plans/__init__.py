@@ -12,6 +12,7 @@ import inspect
 import logging
 import re
 from collections.abc import Callable
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ logger = logging.getLogger(__name__)
 
 Query = Callable[..., DataFrame]
 
+# Where the incremental queries divide old rows from new ones, unless they are told otherwise.
+DEFAULT_CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
+
 _AREAS = ("store", "hub", "bundles", "catalog")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,9 @@ from pixelferry.jobs import catalog as jobs
 from pixelferry.operators import catalog
 from pixelferry.operators.catalog import Search
 from pixelferry.operators.lineage import trace_lineage
-from pixelferry.plans import choose_output
+from pixelferry.plans import DEFAULT_CUTOFF, choose_output
 from pixelferry.sources.tables import read_table
 
-DEFAULT_CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
 SAVED_SEARCHES = (
     Search(CLASSIFICATION_TAG),
     Search(DETECTION_TAG, "HARBOR"),

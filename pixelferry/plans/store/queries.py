@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,11 @@ from pixelferry import schemas
 from pixelferry.jobs import publish
 from pixelferry.model import IMAGE_KEY
 from pixelferry.operators import duplicates, enrichment, estimates, issues, store_audit
-from pixelferry.plans import choose_output
+from pixelferry.plans import DEFAULT_CUTOFF, choose_output
 from pixelferry.sinks.versions import VersionedOutput
 from pixelferry.sources.published import read_published
 from pixelferry.sources.tables import read_store, read_table
 
-DEFAULT_CUTOFF = datetime(2025, 3, 1, tzinfo=timezone.utc)
-
 
 def enrich_dataset(
     spark: SparkSession, data_dir: str, *, dataset_id: str | None = None
@@ -75,7 +73,7 @@ def republish_changed_images(
         publish.publish_images(store.where(F.col("created_at") < cutoff), output)
     changes = publish.republish_changes(store, output, since=cutoff)
     images = enrichment.rows_per_image(publish.PUBLISHED_IMAGES.read(spark, output))
-    return images.join(changes, IMAGE_KEY, "left").select(
+    return images.join(changes.drop("image_uri"), IMAGE_KEY, "left").select(
         "image_id",
         "dataset_id",
         F.coalesce("change_kind", F.lit("unchanged")).alias("change_kind"),

@@ -17,6 +17,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _SAMPLED_FILES = 8
+_MAX_PUSHED_KEYS = 1_000
 
 
 def broadcast_if_small(frame: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -34,6 +35,15 @@ def broadcast_if_small(frame: DataFrame, bounded_by: DataFrame | None = None) ->
     return F.broadcast(frame) if (size or 0) <= int(limit) else frame
 
 
+def prefilter(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """Tell the scan of ``rows`` which keys a later join with ``partners`` will keep, if few.
+
+    Files and row groups that hold none of them are then not read. The join's result is the same.
+    """
+    keys = [row[0] for row in partners.select(key).take(_MAX_PUSHED_KEYS + 1)]
+    return rows.where(F.col(key).isin(keys)) if len(keys) <= _MAX_PUSHED_KEYS else rows
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row.
 

@@ -79,7 +79,7 @@ def read_hub_folders(spark: SparkSession, root: str, specs: Sequence[DatasetSpec
         scans = [_scan(spark, root, schema, group) for (schema, _), group in alike.items()]
         rows = (
             reduce(DataFrame.unionByName, scans)
-            .join(broadcast_if_small(_first_positions(files)), "path")
+            .join(broadcast_if_small(_first_positions(files)), ["path", "dataset_id"])
             .withColumn("row_id", F.col("first_position") + F.col("row_index"))
         )
     return Hub(rows.select(HUB_IMAGES.names), specs_table(spark, completed))
@@ -98,8 +98,11 @@ def _describe_files(spark: SparkSession, root: str, specs: Sequence[DatasetSpec]
         for path, is_folder in folder.list(folders[dataset_id], recursive=True):
             split, *below = path[len(folders[dataset_id]) + 1 :].split("/")
             hidden = any(name[0] in "._" for name in (split, *below))
-            if below and path.endswith(".parquet") and not (is_folder or hidden):
-                yield dataset_id, unquote(split.removeprefix("split=")), path
+            if is_folder or hidden or not path.endswith(".parquet"):
+                continue
+            if len(below) != 1:
+                raise ValueError(f"{root}/{path} does not lie directly in the folder of a split")
+            yield dataset_id, unquote(split.removeprefix("split=")), path
 
     def read_footer(dataset_id: str, path: str) -> Iterator[tuple]:
         with folder.open(path) as source:
@@ -160,13 +163,19 @@ def _first_positions(files: DataFrame) -> DataFrame:
 def _scan(
     spark: SparkSession, root: str, schema: StructType, specs: Sequence[DatasetSpec]
 ) -> DataFrame:
-    """One scan over datasets whose files have the same columns."""
+    """One scan over datasets whose files have the same columns.
+
+    ``dataset_id`` is taken from the path, so that Spark answers a filter on it by skipping files.
+    """
     locations = [f"{root}/{config_folder(spec)}" for spec in specs]
     rows = read_parquet(
         spark, schema, *locations, recursiveFileLookup="true", pathGlobFilter="*.parquet"
     )
     encoded = F.regexp_replace("_metadata.file_path", "^[^/]*:(//[^/]*)?", "")
     absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    relative = F.substr(absolute, F.lit(len(split_location(root)[2]) + 2)).alias("path")
+    relative = F.substr(absolute, F.lit(len(split_location(root)[2]) + 2))
+    dataset_id = F.try_url_decode(F.regexp_replace(relative, r"(/[^/]*){3}\z", ""))
     columns = common_columns(schema, source_columns(specs[0]))
-    return rows.select(relative, "_metadata.row_index", *columns)
+    return rows.select(
+        relative.alias("path"), dataset_id.alias("dataset_id"), "_metadata.row_index", *columns
+    )

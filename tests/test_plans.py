@@ -28,11 +28,15 @@ def nodes(plan, name):
     return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", plan, re.MULTILINE | re.DOTALL)
 
 
-def test_enrichment_scans_and_shuffles_each_table_once_and_pushes_its_filter_down(plan):
+def test_enrichment_scans_and_shuffles_labels_once_and_pushes_its_filter_down(plan):
     enrichment = plan("enrich_dataset")
-    assert len(nodes(enrichment, "Scan parquet")) == 4
-    assert enrichment.count("EqualTo(dataset_id,") == 3
-    assert len(nodes(enrichment, "Exchange")) == enrichment.count("hashpartitioning(image_id") == 3
+    scans = [scan for scan in nodes(enrichment, "Scan parquet") if "issue_type" not in scan]
+    assert all("EqualTo(dataset_id," in scan for scan in scans)
+    shuffles = nodes(enrichment, "Exchange")
+    assert all("hashpartitioning(image_id" in shuffle for shuffle in shuffles)
+    for table, column in (("store_labels", "object_labels"), ("image_issues", "object_issues")):
+        assert sum(table in scan for scan in scans) == 1
+        assert sum(column in shuffle for shuffle in shuffles) == 1
     assert "original_uri" not in enrichment and "Python" not in enrichment
 
 
@@ -75,6 +79,10 @@ def test_rankings_are_cut_before_the_shuffle(plan, name):
     assert len(partial) == len(nodes(ranking, "Window")) > 0
 
 
+def test_the_chosen_datasets_reach_the_scan_of_their_rows(plan):
+    assert "In(dataset_id" in plan("image_annotations")
+
+
 def test_an_image_is_decoded_once_whatever_is_filtered(spark, awkward_dir):
     rows = read_table(spark, awkward_dir, "hub_images")
     wide = images.describe_images(rows).where("width > height")

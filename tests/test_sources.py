@@ -51,6 +51,15 @@ def test_hub_folders_concatenate_splits_under_their_own_column_names(spark, outp
     assert_rows(list_rows(read_hub_folders(spark, output, specs)), expected)
 
 
+def test_choosing_some_datasets_does_not_open_the_files_of_others(spark, tmp_path):
+    for name in ("cats", "dogs"):
+        write_shard(tmp_path / name / "default/train/0.parquet", [name])
+    both = read_hub_folders(spark, tmp_path, [DatasetSpec("cats"), DatasetSpec("dogs")])
+    # Damaged on purpose, so that reading it would fail.
+    write_file(tmp_path / "dogs/default/train/0.parquet", b"no Parquet")
+    assert_rows(both.only(["cats"]).rows.select("image.path"), [("cats",)])
+
+
 def test_hub_folders_take_class_names_that_spark_wrote(spark, tmp_path):
     schema = "image struct<bytes:binary,path:string>, label int"
     rows = spark.createDataFrame([((b"", "a"), 0)], schema)
