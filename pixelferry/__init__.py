@@ -18,7 +18,7 @@ from pixelferry.operators.enrichment import enrich
 from pixelferry.session import build_session
 from pixelferry.sinks.tar_shards import ShardSize
 from pixelferry.sources.hub_folders import read_hub_folders
-from pixelferry.sources.hub_frames import hub_from_frames
+from pixelferry.sources.hub_frames import hub_from_frames, union_splits
 from pixelferry.sources.published import read_published
 from pixelferry.sources.store_database import read_store_database
 from pixelferry.sources.tables import read_hub, read_store, read_table
@@ -50,6 +50,7 @@ __all__ = [
     "read_store_database",
     "read_table",
     "search",
+    "union_splits",
 ]
 
 # The few functions that run inside Python tasks travel with the task, so executors need no

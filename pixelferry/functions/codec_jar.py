@@ -53,6 +53,8 @@ def locate_jar(spark: SparkSession) -> str:
     version = hashlib.sha256(b"".join(path.read_bytes() for path in _sources())).hexdigest()
     name = f"pixelferry-codec-{version[:16]}.jar"
     location = shared_folder(spark)
+    if " " in location or "%" in location:
+        raise RuntimeError(f"Spark cannot load a jar from {location!r}; set {JAR_SETTING}")
     folder = Folder(location)
     if not folder.exists(name):
         folder.write(name, build_jar())

@@ -134,6 +134,30 @@ def hub_to_published_round_trip(
     return transfer(hub, choose_output(spark, output, "transfer"))
 
 
+def first_n_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each dataset's ``num_images`` keeps; none if the limit is impossible."""
+    hub = read_hub(spark, data_dir)
+    limited = hub.rows.join(dataset_settings.check_limits(hub), "dataset_id")
+    return limited.where(dataset_settings.is_within_limit()).select(*ROW_KEY, "split", "image.path")
+
+
+def assign_image_filename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name that every image would be saved under, its own or a generated one."""
+    return preparation.name_rows(_rows(spark, data_dir)).select(*ROW_KEY, "kept_name", "filename")
+
+
+def decode_class_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class id of every row of the classification datasets, with its name if it has one."""
+    rows = _labelled_rows(_classification_hub(spark, data_dir))
+    return rows.select(*ROW_KEY, "label", "label_name")
+
+
+def decode_object_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories of every row of the detection datasets, with the names they stand for."""
+    rows = _labelled_rows(_detection_hub(spark, data_dir))
+    return rows.select(*ROW_KEY, "objects.category", "objects.category_name")
+
+
 def image_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image annotation table of each classification dataset, without touching an image."""
     rows = _sound_rows(_classification_hub(spark, data_dir))
@@ -241,9 +265,13 @@ def _detection_hub(spark: SparkSession, data_dir: str) -> Hub:
     return hub.ignoring("num_images", "label_key")
 
 
-def _sound_rows(hub: Hub) -> DataFrame:
+def _labelled_rows(hub: Hub) -> DataFrame:
     settings = materialize(dataset_settings.resolve_settings(hub), "settings")
-    return preparation.label_rows(hub.rows, settings).where(F.col("fault").isNull())
+    return preparation.label_rows(hub.rows, settings)
+
+
+def _sound_rows(hub: Hub) -> DataFrame:
+    return _labelled_rows(hub).where(F.col("fault").isNull())
 
 
 def _archived_annotations(exported: prepare.Prepared, kind: str) -> DataFrame:

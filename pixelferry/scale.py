@@ -29,10 +29,19 @@ def broadcast_if_small(frame: DataFrame, bounded_by: DataFrame | None = None) ->
     Args:
         bounded_by: A frame of at least about the same size that is cheaper to measure.
     """
-    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     measured = frame if bounded_by is None else bounded_by
-    size = measured.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(frame) if (size or 0) <= int(limit) else frame
+    return broadcast_within_limit(frame, measured.select(total_bytes()).first()[0])
+
+
+def total_bytes() -> Column:
+    """An aggregate that measures a narrow frame, generously, as the length of its rows in JSON."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+
+
+def broadcast_within_limit(frame: DataFrame, n_bytes: int) -> DataFrame:
+    """:func:`broadcast_if_small` for a caller that has measured the frame already."""
+    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return F.broadcast(frame) if n_bytes <= int(limit) else frame
 
 
 def prefilter(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tarfile
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pixelferry.scale import broadcast_if_small
+from pixelferry.scale import broadcast_within_limit, total_bytes
 from pixelferry.schemas import (
     ANNOTATION_COLUMNS,
     ANNOTATION_FILES,
@@ -23,7 +24,7 @@ from pixelferry.schemas import (
     STRING,
     record,
 )
-from pixelferry.session import qualify
+from pixelferry.session import qualify, task_count
 from pixelferry.storage import Folder
 
 SHARDS = record(folder=STRING, shard=STRING, location=STRING, n_files=LONG, file_bytes=LONG)
@@ -68,11 +69,7 @@ def writing_tar_shards(
         keep_unpacked: Also write the files and their annotations into ``<folder>/``.
     """
     root = qualify(files.sparkSession, root)
-    n_files = F.count("*")
-    needed = F.ceil(n_files / (size.max_files * _BUCKET_FILL))
-    buckets = files.groupBy("folder").agg(
-        F.when(n_files > size.max_files, needed).otherwise(1).alias("n_buckets")
-    )
+    buckets, n_tasks = _plan_buckets(files, size)
     entries = files.select("folder", "filename", "content", "kinds")
     order = []
     if annotations is not None:
@@ -80,9 +77,9 @@ def writing_tar_shards(
         entries = entries.unionByName(rows, allowMissingColumns=True)
         order = [F.col("kind").asc_nulls_first(), "ordinal"]
     entries = (
-        entries.join(broadcast_if_small(buckets), "folder")
+        entries.join(buckets, "folder")
         .withColumn("bucket", F.pmod(F.xxhash64("filename"), F.col("n_buckets")))
-        .repartition("folder", "bucket")
+        .repartition(n_tasks, "folder", "bucket")
         .sortWithinPartitions("folder", "bucket", "filename", *order)
     )
     listing_schema = to_arrow_schema(SHARDS)
@@ -97,6 +94,17 @@ def writing_tar_shards(
     return entries.mapInArrow(pack, SHARDS)
 
 
+def _plan_buckets(files: DataFrame, size: ShardSize) -> tuple[DataFrame, int]:
+    """Each folder's ``n_buckets``, and a number of tasks that gives each about one full shard."""
+    per_bucket = size.max_files * _BUCKET_FILL
+    counts = files.groupBy("folder").count()
+    n_files, n_bytes = counts.agg(F.sum("count"), total_bytes()).first()
+    count = F.col("count")
+    n_buckets = F.when(count > size.max_files, F.ceil(count / per_bucket)).otherwise(1)
+    buckets = broadcast_within_limit(counts.select("folder", n_buckets.alias("n_buckets")), n_bytes)
+    return buckets, max(task_count(files.sparkSession), math.ceil((n_files or 0) / per_bucket))
+
+
 @dataclass(frozen=True)
 class _Target:
     root: Folder

@@ -23,6 +23,7 @@ from pixelferry.session import qualify, task_count
 from pixelferry.sinks.tables import materialize
 from pixelferry.sources.expansion import expand_rows
 from pixelferry.sources.hub_frames import (
+    SPLIT_ORDER,
     common_columns,
     require_columns,
     source_columns,
@@ -32,8 +33,6 @@ from pixelferry.sources.tables import empty_table, read_parquet
 from pixelferry.storage import Folder, split_location
 
 DEFAULT_CONFIG = "default"
-# Splits are concatenated in this order, followed by any others by name.
-SPLIT_ORDER = ("train", "validation", "test")
 
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 

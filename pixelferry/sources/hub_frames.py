@@ -17,6 +17,8 @@ from pixelferry.model import DatasetSpec, Hub
 from pixelferry.sinks.tables import materialize
 
 DEFAULT_SPLIT = "train"
+# Splits are concatenated in this order, followed by any others by name.
+SPLIT_ORDER = ("train", "validation", "test")
 
 _BOXES = StructType([schemas.OBJECTS["bbox"], schemas.OBJECTS["category"]])
 
@@ -65,6 +67,13 @@ def specs_table(spark: SparkSession, specs: Sequence[DatasetSpec]) -> DataFrame:
     return spark.createDataFrame(rows, schemas.HUB_DATASETS)
 
 
+def union_splits(splits: Mapping[str, DataFrame]) -> DataFrame:
+    """Concatenate a dataset's splits in the hub's order, with their name as ``split``."""
+    names = [name for name in SPLIT_ORDER if name in splits] + sorted(splits.keys() - SPLIT_ORDER)
+    frames = (splits[name].withColumn("split", F.lit(name)) for name in names)
+    return reduce(DataFrame.unionByName, frames)
+
+
 def hub_from_frames(datasets: Sequence[tuple[DatasetSpec, DataFrame]]) -> Hub:
     """Gather datasets that are already DataFrames, each described by its spec.
 

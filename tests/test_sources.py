@@ -17,6 +17,7 @@ from pixelferry.model import IMAGE_KEY
 from pixelferry.operators.hub_audit import list_rows
 from pixelferry.sources import folders
 from pixelferry.sources.archives import is_annotation
+from pixelferry.sources.hub_frames import hub_from_frames, union_splits
 from pixelferry.sources.store_database import scan_dataset_table
 from tests.compare import assert_rows, plan_of
 from tests.tables import box_table, parquet
@@ -79,6 +80,16 @@ def test_hub_folders_fail_clearly(spark, tmp_path):
         read_hub_folders(spark, tmp_path, [DatasetSpec("cats")])
 
 
+def test_splits_given_as_frames_are_numbered_in_the_same_order(spark):
+    def split(*names):
+        rows = [((b"", name),) for name in names]
+        return spark.createDataFrame(rows, "image struct<bytes:binary,path:string>")
+
+    splits = {"zoo": split("e"), "test": split("c"), "extra": split("d"), "train": split(*"bba")}
+    rows = hub_from_frames([(DatasetSpec("cats"), union_splits(splits))]).rows
+    assert [row.image.path for row in rows.orderBy("row_id").collect()] == list("bbacde")
+
+
 def test_a_tree_is_read_without_missing_a_file(spark, output):
     files = {("", "top"): b"1", ("a", "_done"): b"", ("a/.b/c (2)/d/e/f", ".x%20[1]:é\n"): b"2"}
     for name, content in files.items():
