@@ -28,6 +28,7 @@ FORMAT_SIGNATURES = {
 _JPEG = record(width=INT, height=INT, jpeg=BINARY)
 _RESULT_TYPES = {
     "Describe": record(image_format=STRING, color_mode=STRING, width=INT, height=INT),
+    "Measure": record(width=INT, height=INT),
     "ToRgb": record(width=INT, height=INT, converted=BOOLEAN, pixel_md5=STRING, png=BINARY),
     "ToJpeg": _JPEG,
     "ToCheckedJpeg": extended(_JPEG, mean_red=DOUBLE, mean_green=DOUBLE, mean_blue=DOUBLE),
@@ -52,6 +53,10 @@ class ImageCodec:
         """``image_format``, ``color_mode``, ``width`` and ``height``, after a full decode."""
         return F.call_function("pixelferry_Describe", content)
 
+    def measure(self, content: Column) -> Column:
+        """``width`` and ``height`` from the header alone, for files known to be sound."""
+        return F.call_function("pixelferry_Measure", content)
+
     def to_rgb(self, content: Column) -> Column:
         """``width``, ``height``, ``converted``, ``pixel_md5`` and the RGB pixels as ``png``.
 

@@ -31,7 +31,7 @@ def archived_checksums(archives: DataFrame) -> DataFrame:
 
 def archived_sizes(archives: DataFrame) -> DataFrame:
     """``filename``, ``image_width`` and ``image_height`` of every image of each archive."""
-    picture = ImageCodec(archives.sparkSession).describe(F.col("content"))
+    picture = ImageCodec(archives.sparkSession).measure(F.col("content"))
     images = tars.archive_members(archives).where(tars.is_bundled_image())
     return images.withColumn("picture", computed_once(picture)).select(
         *_carried(archives),

@@ -95,7 +95,7 @@ def label_rows(rows: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 def convert_rows(named: DataFrame, quality: int = DEFAULT_JPEG_QUALITY) -> DataFrame:
-    """Add each sound row's image as an RGB ``jpeg``, with its ``width`` and ``height``.
+    """Add each sound row's image as an RGB ``jpeg``, with ``width``, ``height`` and ``n_bytes``.
 
     A row that is faulty already is not decoded, and only faulty rows keep their source ``image``.
     """
@@ -107,6 +107,7 @@ def convert_rows(named: DataFrame, quality: int = DEFAULT_JPEG_QUALITY) -> DataF
         {
             "fault": F.coalesce("fault", F.when(unsaved, "bad_image")),
             "image": F.when(unsaved, F.col("image")),
+            "n_bytes": F.octet_length("jpeg"),
         }
     )
 

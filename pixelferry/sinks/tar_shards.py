@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import tarfile
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -62,7 +61,8 @@ def writing_tar_shards(
 
     Args:
         files: ``folder``, ``filename``, ``content``, and in ``kinds`` the annotation files that
-            the folder's shards hold even if they are empty.
+            the folder's shards hold even if they are empty. With ``n_bytes`` as well, folders of
+            large files get more buckets.
         annotations: ``folder``, ``kind``, an ``ordinal`` to sort by and the annotation columns.
             Each row must name one of the files.
         prefix: Goes before every path, to keep the shards apart from other output in ``root``.
@@ -96,13 +96,15 @@ def writing_tar_shards(
 
 def _plan_buckets(files: DataFrame, size: ShardSize) -> tuple[DataFrame, int]:
     """Each folder's ``n_buckets``, and a number of tasks that gives each about one full shard."""
-    per_bucket = size.max_files * _BUCKET_FILL
-    counts = files.groupBy("folder").count()
-    n_files, n_bytes = counts.agg(F.sum("count"), total_bytes()).first()
-    count = F.col("count")
-    n_buckets = F.when(count > size.max_files, F.ceil(count / per_bucket)).otherwise(1)
-    buckets = broadcast_within_limit(counts.select("folder", n_buckets.alias("n_buckets")), n_bytes)
-    return buckets, max(task_count(files.sparkSession), math.ceil((n_files or 0) / per_bucket))
+    fill = F.count("*") / size.max_files
+    if "n_bytes" in files.columns:
+        fill = F.greatest(fill, F.sum("n_bytes") / size.max_bytes)
+    folders = files.groupBy("folder").agg(F.least(fill, F.count("*")).alias("n_shards"))
+    needed = F.col("n_shards") / _BUCKET_FILL
+    n_tasks, table_bytes = folders.agg(F.ceil(F.sum(needed)), total_bytes()).first()
+    n_buckets = F.when(F.col("n_shards") > 1, F.ceil(needed)).otherwise(1).alias("n_buckets")
+    buckets = broadcast_within_limit(folders.select("folder", n_buckets), table_bytes)
+    return buckets, max(task_count(files.sparkSession), n_tasks or 0)
 
 
 @dataclass(frozen=True)

@@ -79,6 +79,7 @@ def paint(spark):
 def test_lossless_files_convert_exactly(call, case):
     file, mode, expected = LOSSLESS[case]
     assert call("describe", file) == (case.split()[0], mode, 5, 3)
+    assert call("measure", file) == (5, 3)
     converted = call("to_rgb", file)
     assert converted.converted == (mode != "rgb")
     assert np.array_equal(pictures.rgb(converted.png), expected)
