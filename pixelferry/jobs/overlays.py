@@ -12,7 +12,7 @@ from pixelferry.functions.boxes import box_corners, is_drawable, is_finite
 from pixelferry.model import FILE_KEY
 from pixelferry.operators.images import paint_overlays
 from pixelferry.operators.sampling import sample_per_group
-from pixelferry.scale import broadcast_if_small, spread
+from pixelferry.scale import broadcast_if_small, of_unknown_size, spread
 from pixelferry.session import run_together, scratch_folder
 from pixelferry.sinks.files import write_files, writing_files
 from pixelferry.sinks.tables import save_table
@@ -103,8 +103,9 @@ def _paint_draws(archives: DataFrame, draws: DataFrame, folder: str) -> DataFram
     wanted = draws.where("is_finite").groupBy(image).agg(boxes)
     members = tars.archive_members(archives).where("is_last")
     members = members.select("archive_path", F.col("member_name").alias("filename"), "content")
+    drawn = of_unknown_size(members).join(broadcast_if_small(wanted, bounded_by=draws), image)
     pictures = (
-        paint_overlays(members.join(broadcast_if_small(wanted, bounded_by=draws), image))
+        paint_overlays(drawn)
         .where(F.col("overlay").isNotNull())
         .select(
             *image,

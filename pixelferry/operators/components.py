@@ -3,7 +3,7 @@
 Each pass gives the nodes a new random order and merges every node into the first node that it
 can see. That removes a constant share of the nodes whatever the shape of the graph, so a chain
 of n nodes takes O(log n) passes, and the graph never grows. Before the shuffle, each task
-contracts the edges that it holds, as a combiner would.
+merges along the edges that it holds, as a combiner would.
 """
 
 from __future__ import annotations
@@ -34,14 +34,14 @@ def connected_components(
         edges_per_chunk: About how many edges a task holds in memory at a time.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, edges_per_chunk):
             yield _stars(chunk)
 
     merges = []
     for step in count():
         ranks = {f"{end}_rank": F.xxhash64(F.lit(step), end) for end in ("left", "right")}
-        stars = edges.select("left", "right").withColumns(ranks).mapInArrow(contract, _STAR)
+        stars = edges.select("left", "right").withColumns(ranks).mapInArrow(combine, _STAR)
         stars = save_table(stars, f"{scratch}/stars-{step}")
         roots = stars.groupBy("node").agg(
             F.min_by("root", F.struct("root_rank", "root")).alias("component"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pixelferry.jobs import load, overlays, pack, unpack
 from pixelferry.operators import annotations, archive_audit, bundle_contents, sampling
 from pixelferry.plans import choose_output
+from pixelferry.scale import of_unknown_size
 from pixelferry.schemas import ANNOTATION_FILES
 from pixelferry.sinks.tar_shards import ShardSize
 from pixelferry.sources.tables import read_table
@@ -70,7 +71,7 @@ def pack_folder_shards(
     return (
         bundle_contents.archived_checksums(shards)
         .where(F.col("filename") != ANNOTATION_FILES["object"])
-        .join(box_counts, ["filename", "shard"], "left")
+        .join(of_unknown_size(box_counts), ["filename", "shard"], "left")
         .select("folder", "filename", "shard", "n_bytes", "file_md5", "n_boxes")
         .fillna({"n_boxes": 0})
     )

@@ -22,6 +22,7 @@ from pixelferry.operators import (
 )
 from pixelferry.operators.frames import union_all
 from pixelferry.plans import choose_output
+from pixelferry.scale import of_unknown_size
 from pixelferry.schemas import BOX_COLUMNS
 from pixelferry.sinks.tables import materialize
 from pixelferry.sources.tables import read_hub, read_table
@@ -80,8 +81,8 @@ def export_classification_bundles(
     output = choose_output(spark, output, "bundles")
     exported = export.export_bundles(_classification_hub(spark, data_dir), output)
     sizes = bundle_contents.archived_sizes(exported.archives.select("shard", "location"))
-    labels = _archived_annotations(exported, "image").join(sizes, ["filename", "shard"], "left")
-    return labels.select(
+    labels = _archived_annotations(exported, "image")
+    return labels.join(of_unknown_size(sizes), ["filename", "shard"], "left").select(
         "dataset_id", "kept_name", "filename", "label", "image_width", "image_height"
     )
 
@@ -119,7 +120,7 @@ def export_splits_locally(
     copied = pack.copy_splits(_rows(spark, data_dir), choose_output(spark, output, "copies"))
     checksums = bundle_contents.archived_checksums(copied.archives.select("folder", "location"))
     saved = F.col("status") == preparation.SAVED
-    verified = copied.rows.where(saved).join(checksums, FILE_KEY, "left")
+    verified = copied.rows.where(saved).join(of_unknown_size(checksums), FILE_KEY, "left")
     name = F.col("filename").alias("image_filename")
     return union_all(verified, copied.rows.where(~saved)).select(
         "row_id", "dataset_id", "split", name, "label", "status", "file_md5"

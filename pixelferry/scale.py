@@ -44,6 +44,14 @@ def broadcast_within_limit(frame: DataFrame, n_bytes: int) -> DataFrame:
     return F.broadcast(frame) if n_bytes <= int(limit) else frame
 
 
+def of_unknown_size(frame: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a join side that tasks read from storage themselves.
+
+    Spark would take it to be as small as the list of files that it is made from.
+    """
+    return frame.hint("merge")
+
+
 def prefilter(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     """Tell the scan of ``rows`` which keys a later join with ``partners`` will keep, if few.
 

@@ -46,7 +46,7 @@ def hub_rows(data_dir):
     return datasets
 
 
-def judge(rows, dataset=None, *, classes=False, categories=False, boxes=False):
+def assess(rows, dataset=None, *, classes=False, categories=False, boxes=False):
     """Give one dataset's rows their ``label_name``, ``category_name`` and ``status``."""
     used = {category for row in rows for category in row.categories or [] if category is not None}
     names = dataset["bbox_label_names"] if categories else []
@@ -81,14 +81,14 @@ def judge(rows, dataset=None, *, classes=False, categories=False, boxes=False):
 
 def prepare_plain_images(data_dir):
     for rows in hub_rows(data_dir).values():
-        for row in judge(rows):
+        for row in assess(rows):
             size = row.facts[2:] if row.status == "saved" else (None, None)
             yield row.row_id, row.dataset_id, row.kept_name, row.filename, row.status, *size
 
 
 def saved_images(data_dir):
     for rows in hub_rows(data_dir).values():
-        sharing = Counter(row.filename for row in judge(rows) if row.accepted)
+        sharing = Counter(row.filename for row in assess(rows) if row.accepted)
         for row in rows:
             if row.status == "saved":
                 names = row.kept_name, row.filename
@@ -97,14 +97,14 @@ def saved_images(data_dir):
 
 def prepare_classification_datasets(data_dir):
     for dataset, rows in _datasets(data_dir, "label_key"):
-        for row in judge(rows, dataset, classes=True):
+        for row in assess(rows, dataset, classes=True):
             names = row.kept_name, row.filename, row.label_name
             yield row.row_id, row.dataset_id, row.split, *names, row.status
 
 
 def prepare_detection_datasets(data_dir):
     for dataset, rows in _datasets(data_dir, "bbox_label_names"):
-        for row in judge(rows, dataset, categories=True):
+        for row in assess(rows, dataset, categories=True):
             names = row.kept_name, row.filename, row.category_name
             yield row.row_id, row.dataset_id, *names, row.status
 
@@ -116,14 +116,14 @@ def prepare_first_images(data_dir):
             yield dataset["dataset_id"], -1, True, None, None, None, None
             continue
         wanted = {"classes": dataset["label_key"], "categories": dataset["bbox_label_names"]}
-        for position, row in enumerate(judge(rows[:limit], dataset, **wanted)):
+        for position, row in enumerate(assess(rows[:limit], dataset, **wanted)):
             names = row.kept_name, row.label_name, row.category_name
             yield row.dataset_id, position, False, row.row_id, *names
 
 
 def export_classification_bundles(data_dir):
     for dataset, rows in _datasets(data_dir, "label_key"):
-        for row in judge(rows, dataset, classes=True):
+        for row in assess(rows, dataset, classes=True):
             if row.accepted:
                 names = row.kept_name, row.filename, row.label_name
                 yield row.dataset_id, *names, *row.file.facts[2:]
@@ -131,7 +131,7 @@ def export_classification_bundles(data_dir):
 
 def export_detection_bundles(data_dir):
     for dataset, rows in _datasets(data_dir, "bbox_key", "bbox_label_names"):
-        for row in judge(rows, dataset, categories=True, boxes=True):
+        for row in assess(rows, dataset, categories=True, boxes=True):
             for box, name in row.pairs if row.accepted else []:
                 yield row.dataset_id, row.kept_name, row.filename, *box, name
 
@@ -139,7 +139,7 @@ def export_detection_bundles(data_dir):
 def export_many_datasets(data_dir):
     for dataset, rows in _datasets(data_dir):
         classes, boxes = dataset["label_key"], dataset["bbox_key"] and dataset["bbox_label_names"]
-        judge(rows, dataset, classes=classes, categories=boxes, boxes=boxes)
+        assess(rows, dataset, classes=classes, categories=boxes, boxes=boxes)
         accepted = [row for row in rows if row.accepted]
         yield (
             dataset["dataset_id"],

@@ -68,7 +68,7 @@ def test_class_ids_never_wrap_but_categories_do(evaluate):
 
 
 def test_box_faults_and_visible_shares(evaluate):
-    def judge(box):
+    def assess(box):
         size = F.lit(10), F.lit(20)
         return F.struct(boxes.box_fault(box, *size), boxes.visible_share(box, *size))
 
@@ -82,7 +82,7 @@ def test_box_faults_and_visible_shares(evaluate):
         (None, ("malformed", None)),
     ]
     values, expected = zip(*cases)
-    assert evaluate(judge, "array<double>", values) == list(expected)
+    assert evaluate(assess, "array<double>", values) == list(expected)
 
 
 def test_join_tags(evaluate):

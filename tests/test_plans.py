@@ -90,6 +90,19 @@ def test_an_image_is_decoded_once_whatever_is_filtered(spark, awkward_dir):
         assert plan_of(described).count("pixelferry_Describe") == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["export_classification_bundles", "export_splits_locally", "pack_folder_shards"]
+)
+def test_what_is_read_from_tars_is_not_taken_to_be_as_small_as_their_list(spark, awkward_dir, name):
+    tree = plan_of(QUERIES[name](spark, awkward_dir)).partition("\n\n")[0]
+    broadcast_depth = None
+    for line in tree.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-*"))
+        if broadcast_depth is None or depth <= broadcast_depth:
+            broadcast_depth = depth if "BroadcastExchange" in line else None
+        assert broadcast_depth is None or "MapInArrow" not in line
+
+
 def test_only_a_measured_small_side_is_broadcast(spark, configure):
     configure({**NO_BROADCASTS, scale.BROADCAST_LIMIT_SETTING: "1000"})
     for count, expected in ((10, True), (1_000, False)):
