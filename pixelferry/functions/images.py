@@ -38,16 +38,21 @@ _RESULT_TYPES = {
 _LOADED_SETTING = "spark.pixelferry.codecLoaded"
 
 
+def register_codec(spark: SparkSession) -> None:
+    """Make the image functions known to a session, unless they are already."""
+    if not spark.conf.get(_LOADED_SETTING, None):
+        spark.sql(f'ADD JAR "{locate_jar(spark)}"')
+        for name, result in _RESULT_TYPES.items():
+            java_class = f"pixelferry.codec.ImageFunctions${name}"
+            spark.udf.registerJavaFunction(f"pixelferry_{name}", java_class, result)
+        spark.conf.set(_LOADED_SETTING, "true")
+
+
 class ImageCodec:
     """The image functions of one session, registered when they are first needed."""
 
     def __init__(self, spark: SparkSession) -> None:
-        if not spark.conf.get(_LOADED_SETTING, None):
-            spark.sql(f'ADD JAR "{locate_jar(spark)}"')
-            for name, result in _RESULT_TYPES.items():
-                java_class = f"pixelferry.codec.ImageFunctions${name}"
-                spark.udf.registerJavaFunction(f"pixelferry_{name}", java_class, result)
-            spark.conf.set(_LOADED_SETTING, "true")
+        register_codec(spark)
 
     def describe(self, content: Column) -> Column:
         """``image_format``, ``color_mode``, ``width`` and ``height``, after a full decode."""

@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ELASTIC_TASKS = 200
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,16 +40,10 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run in this machine's own JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep every core busy. A cluster may have more cores soon than it has now."""
-    cores = spark.sparkContext.defaultParallelism
-    planned = 0 if is_local(spark) else int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(cores, planned)
+    """How many tasks keep every core busy. An elastic cluster grows only if tasks are waiting."""
+    is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    return max(spark.sparkContext.defaultParallelism, _ELASTIC_TASKS if is_elastic else 1)
 
 
 def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
@@ -71,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not location:
-        if not is_local(spark):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="pixelferry-"))
         location = context.getCheckpointDir()

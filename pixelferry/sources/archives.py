@@ -5,7 +5,8 @@ from __future__ import annotations
 import io
 import posixpath
 import tarfile
-from collections.abc import Collection, Iterator
+from collections import deque
+from collections.abc import Collection, Iterable, Iterator
 from typing import BinaryIO
 
 import numpy as np
@@ -186,33 +187,43 @@ def _annotation_chunks(files: pa.RecordBatch) -> Iterator[list[pa.Table]]:
         if kind is None:
             continue
         try:
-            table = _read_annotations(files["content"][origin].as_buffer(), kind)
+            pieces = _read_annotations(files["content"][origin].as_buffer(), kind)
         except (OSError, ValueError, TypeError, NotImplementedError) as error:
             problems[origin] = f"rejected annotation file: {error}"
             continue
-        table = table.append_column("origin", pa.repeat(origin, table.num_rows))
-        for start in range(0, table.num_rows, _ANNOTATION_BATCH_ROWS):
-            pending.append(table.slice(start, _ANNOTATION_BATCH_ROWS))
-            n_pending += pending[-1].num_rows
+        for piece in pieces:
+            pending.append(piece.append_column("origin", pa.repeat(origin, piece.num_rows)))
+            n_pending += piece.num_rows
             if n_pending >= _ANNOTATION_BATCH_ROWS:
                 yield pending
                 pending, n_pending = [], 0
     yield [*pending, pa.table({"origin": np.arange(files.num_rows), "table_problem": problems})]
 
 
-def _read_annotations(content: pa.Buffer, kind: str) -> pa.Table:
+def _read_annotations(content: pa.Buffer, kind: str) -> Iterable[pa.Table]:
+    """A file's rows in pieces. If any part of it is unreadable, this raises before giving one."""
     names = list(ANNOTATION_COLUMNS[kind])
     file = pq.ParquetFile(pa.BufferReader(content))
     declared = file.schema_arrow
     missing = [name for name in names if declared.get_field_index(name) < 0]
     if missing:
         raise ValueError(f"it lacks {', '.join(missing)}")
-    stored = file.read(names, use_threads=False)
-    stored.validate(full=True)
-    columns = {"row_index": np.arange(stored.num_rows)}
-    for name in names:
-        if name in BOX_COLUMNS:
-            columns[name] = stored[name].cast(pa.float64(), safe=False)
-        else:
-            columns[name] = stored[name].cast(pa.string())
-    return pa.table(columns)
+    if file.metadata.num_rows <= _ANNOTATION_BATCH_ROWS:
+        return list(_typed_pieces(file, names))
+    # A long file is read once to check it and once more to hand it on, rather than held whole.
+    deque(_typed_pieces(file, names), maxlen=0)
+    return _typed_pieces(file, names)
+
+
+def _typed_pieces(file: pq.ParquetFile, names: list[str]) -> Iterator[pa.Table]:
+    start = 0
+    for stored in file.iter_batches(_ANNOTATION_BATCH_ROWS, columns=names, use_threads=False):
+        stored.validate(full=True)
+        columns = {"row_index": np.arange(start, start + stored.num_rows)}
+        for name in names:
+            if name in BOX_COLUMNS:
+                columns[name] = stored[name].cast(pa.float64(), safe=False)
+            else:
+                columns[name] = stored[name].cast(pa.string())
+        yield pa.table(columns)
+        start += stored.num_rows

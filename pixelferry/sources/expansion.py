@@ -49,7 +49,7 @@ def _bounded_chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     chunk, size = [], 0
     for row in rows:
         chunk.append(row)
-        size += sum(len(value) for value in row if isinstance(value, bytes))
+        size += sum(len(value) for value in row if isinstance(value, bytes | str))
         if len(chunk) == _BATCH_ROWS or size >= _BATCH_BYTES:
             yield chunk
             chunk, size = [], 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import logging
 import os
 import posixpath
 import re
@@ -15,6 +16,8 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow import fs
 
+logger = logging.getLogger(__name__)
+
 # Files that are still being written lie in this subfolder of a root.
 PARTIAL_FOLDER = "_partial"
 
@@ -23,6 +26,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = {"s3", "gcs", "abfs"}
 _PARALLEL_REQUESTS = 16
 
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def split_location(location: str) -> tuple[str, str, str]:
     """Scheme, authority and path of a location. As in Spark, the path is not percent-decoded."""
@@ -34,7 +39,10 @@ def _connect(location: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = split_location(location)
     if scheme in ("", "file"):
         return fs.LocalFileSystem(), os.path.abspath(path)
-    system, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    address = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if address not in _connections:
+        _connections[address] = fs.FileSystem.from_uri(address)
+    system, base = _connections[address]
     return system, base.rstrip("/") + path.rstrip("/")
 
 
@@ -133,7 +141,14 @@ class FreshFolder:
     def drop_partial_files(self) -> None:
         """Remove what lost task attempts left unfinished in the folder."""
         if Folder(self.location).exists(PARTIAL_FOLDER):
-            self._system.delete_dir(f"{self._path}/{PARTIAL_FOLDER}")
+            self._remove(f"{self._path}/{PARTIAL_FOLDER}")
 
     def discard(self) -> None:
-        self._system.delete_dir(self._path)
+        self._remove(self._path)
+
+    def _remove(self, path: str) -> None:
+        # A cancelled task may still be writing here, which is no reason to fail the job.
+        try:
+            self._system.delete_dir(path)
+        except OSError as error:
+            logger.warning("could not remove %s: %s", path, error)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pixelferry.functions.images import DEFAULT_JPEG_QUALITY, ImageCodec
+from pixelferry.functions.images import DEFAULT_JPEG_QUALITY, register_codec
 from pixelferry.model import ROW_KEY
 from pixelferry.operators import preparation
 from pixelferry.scale import broadcast_if_small
@@ -43,7 +43,7 @@ def prepare_arriving_images(
     files again and counts its rows once.
     """
     # Registered before the stream copies the session, so that a missing JDK fails right away.
-    ImageCodec(rows.sparkSession)
+    register_codec(rows.sparkSession)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
