@@ -98,6 +98,21 @@ def republish_changes(store: Store, output: str, since: datetime) -> DataFrame:
     return changes
 
 
+def summarize_published_images(spark: SparkSession, output: str) -> DataFrame:
+    """One row per image of ``PUBLISHED_IMAGES``: its ``image_labels`` and its lists' sizes."""
+    lists = {
+        "n_boxes": "object_labels",
+        "n_image_issues": "image_issues",
+        "n_object_issues": "object_issues",
+    }
+    image = [*IMAGE_KEY, "image_uri"]
+    sizes = [F.size(column).cast("long").alias(name) for name, column in lists.items()]
+    rows = PUBLISHED_IMAGES.read(spark, output, *image, "image_label", *sizes)
+    labels = F.sort_array(F.collect_list(F.struct("image_label")))["image_label"]
+    folded = rows.groupBy(*image, *lists).agg(labels.alias("image_labels"))
+    return folded.select(*image, "image_labels", *lists)
+
+
 def export_detection_rows(store: Store, output: str) -> DetectionExport:
     """Write the store's images and boxes in the hub's detection layout."""
     with VersionedOutput(store.images.sparkSession, output).write() as folder:

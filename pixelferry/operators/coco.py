@@ -13,8 +13,14 @@ from pixelferry.operators.positions import with_rank
 
 def category_table(store: Store) -> DataFrame:
     """Each dataset's list of names, as rows: a ``label`` in use and its place as ``category``."""
-    on_image = _named_boxes(store).select(*IMAGE_KEY, "label").distinct()
-    names = on_image.join(store.keyed_images(), IMAGE_KEY).select("dataset_id", "label").distinct()
+    names = (
+        _named_boxes(store)
+        .groupBy(IMAGE_KEY)
+        .agg(F.collect_set("label").alias("labels"))
+        .join(store.keyed_images(), IMAGE_KEY)
+        .select("dataset_id", F.explode("labels").alias("label"))
+        .distinct()
+    )
     return with_rank(names, "dataset_id", "label", "category")
 
 
@@ -25,6 +31,7 @@ def detection_rows(store: Store, categories: DataFrame) -> DataFrame:
     boxes = (
         _named_boxes(store)
         .join(categories, ["dataset_id", "label"])
+        .join(store.keyed_images(), IMAGE_KEY, "semi")
         .groupBy(IMAGE_KEY)
         .agg(F.sort_array(F.collect_list(entry)).alias("boxes"))
     )

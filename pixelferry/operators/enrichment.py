@@ -106,21 +106,6 @@ def conform(enriched: DataFrame, schema: StructType = schemas.EXPORT) -> DataFra
     return enriched.to(schema).withColumns(filled)
 
 
-def rows_per_image(published: DataFrame) -> DataFrame:
-    """Fold a table in ``EXPORT_BY_IMAGE`` to one row per image, with the sizes of its lists."""
-    sizes = published.select(
-        "image_id",
-        "dataset_id",
-        "image_uri",
-        F.size("object_labels").cast("long").alias("n_boxes"),
-        F.size("image_issues").cast("long").alias("n_image_issues"),
-        F.size("object_issues").cast("long").alias("n_object_issues"),
-        "image_label",
-    )
-    labels = F.sort_array(F.collect_list(F.struct("image_label")))["image_label"]
-    return sizes.groupBy(sizes.columns[:-1]).agg(labels.alias("image_labels"))
-
-
 def published_boxes(published: DataFrame) -> DataFrame:
     """Flatten published datasets to one row per sound box, with the issues found on it.
 

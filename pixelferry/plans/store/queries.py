@@ -72,7 +72,7 @@ def republish_changed_images(
     if not VersionedOutput(spark, output).folders():
         publish.publish_images(store.where(F.col("created_at") < cutoff), output)
     changes = publish.republish_changes(store, output, since=cutoff)
-    images = enrichment.rows_per_image(publish.PUBLISHED_IMAGES.read(spark, output))
+    images = publish.summarize_published_images(spark, output)
     return images.join(changes.drop("image_uri"), IMAGE_KEY, "left").select(
         "image_id",
         "dataset_id",

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Labels leave their join sorted by image, so their lists need no hash table or second sort.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # Rows hold whole images, so the default of 4,096 rows per batch can exhaust a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every column costs several calls into the JVM each.
