@@ -116,7 +116,8 @@ def _export_into(hub: Hub, folder: str, options: ExportOptions) -> Prepared:
     kinds = F.array(F.when(F.col("has_classes"), "image"), F.when(F.col("has_boxes"), "object"))
     with converting(labelled, options.quality) as converted:
         prepared = record_outcome(converted, settings, folder)
-        files = preparation.saved_rows(converted, prepared.rows).withColumns(
+        needed = ("folder", "filename", "jpeg", "has_classes", "has_boxes")
+        files = preparation.saved_rows(converted, prepared.rows, *needed).withColumns(
             {"content": F.col("jpeg"), "kinds": F.array_compact(kinds)}
         )
         shards = writing_tar_shards(
@@ -124,6 +125,7 @@ def _export_into(hub: Hub, folder: str, options: ExportOptions) -> Prepared:
             bundle_annotations(prepared.rows),
             folder,
             options.shard_size,
+            inventory=prepared.rows.where(preparation.is_saved()),
             keep_unpacked=options.keep_unpacked,
         )
         owners = settings.select("dataset_id", "upload_name", "folder")
@@ -150,11 +152,11 @@ def _stages(pending: DataFrame, rows: DataFrame, images_per_commit: int) -> Iter
 
 
 def _manifest(exported: Prepared) -> DataFrame:
-    accepted = F.col("status").isin(preparation.SAVED, preparation.OVERWRITTEN)
+    accepted = preparation.is_accepted()
     n_pairs = F.least(F.array_size("objects.bbox"), F.array_size("objects.category"))
     counts = exported.rows.groupBy("dataset_id").agg(
         F.count_if(~accepted).alias("n_rejected"),
-        F.count_if(F.col("status") == preparation.SAVED).alias("n_files"),
+        F.count_if(preparation.is_saved()).alias("n_files"),
         F.count_if(accepted & F.col("has_classes")).alias("n_image_annotations"),
         F.sum(F.when(accepted & F.col("has_boxes"), n_pairs)).alias("n_object_annotations"),
     )

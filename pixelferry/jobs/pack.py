@@ -63,14 +63,19 @@ def copy_splits(rows: DataFrame, output: str, shard_size: ShardSize = ShardSize(
     )
 
     def copy_files() -> Prepared:
-        judged = named.withColumn("image", F.when(F.col("fault").isNotNull(), F.col("image")))
-        with scratch_folder(spark, "judged") as scratch:
-            prepared = record_outcome(save_table(judged, f"{scratch}/rows"), None, folder)
-        files = preparation.saved_rows(named, prepared.rows).withColumns(
-            {"content": F.col("image.bytes"), "kinds": F.array().cast("array<string>")}
-        )
-        shards = writing_tar_shards(files, None, folder, shard_size, keep_unpacked=True)
-        return replace(prepared, archives=save_table(shards, f"{folder}/archives"))
+        with scratch_folder(spark, "named") as scratch:
+            staged = save_table(named, f"{scratch}/rows")
+            prepared = record_outcome(staged.drop("content"), None, folder)
+            files = preparation.saved_rows(staged, prepared.rows, *FILE_KEY, "content")
+            shards = writing_tar_shards(
+                files.withColumn("kinds", F.array().cast("array<string>")),
+                None,
+                folder,
+                shard_size,
+                inventory=prepared.rows.where(preparation.is_saved()),
+                keep_unpacked=True,
+            )
+            return replace(prepared, archives=save_table(shards, f"{folder}/archives"))
 
     def copy_table() -> None:
         by_split.write.partitionBy("dataset_id", "split").parquet(f"{folder}/splits")

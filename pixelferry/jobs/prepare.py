@@ -100,6 +100,6 @@ def _save_files(
 ) -> Prepared:
     with converting(named, quality) as converted:
         prepared = record_outcome(converted, settings, folder)
-        saved = preparation.saved_rows(converted, prepared.rows)
+        saved = preparation.saved_rows(converted, prepared.rows, "folder", "filename", "jpeg")
         write_files(preparation.jpeg_files(saved), folder)
     return prepared

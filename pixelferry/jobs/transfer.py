@@ -17,7 +17,7 @@ from pixelferry.model import Hub
 from pixelferry.operators.annotations import bundle_annotations
 from pixelferry.operators.enrichment import enrich
 from pixelferry.operators.frames import total, union_all
-from pixelferry.operators.preparation import SAVED
+from pixelferry.operators.preparation import is_saved
 from pixelferry.schemas import ANNOTATION_COLUMNS
 from pixelferry.sources.published import read_published
 
@@ -84,7 +84,7 @@ def compare_transfer(exported: Prepared, published: DataFrame) -> DataFrame:
 
 
 def _exported_items(rows: DataFrame) -> DataFrame:
-    saved = rows.where(F.col("status") == SAVED)
+    saved = rows.where(is_saved())
     files = saved.select("dataset_id", "filename", F.lit("file").alias("kind"))
     return union_all(files, bundle_annotations(rows))
 

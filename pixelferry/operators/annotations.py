@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pixelferry.functions.boxes import box_columns, box_corners, paired_with
 from pixelferry.model import FILE_KEY
 from pixelferry.operators.frames import union_all
-from pixelferry.operators.preparation import OVERWRITTEN, SAVED
+from pixelferry.operators.preparation import is_accepted
 
 
 def image_annotations(prepared: DataFrame, *carried: str) -> DataFrame:
@@ -30,7 +30,7 @@ def bundle_annotations(prepared: DataFrame) -> DataFrame:
 
     A row whose image was overwritten by a later one of the same name keeps its annotations.
     """
-    accepted = prepared.where(F.col("status").isin(SAVED, OVERWRITTEN))
+    accepted = prepared.where(is_accepted())
     carried = ("dataset_id", "folder", "row_id")
     labels = image_annotations(accepted.where("has_classes"), *carried)
     boxes = object_annotations(accepted.where("has_boxes"), *carried)

@@ -10,13 +10,24 @@ from pixelferry.functions.boxes import is_whole_box, paired_with
 from pixelferry.functions.images import DEFAULT_JPEG_QUALITY, ImageCodec, computed_once
 from pixelferry.model import ROW_KEY
 from pixelferry.operators.dataset_settings import is_within_limit
-from pixelferry.scale import broadcast_if_small, prefilter
+from pixelferry.scale import broadcast_if_small, is_small, prefilter
 from pixelferry.sinks.tables import materialize
+from pixelferry.sources.picking import pick_rows
 
 SAVED = "saved"
 OVERWRITTEN = "overwritten"
 
 
+def is_saved() -> Column:
+    """Whether a row's ``status`` says that a file holds its image."""
+    return F.col("status") == SAVED
+
+
+def is_accepted() -> Column:
+    """Whether a row's ``status`` says that it has no fault, so that its annotations count."""
+    return F.col("status").isin(SAVED, OVERWRITTEN)
+
+
 def has_unusable_name() -> Column:
     """Whether a hub row would keep a name that no file in its dataset's folder can have."""
     path = F.col("image.path")
@@ -58,10 +69,22 @@ def name_rows(rows: DataFrame) -> DataFrame:
 
 
 def name_rows_as_they_are(rows: DataFrame) -> DataFrame:
-    """:func:`name_rows` for a plain copy, in which every image keeps its path as its name."""
+    """:func:`name_rows` for a plain copy, in which every image keeps its path as its name.
+
+    A sound row's bytes move to ``content``, and only faulty rows keep their ``image``.
+    """
     path = F.col("image.path")
     fault = F.when(~names.is_legal_name(path), "bad_name").when(has_no_bytes(), "no_bytes")
-    return rows.withColumns({"folder": default_folder(), "filename": path, "fault": fault})
+    return rows.withColumns(
+        {
+            "folder": default_folder(),
+            "filename": path,
+            "fault": fault,
+            "content": F.when(fault.isNull(), F.col("image.bytes")),
+            "n_bytes": F.octet_length("image.bytes"),
+            "image": F.when(fault.isNotNull(), F.col("image")),
+        }
+    )
 
 
 def label_rows(rows: DataFrame, settings: DataFrame) -> DataFrame:
@@ -128,10 +151,12 @@ def with_status(rows: DataFrame) -> DataFrame:
     return rows.join(last_rows, ROW_KEY, "left").withColumn("status", status).drop("fault")
 
 
-def saved_rows(rows: DataFrame, statuses: DataFrame) -> DataFrame:
-    """The rows whose image is saved. Their bytes are not shuffled if the others are few."""
-    unsaved = statuses.where(F.col("status") != SAVED).select(ROW_KEY)
-    return rows.join(broadcast_if_small(unsaved), ROW_KEY, "anti")
+def saved_rows(table: DataFrame, statuses: DataFrame, *columns: str) -> DataFrame:
+    """Columns of the rows of a written table whose image is saved. No image is shuffled."""
+    unsaved = statuses.where(~is_saved()).select(ROW_KEY)
+    if is_small(unsaved):
+        return table.join(F.broadcast(unsaved), ROW_KEY, "anti").select(*columns)
+    return pick_rows(table, statuses.where(is_saved()).select(ROW_KEY), columns)
 
 
 def jpeg_files(rows: DataFrame) -> DataFrame:

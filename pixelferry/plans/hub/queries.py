@@ -34,7 +34,7 @@ def prepare_plain_images(
     """Name every image and save it as an RGB JPEG file in its dataset's folder."""
     output = choose_output(spark, output, "images")
     rows = prepare.prepare_images(_rows(spark, data_dir), output).rows
-    saved = F.col("status") == preparation.SAVED
+    saved = preparation.is_saved()
     size = [F.when(saved, F.col(side)).alias(side) for side in ("width", "height")]
     return rows.select("row_id", "dataset_id", "kept_name", "filename", "status", *size)
 
@@ -119,8 +119,9 @@ def export_splits_locally(
     """Copy and archive every dataset unconverted, with the checksum of each archived file."""
     copied = pack.copy_splits(_rows(spark, data_dir), choose_output(spark, output, "copies"))
     checksums = bundle_contents.archived_checksums(copied.archives.select("folder", "location"))
-    saved = F.col("status") == preparation.SAVED
-    verified = copied.rows.where(saved).join(of_unknown_size(checksums), FILE_KEY, "left")
+    saved = preparation.is_saved()
+    checksums = of_unknown_size(checksums.select(*FILE_KEY, "file_md5"))
+    verified = copied.rows.where(saved).join(checksums, FILE_KEY, "left")
     name = F.col("filename").alias("image_filename")
     return union_all(verified, copied.rows.where(~saved)).select(
         "row_id", "dataset_id", "split", name, "label", "status", "file_md5"
@@ -278,7 +279,7 @@ def _sound_rows(hub: Hub) -> DataFrame:
 def _archived_annotations(exported: prepare.Prepared, kind: str) -> DataFrame:
     """What the written tars say, with the ``kept_name`` of each file."""
     archives = exported.archives.select("dataset_id", "shard", "location")
-    saved = exported.rows.where(F.col("status") == preparation.SAVED)
+    saved = exported.rows.where(preparation.is_saved())
     files = saved.select("dataset_id", "filename", "kept_name")
     rows = bundle_contents.archived_annotations(archives, kind)
     return rows.join(files, ["filename", "dataset_id"], "left")

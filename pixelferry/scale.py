@@ -5,7 +5,7 @@ from __future__ import annotations
 from statistics import mean
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelferry.session import task_count
@@ -29,8 +29,12 @@ def broadcast_if_small(frame: DataFrame, bounded_by: DataFrame | None = None) ->
     Args:
         bounded_by: A frame of at least about the same size that is cheaper to measure.
     """
-    measured = frame if bounded_by is None else bounded_by
-    return broadcast_within_limit(frame, measured.select(total_bytes()).first()[0])
+    return F.broadcast(frame) if is_small(frame if bounded_by is None else bounded_by) else frame
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Measure a narrow frame, and tell whether it is within the broadcast limit."""
+    return frame.select(total_bytes()).first()[0] <= broadcast_limit(frame.sparkSession)
 
 
 def total_bytes() -> Column:
@@ -38,10 +42,9 @@ def total_bytes() -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 
 
-def broadcast_within_limit(frame: DataFrame, n_bytes: int) -> DataFrame:
-    """:func:`broadcast_if_small` for a caller that has measured the frame already."""
-    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return F.broadcast(frame) if n_bytes <= int(limit) else frame
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's value of ``BROADCAST_LIMIT_SETTING``, in bytes."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def of_unknown_size(frame: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pixelferry.scale import broadcast_within_limit, total_bytes
+from pixelferry.scale import broadcast_limit, total_bytes
 from pixelferry.schemas import (
     ANNOTATION_COLUMNS,
     ANNOTATION_FILES,
@@ -50,6 +50,7 @@ def writing_tar_shards(
     root: str,
     size: ShardSize = ShardSize(),
     *,
+    inventory: DataFrame | None = None,
     prefix: str = "",
     keep_unpacked: bool = False,
 ) -> DataFrame:
@@ -61,15 +62,16 @@ def writing_tar_shards(
 
     Args:
         files: ``folder``, ``filename``, ``content``, and in ``kinds`` the annotation files that
-            the folder's shards hold even if they are empty. With ``n_bytes`` as well, folders of
-            large files get more buckets.
+            the folder's shards hold even if they are empty.
         annotations: ``folder``, ``kind``, an ``ordinal`` to sort by and the annotation columns.
             Each row must name one of the files.
+        inventory: The ``folder`` of each file, and its ``n_bytes`` if known, to plan the buckets
+            by. By default the files themselves are counted.
         prefix: Goes before every path, to keep the shards apart from other output in ``root``.
         keep_unpacked: Also write the files and their annotations into ``<folder>/``.
     """
     root = qualify(files.sparkSession, root)
-    buckets, n_tasks = _plan_buckets(files, size)
+    buckets, n_tasks = _plan_buckets(files if inventory is None else inventory, size)
     entries = files.select("folder", "filename", "content", "kinds")
     order = []
     if annotations is not None:
@@ -103,7 +105,9 @@ def _plan_buckets(files: DataFrame, size: ShardSize) -> tuple[DataFrame, int]:
     needed = F.col("n_shards") / _BUCKET_FILL
     n_tasks, table_bytes = folders.agg(F.ceil(F.sum(needed)), total_bytes()).first()
     n_buckets = F.when(F.col("n_shards") > 1, F.ceil(needed)).otherwise(1).alias("n_buckets")
-    buckets = broadcast_within_limit(folders.select("folder", n_buckets), table_bytes)
+    buckets = folders.select("folder", n_buckets)
+    if table_bytes <= broadcast_limit(files.sparkSession):
+        buckets = F.broadcast(buckets)
     return buckets, max(task_count(files.sparkSession), n_tasks or 0)
 
 

@@ -9,8 +9,12 @@ import pytest
 from pixelferry import read_table, scale
 from pixelferry.operators import images
 from pixelferry.plans import all_queries
+from pixelferry.sinks.tables import save_table
+from pixelferry.sinks.versions import VersionedOutput
+from pixelferry.sources.picking import pick_rows
 from tests import brute_force
 from tests.compare import assert_rows, plan_of
+from tests.tables import files_below
 
 QUERIES = all_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", scale.BROADCAST_LIMIT_SETTING: "-1"}
@@ -121,3 +125,22 @@ def test_only_small_input_is_spread(spark, awkward_dir, monkeypatch):
 def test_results_are_the_same_when_nothing_is_broadcast(spark, awkward_dir, configure, name):
     configure({**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_rows(QUERIES[name](spark, awkward_dir), getattr(brute_force, name)(awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["prepare_plain_images", "export_many_datasets"])
+def test_files_are_the_same_when_nothing_is_broadcast(spark, awkward_dir, configure, output, name):
+    def saved_files(location):
+        QUERIES[name](spark, awkward_dir, output=location)
+        return files_below(f"{VersionedOutput(spark, location).current()}/saved_images")
+
+    expected = saved_files(f"{output}/broadcast")
+    configure(NO_BROADCASTS)
+    assert saved_files(f"{output}/picked") == expected != {}
+
+
+def test_picking_rows_shuffles_only_their_places(spark, configure, output):
+    configure(NO_BROADCASTS)
+    rows = spark.range(0, 2_000, 1, 3).selectExpr("id", "binary(string(id)) AS content")
+    picked = pick_rows(save_table(rows, output), spark.range(5, 1_000, 7), ["content", "id"])
+    assert "content#" not in "".join(nodes(plan_of(picked), "Exchange"))
+    assert_rows(picked, [(str(key).encode(), key) for key in range(5, 1_000, 7)])
