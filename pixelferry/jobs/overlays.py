@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pixelferry.functions import names
 from pixelferry.functions.boxes import box_corners, is_drawable, is_finite
 from pixelferry.model import FILE_KEY
+from pixelferry.operators.annotations import missing_files
+from pixelferry.operators.frames import union_all
 from pixelferry.operators.images import paint_overlays
 from pixelferry.operators.sampling import sample_per_group
 from pixelferry.scale import broadcast_if_small, of_unknown_size, spread
@@ -46,17 +48,13 @@ def render_overlays(files: DataFrame, boxes: DataFrame, output: str) -> Painted:
     with VersionedOutput(spark, output).write() as folder:
         attempts = save_table(paint_overlays(boxed).withColumn("path", path), f"{folder}/overlays")
         overlays = attempts.where(painted)
-        reason = (
-            F.when(~is_drawable(), "not_drawable")
-            .when(F.col("n_boxes").isNull(), "file_missing")
-            .when(~painted, "file_unreadable")
+        unpainted = union_all(
+            missing_files(boxes, files).withColumn("reason", F.lit("file_missing")),
+            attempts.where(~painted).select(*FILE_KEY, F.lit("file_unreadable").alias("reason")),
         )
-        tried = attempts.select(*FILE_KEY, "n_boxes", "image_width")
-        outcomes = boxes.join(tried, FILE_KEY, "left")
-        skipped = outcomes.select(*boxes.columns, reason.alias("reason")).dropna(subset="reason")
         problems, _ = run_together(
             spark,
-            lambda: save_table(skipped, f"{folder}/problems"),
+            lambda: _record_skipped(boxes, unpainted, folder),
             lambda: write_files(overlays.withColumnRenamed("overlay", "content"), folder),
         )
         return Painted(folder, overlays, problems)
@@ -87,6 +85,14 @@ def spot_check_archives(archives: DataFrame, output: str, size: int = 5, seed: i
     return Painted(folder, rows.withColumn("painted", painted).drop("is_finite"), problems)
 
 
+def _record_skipped(boxes: DataFrame, unpainted: DataFrame, folder: str) -> DataFrame:
+    """Write the boxes that are not drawable or lie on an unpainted file, with the ``reason``."""
+    unpainted = broadcast_if_small(save_table(unpainted, f"{folder}/unpainted_files"))
+    reason = F.when(is_drawable(), F.col("reason")).otherwise("not_drawable")
+    skipped = boxes.join(unpainted, FILE_KEY, "left").withColumn("reason", reason)
+    return save_table(skipped.dropna(subset="reason"), f"{folder}/problems")
+
+
 def _draw_boxes(entries: DataFrame, size: int, seed: int) -> DataFrame:
     boxes = entries.where(tars.is_annotation()).select(
         "archive_path", "row_index", "filename", box_corners().alias("box")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pixelferry.jobs.prepare import Prepared, record_outcome
 from pixelferry.model import FILE_KEY
 from pixelferry.operators import preparation
+from pixelferry.operators.annotations import missing_files
+from pixelferry.scale import broadcast_if_small
 from pixelferry.schemas import ANNOTATION_FILES, BOX_COLUMNS
 from pixelferry.session import run_together, scratch_folder
 from pixelferry.sinks.tables import save_table
@@ -35,17 +37,18 @@ def pack_folders(
     """
     spark = files.sparkSession
     files = files.where(F.col("filename") != ANNOTATION_FILES["object"])
-    names = files.select(FILE_KEY)
-    annotations = boxes.join(names, FILE_KEY, "semi").withColumns(
-        {"kind": F.lit("object"), "ordinal": F.struct(*BOX_COLUMNS, "label")}
-    )
     with VersionedOutput(spark, output).write() as folder:
+        missing = save_table(missing_files(boxes, files), f"{folder}/missing_files")
+        missing = broadcast_if_small(missing)
+        annotations = boxes.join(missing, FILE_KEY, "anti").withColumns(
+            {"kind": F.lit("object"), "ordinal": F.struct(*BOX_COLUMNS, "label")}
+        )
         annotated = files.withColumn("kinds", F.lit(["object"]))
         shards = writing_tar_shards(annotated, annotations, folder, shard_size, prefix="shards/")
         written = run_together(
             spark,
             lambda: save_table(shards, f"{folder}/archives"),
-            lambda: save_table(boxes.join(names, FILE_KEY, "anti"), f"{folder}/unmatched_boxes"),
+            lambda: save_table(boxes.join(missing, FILE_KEY, "semi"), f"{folder}/unmatched_boxes"),
         )
         return Packed(folder, *written)
 

@@ -52,3 +52,8 @@ def attach_boxes_to_files(boxes: DataFrame, files: DataFrame) -> DataFrame:
     found = F.col("n_bytes").isNotNull().alias("file_found")
     grouped = group_boxes_by_file(boxes).join(sizes, FILE_KEY, "left")
     return grouped.select("folder", "filename", "n_boxes", "boxes", found, "n_bytes")
+
+
+def missing_files(boxes: DataFrame, files: DataFrame) -> DataFrame:
+    """The files that boxes name but that do not exist, found without shuffling the boxes."""
+    return boxes.select(FILE_KEY).distinct().join(files.select(FILE_KEY), FILE_KEY, "anti")
