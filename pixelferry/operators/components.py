@@ -16,18 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelferry.schemas import LONG, STRING, record
+from pixelferry.schemas import LONG, record
 from pixelferry.sinks.tables import save_and_count, save_table
 
-_STAR = record(node=STRING, root=STRING, root_rank=LONG)
-
 
 def connected_components(
     edges: DataFrame, scratch: str, *, edges_per_chunk: int = 500_000
 ) -> DataFrame:
     """``node`` and ``component`` for every node of the undirected edges (``left``, ``right``).
 
-    Nodes are strings, and a component is named after one of its nodes.
+    Nodes are strings or numbers, and a component is named after one of its nodes.
 
     Args:
         scratch: A shared folder for each pass's tables, from which the result is read.
@@ -38,10 +36,12 @@ def connected_components(
         for chunk in _chunks(batches, edges_per_chunk):
             yield _stars(chunk)
 
+    node = edges.schema["left"].dataType
+    star = record(node=node, root=node, root_rank=LONG)
     merges = []
     for step in count():
         ranks = {f"{end}_rank": F.xxhash64(F.lit(step), end) for end in ("left", "right")}
-        stars = edges.select("left", "right").withColumns(ranks).mapInArrow(combine, _STAR)
+        stars = edges.select("left", "right").withColumns(ranks).mapInArrow(combine, star)
         stars = save_table(stars, f"{scratch}/stars-{step}")
         roots = stars.groupBy("node").agg(
             F.min_by("root", F.struct("root_rank", "root")).alias("component"),
@@ -69,6 +69,17 @@ def connected_components(
     return components
 
 
+def smallest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node of a graph that one task holds, the smallest node that it is connected to."""
+    root = np.arange(n_nodes)
+    while (root[left] != root[right]).any():
+        low, high = np.minimum(root[left], root[right]), np.maximum(root[left], root[right])
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     pending, n_pending = [], 0
     for batch in batches:
@@ -89,13 +100,8 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[codes] = np.concatenate([edges["left_rank"], edges["right_rank"]])
     by_rank = np.argsort(ranks)
-    left, right = np.split(np.argsort(by_rank)[codes], 2)
-
-    root = np.arange(len(ranks))
-    while (root[left] != root[right]).any():
-        low, high = np.sort([root[left], root[right]], axis=0)
-        np.minimum.at(root, high, low)
-        while (root[root] != root).any():
-            root = root[root]
+    root = smallest_connected(len(ranks), *np.split(np.argsort(by_rank)[codes], 2))
     nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch([nodes, nodes.take(root), ranks[by_rank][root]], names=_STAR.names)
+    return pa.record_batch(
+        {"node": nodes, "root": nodes.take(root), "root_rank": ranks[by_rank][root]}
+    )

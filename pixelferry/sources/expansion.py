@@ -45,6 +45,13 @@ def expand_rows(
     return frame.mapInArrow(run, StructType([*carried, *added]))
 
 
+def bounded_batches(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    """Gather any number of rows into batches of bounded size."""
+    fields = to_arrow_schema(schema)
+    for chunk in _bounded_chunks(rows):
+        yield pa.record_batch([*map(list, zip(*chunk))], schema=fields)
+
+
 def _bounded_chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     chunk, size = [], 0
     for row in rows:
