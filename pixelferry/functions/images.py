@@ -3,6 +3,8 @@
 They run inside the executors' JVMs, so pixels never cross into Python. Each returns a struct,
 or null if the bytes do not decode. Conversion to RGB copies grey, looks up palettes and drops
 alpha; it applies no gamma, colour profile or rotation.
+
+Size never makes a file unreadable. A sound image that does not fit into memory fails the task.
 """
 
 from __future__ import annotations
@@ -15,6 +17,10 @@ from pixelferry.schemas import BINARY, BOOLEAN, DOUBLE, INT, LONG, STRING, exten
 
 DEFAULT_JPEG_QUALITY = 75
 
+# Why an image was not converted: it does not decode, or a side exceeds JPEG's 65,500 pixels.
+BAD_IMAGE = "bad_image"
+TOO_LARGE_FOR_JPEG = "too_large_for_jpeg"
+
 # The first bytes of each supported file format, in hex.
 FORMAT_SIGNATURES = {
     "FFD8FF": "jpeg",
@@ -55,7 +61,7 @@ class ImageCodec:
         register_codec(spark)
 
     def describe(self, content: Column) -> Column:
-        """``image_format``, ``color_mode``, ``width`` and ``height``, after a full decode."""
+        """``image_format``, ``color_mode``, ``width`` and ``height``, after reading all data."""
         return F.call_function("pixelferry_Describe", content)
 
     def measure(self, content: Column) -> Column:
@@ -70,7 +76,7 @@ class ImageCodec:
         return F.call_function("pixelferry_ToRgb", content)
 
     def to_jpeg(self, content: Column, quality: int = DEFAULT_JPEG_QUALITY) -> Column:
-        """``width``, ``height`` and the three-channel ``jpeg``."""
+        """``width``, ``height`` and the three-channel ``jpeg``, null if a side is too long."""
         return F.call_function("pixelferry_ToJpeg", content, _quality(quality))
 
     def to_checked_jpeg(self, content: Column, quality: int = DEFAULT_JPEG_QUALITY) -> Column:
@@ -93,6 +99,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def conversion_fault(width: Column, encoded: Column) -> Column:
+    """Why a conversion, given the ``width`` that it found, has ``encoded`` nothing; else null."""
+    return F.when(width.isNull(), BAD_IMAGE).when(encoded.isNull(), TOO_LARGE_FOR_JPEG)
+
+
 def content_format(content: Column) -> Column:
     """The format that a file's first bytes announce, or ``unknown``. Nothing is decoded."""
     head = F.hex(F.substring(content, 1, 4))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelferry.functions.images import conversion_fault
 from pixelferry.operators import images
 from pixelferry.sinks.tables import save_and_count
 from pixelferry.sinks.versions import VersionedOutput
@@ -19,7 +20,7 @@ logger = logging.getLogger(__name__)
 class Converted:
     """A run's ``folder``, its converted ``images``, and the ids of the ``unreadable`` rows.
 
-    Both frames read the folder's table ``images``, where ``readable`` tells them apart.
+    Both frames read the folder's table ``images``, where only the latter have a ``reason``.
     """
 
     folder: str
@@ -29,22 +30,22 @@ class Converted:
 
 def write_rgb_table(rows: DataFrame, output: str) -> Converted:
     """Write the image of every hub row as lossless RGB."""
-    return _write(images.convert_to_rgb(rows), output)
+    return _write(images.convert_to_rgb(rows), "png", output)
 
 
 def write_jpeg_table(
     rows: DataFrame, output: str, quality: int = images.FAITHFUL_JPEG_QUALITY
 ) -> Converted:
     """Write the image of every hub row as RGB JPEG."""
-    return _write(images.transcode_to_jpeg(rows, quality), output)
+    return _write(images.transcode_to_jpeg(rows, quality), "jpeg", output)
 
 
-def _write(converted: DataFrame, output: str) -> Converted:
-    readable = F.col("readable")
-    marked = converted.withColumn("readable", F.col("width").isNotNull())
+def _write(converted: DataFrame, encoded: str, output: str) -> Converted:
+    failed = F.col("reason").isNotNull()
+    marked = converted.withColumn("reason", conversion_fault(F.col("width"), F.col(encoded)))
     with VersionedOutput(converted.sparkSession, output).write() as folder:
-        table, n_unreadable = save_and_count(marked, f"{folder}/images", ~readable)
-    if n_unreadable:
-        logger.warning("%d rows could not be decoded; see %s/images", n_unreadable, folder)
-    unreadable = table.where(~readable).select("row_id", "dataset_id")
-    return Converted(folder, table.where(readable).drop("readable"), unreadable)
+        table, n_failed = save_and_count(marked, f"{folder}/images", failed)
+    if n_failed:
+        logger.warning("%d rows could not be converted; see %s/images", n_failed, folder)
+    unreadable = table.where(failed).select("row_id", "dataset_id", "reason")
+    return Converted(folder, table.where(~failed).drop("reason"), unreadable)

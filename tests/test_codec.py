@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import struct
+import zlib
 
 import numpy as np
 import pytest
@@ -136,6 +137,33 @@ def test_cut_files_are_unreadable_and_garbled_ones_never_fail_a_task(spark):
     assert (True, True) not in files.select("cut", readable).collect()
 
 
+def claiming(file, width, height):
+    """A PNG whose header lies about its size."""
+    header = b"IHDR" + struct.pack(">II", width, height) + file[24:29]
+    return file[:12] + header + struct.pack(">I", zlib.crc32(header)) + file[33:]
+
+
+def test_a_very_large_image_is_readable_and_converted(call):
+    file = png(np.broadcast_to(np.uint8(90), (13_500, 13_500, 1)), colour_type=0)
+    assert call("describe", file) == ("png", "grey", 13_500, 13_500)
+    assert pictures.facts(call("to_jpeg", file).jpeg) == ("jpeg", "rgb", 13_500, 13_500)
+
+
+def test_a_header_that_lies_makes_a_file_unreadable(call):
+    half_present = claiming(png(noise(13_500, 40, 1), colour_type=0), 13_500, 13_500)
+    huge_jpeg = jpeg(8, 8).replace(struct.pack(">HH", 8, 8), struct.pack(">HH", 60_000, 60_000), 1)
+    tiny = [claiming(png(RGB), *size) for size in ((13_500, 13_500), (2**30, 1))]
+    for file in (*tiny, half_present, huge_jpeg):
+        assert call("describe", file) is None and call("to_jpeg", file) is None
+
+
+def test_a_sound_image_beyond_any_memory_fails_clearly(call):
+    file = png(np.broadcast_to(np.uint8(0), (30_000, 3_750)), colour_type=0, depth=1, width=30_000)
+    assert call("describe", file)[2:] == (30_000, 30_000)
+    with pytest.raises(Exception, match="30000 x 30000 pixels does not fit"):
+        call("to_rgb", file)
+
+
 def test_quality_is_checked(spark):
     with pytest.raises(ValueError, match="1 to 100"):
         ImageCodec(spark).to_jpeg(F.lit(b""), 0)
