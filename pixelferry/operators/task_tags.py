@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelferry.functions import tags
+from pixelferry.scale import broadcast_if_small
 from pixelferry.sinks.tables import save_table
 
 # Entries whose id has an MD5 that starts with one of these digits are held out for testing.
 HELD_OUT_DIGITS = ("0", "1", "2")
 
-# The model knows only the commonest words and tasks. It is sent to every executor, and so stays
-# within 64 MiB whatever the catalog holds.
-_MAX_WORDS = 2**15
-_MAX_TASKS = 256
-# Rarer words are mostly names of authors, which say nothing about other entries.
-_MIN_WORD_ENTRIES = 3
-_SMOOTHING = 0.5
+# Every task is believed to have used words as all tasks do, so many times more than it was seen to.
+_PRIOR_WORDS = 300
+# Evidence is summed as whole multiples of this, so that the order of the rows cannot matter.
+_EVIDENCE_UNIT = 1e-9
 
 
 def suggest_tasks(entries: DataFrame, scratch: str) -> DataFrame:
@@ -31,31 +25,39 @@ def suggest_tasks(entries: DataFrame, scratch: str) -> DataFrame:
     of the id and the tags that do not mention a task. Held-out entries come with their
     ``true_task``.
 
+    The model is a table of every word and task that occur together, and entries are scored by a
+    join with it. An entry's candidates are the tasks that it shares a word with, and the commonest.
+
     Args:
-        scratch: A shared folder for the examples, from which the result is read.
+        scratch: A shared folder for the examples and the model, from which the result is read.
     """
     tasks = tags.tag_values(F.col("tags"), tags.TASK_PREFIX)
     held_out = F.substring(F.md5("id"), 1, 1).isin(*HELD_OUT_DIGITS)
     examples = (
         entries.where(F.size(tasks) <= 1)
-        .select("id", F.get(tasks, 0).alias("true_task"), _evidence().alias("evidence"))
+        .select("id", F.get(tasks, 0).alias("true_task"), _words().alias("words"))
         .withColumn("trains", F.col("true_task").isNotNull() & ~held_out)
     )
     examples = save_table(examples, f"{scratch}/examples")
-    training, unseen = examples.where("trains"), examples.where("NOT trains")
-
-    by_frequency = training.groupBy("true_task").count().orderBy(F.desc("count"), "true_task")
-    counts = dict(by_frequency.take(_MAX_TASKS))
-    task, score = F.lit(None).cast("string"), F.lit(None).cast("double")
-    if counts:
-        candidates = F.lit(list(counts))
-        label = F.array_position(candidates, F.col("true_task")) - 1
-        labelled = training.withColumn("label", label).where(F.col("label") >= 0)
-        unseen = _classifier(sum(counts.values())).fit(labelled).transform(unseen)
-        task = F.get(candidates, F.col("prediction").cast("int"))
-        # The last digits depend on the order in which the model happens to list its words.
-        score = F.round(F.array_max(vector_to_array(F.col("probability"))), 6)
-    return unseen.select("id", "true_task", task.alias("predicted_task"), score.alias("score"))
+    training = examples.where("trains").select(F.col("true_task").alias("task"), "words")
+    unseen = examples.where("NOT trains")
+
+    sizes = training.groupBy("task").agg(
+        F.count("*").alias("n_entries"), F.sum(F.size("words")).alias("n_words")
+    )
+    sizes = save_table(sizes, f"{scratch}/tasks")
+    commonest, n_words = sizes.select(
+        F.max_by(F.struct(sizes.columns), F.struct("n_entries", "task")), F.sum("n_words")
+    ).first()
+    model = save_table(_word_evidence(training, sizes, n_words), f"{scratch}/model")
+
+    words = unseen.select("id", "true_task", F.explode("words").alias("word"))
+    fallback = {name: F.lit(value) for name, value in zip(sizes.columns, commonest or ())}
+    return _most_likely(
+        words.join(broadcast_if_small(model), "word").unionByName(
+            unseen.select("id", "true_task").withColumns(fallback), allowMissingColumns=True
+        )
+    )
 
 
 def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
@@ -66,19 +68,36 @@ def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
     )
 
 
-def _classifier(n_examples: int) -> Pipeline:
-    words = CountVectorizer(
-        inputCol="evidence",
-        outputCol="features",
-        vocabSize=_MAX_WORDS,
-        minDF=min(_MIN_WORD_ENTRIES, n_examples),
+def _word_evidence(training: DataFrame, sizes: DataFrame, n_words: int | None) -> DataFrame:
+    """How much likelier a task makes a word that it has used than it would if it never had."""
+    uses = training.select("task", F.explode("words").alias("word")).groupBy("word", "task").count()
+    expected = _PRIOR_WORDS * F.sum("count").over(Window.partitionBy("word")) / F.lit(n_words)
+    evidence = F.log1p(F.col("count") / expected) / _EVIDENCE_UNIT
+    return uses.select("word", "task", evidence.cast("long").alias("evidence")).join(sizes, "task")
+
+
+def _most_likely(matches: DataFrame) -> DataFrame:
+    """Each entry's best task, from a row for each of its words and each task that has used it."""
+    entry = Window.partitionBy("id")
+    log_odds = (
+        F.log("n_entries")
+        - F.col("n_known") * F.log1p(F.col("n_words") / _PRIOR_WORDS)
+        + F.coalesce(F.sum("evidence"), F.lit(0)) * _EVIDENCE_UNIT
+    )
+    candidates = (
+        matches.withColumn("n_known", F.size(F.collect_set("word").over(entry)))
+        .groupBy("id", "true_task", "task", "n_entries", "n_words", "n_known")
+        .agg(log_odds.alias("log_odds"))
+        .withColumn("odds", F.exp(F.col("log_odds") - F.max("log_odds").over(entry)))
+    )
+    return candidates.groupBy("id", "true_task").agg(
+        F.max_by("task", F.struct("odds", "task")).alias("predicted_task"),
+        F.round(1 / F.sum("odds"), 6).alias("score"),
     )
-    return Pipeline(stages=[words, NaiveBayes(smoothing=_SMOOTHING)])
 
 
-def _evidence() -> Column:
-    """Words and tags, and an empty word that all entries share so that no vocabulary is empty."""
+def _words() -> Column:
     words = F.regexp_extract_all(F.lower("id"), F.lit(r"\p{L}+"), 0)
     hints = F.filter(F.coalesce("tags", F.array()), lambda tag: ~tags.contains_term(tag, "task"))
     marked = F.transform(hints, lambda tag: F.concat(F.lit("#"), tag))
-    return F.array_distinct(F.concat(words, marked, F.lit([""])))
+    return F.array_distinct(F.concat(words, marked))

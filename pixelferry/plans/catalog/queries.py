@@ -76,10 +76,11 @@ def catalog_snapshot_upsert(
     """Bring a snapshot up to ``cutoff``, merge the later listings, and tell what they changed."""
     listings = read_table(spark, data_dir, "hub_catalog")
     output = choose_output(spark, output, "catalog-snapshot")
-    before = jobs.merge_listings(listings.where(F.col("listed_at") < cutoff), output)
+    earlier = listings.where(F.col("listed_at") < cutoff)
+    jobs.merge_listings(earlier, output)
     after = jobs.merge_listings(listings.where(F.col("listed_at") >= cutoff), output)
     columns = ["id", "sha", "downloads", "likes", "tags", "listed_at"]
-    return catalog.snapshot_changes(before, after.select(columns))
+    return catalog.snapshot_changes(catalog.current_entries(earlier), after.select(columns))
 
 
 def catalog_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
