@@ -49,7 +49,8 @@ def fetch_dataset(store: Store, dataset_id: str) -> DataFrame:
 def publish(enriched: DataFrame, output: str, rows_per_shard: int = 1_000_000) -> None:
     """Write one folder of shards per ``dataset_id``, with exactly the five export columns.
 
-    A dataset that was published to ``output`` before is replaced; the others stay. Rows are
+    The commit names one folder per dataset. One that was published to ``output`` before is
+    replaced, and its old folder is listed by ``obsolete_folders``; the others stay. Rows are
     rebalanced, so that a small dataset gets one shard and a huge one is written by many tasks.
 
     Raises:
@@ -57,7 +58,7 @@ def publish(enriched: DataFrame, output: str, rows_per_shard: int = 1_000_000) -
     """
     rows = conform(enriched, schemas.EXPORT_BY_DATASET).hint("rebalance", "dataset_id")
     writer = rows.write.partitionBy("dataset_id").option("maxRecordsPerFile", rows_per_shard)
-    with VersionedOutput(enriched.sparkSession, output).write(append=True) as folder:
+    with VersionedOutput(enriched.sparkSession, output).write(parts_in=[DATASETS_FOLDER]) as folder:
         writer.parquet(f"{folder}/{DATASETS_FOLDER}")
 
 

@@ -12,6 +12,7 @@ from pixelferry.jobs import publish
 from pixelferry.model import IMAGE_KEY
 from pixelferry.operators import duplicates, enrichment, estimates, issues, store_audit
 from pixelferry.plans import DEFAULT_CUTOFF, choose_output
+from pixelferry.sinks.tables import materialize
 from pixelferry.sinks.versions import VersionedOutput
 from pixelferry.sources.published import read_published
 from pixelferry.sources.tables import read_store, read_table
@@ -45,6 +46,8 @@ def publish_user_labels(
     """Publish every dataset without the labels that the store made, and list the rows."""
     store = read_store(spark, data_dir).with_user_labels()
     rows = enrichment.conform(enrichment.enrich(store), schemas.EXPORT_BY_IMAGE)
+    # The published files have no image ids, so the list cannot be read back from them.
+    rows = materialize(rows, "user-labels")
     publish.publish(rows, choose_output(spark, output, "published"))
     return rows.select(
         "dataset_id",

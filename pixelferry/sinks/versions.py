@@ -8,6 +8,9 @@ file that lists the folders now in force::
       v00000001-91ab.../         replaced, and left for a retention policy to remove
       v00000002-5f0c.../
 
+A run may instead commit subfolders, such as one per dataset. Each of these *parts* replaces the
+part of the same name from an earlier run, and leaves the others in force.
+
 Readers never see a stopped run or a mix of two runs. An output has one writer at a time.
 """
 
@@ -15,7 +18,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -24,7 +28,6 @@ from pyspark.sql import SparkSession
 from pixelferry.session import qualify
 from pixelferry.storage import Folder, FreshFolder
 
-_COMMITS = "_commits"
 _RUN_FOLDER = re.compile(r"v(\d{8})-[0-9a-f]{16}")
 
 
@@ -45,8 +48,16 @@ class VersionedOutput:
         self._root = Folder(self.location)
 
     def head(self) -> Commit:
-        commits = [path for path, _ in self._root.list(_COMMITS)]
-        return Commit(**json.loads(self._root.read(max(commits)))) if commits else Commit()
+        """The last commit. Numbers have no gaps, so it is found without listing the others."""
+
+        def is_unused(number: int) -> bool:
+            return not self._root.exists(_commit_file(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 16
+        last = bisect_left(range(1, beyond), True, key=is_unused)
+        return Commit(**json.loads(self._root.read(_commit_file(last)))) if last else Commit()
 
     def folders(self) -> list[str]:
         """The folders in force, oldest first."""
@@ -54,17 +65,20 @@ class VersionedOutput:
 
     def current(self) -> str:
         """The folder of the last finished run."""
-        folders = self.folders()
+        folders = self.head().folders
         if not folders:
             raise FileNotFoundError(f"no finished run in {self.location}")
-        return folders[-1]
+        return f"{self.location}/{folders[-1].partition('/')[0]}"
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of replaced and abandoned runs. They are safe to remove once nobody reads."""
+        """Replaced and abandoned runs and parts. They are safe to remove once nobody reads."""
         head = self.head()
-        runs = filter(None, (_RUN_FOLDER.fullmatch(name) for name, _ in self._root.list()))
+        runs = filter(None, (_RUN_FOLDER.fullmatch(entry.path) for entry in self._root.list()))
         past = {run[0] for run in runs if int(run[1]) <= head.number}
-        return [f"{self.location}/{name}" for name in sorted(past - set(head.folders))]
+        past -= {name.partition("/")[0] for name in head.folders}
+        parents = {name.rpartition("/")[0] for name in head.folders if part_name(name)}
+        past |= set(self._subfolders(parents)) - set(head.folders)
+        return [f"{self.location}/{name}" for name in sorted(past)]
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream batch was committed already, and is now only being replayed."""
@@ -72,8 +86,16 @@ class VersionedOutput:
         return applied is not None and batch_id <= applied
 
     @contextmanager
-    def write(self, *, append: bool = False, batch_id: int | None = None) -> Iterator[str]:
-        """Yield a new folder and commit it, beside the earlier ones or in their place."""
+    def write(
+        self, *, append: bool = False, parts_in: Sequence[str] = (), batch_id: int | None = None
+    ) -> Iterator[str]:
+        """Yield a new folder and commit it, by default in the place of everything earlier.
+
+        Args:
+            append: Commit it beside the earlier folders.
+            parts_in: Commit the ``name=value`` folders in these subfolders as parts. Of what was in
+                force, only the parts of other names stay.
+        """
         head = self.head()
         number = head.number + 1
         folder = FreshFolder(self.location, f"v{number:08d}")
@@ -85,9 +107,23 @@ class VersionedOutput:
         except BaseException:
             folder.discard()
             raise
-        commit = Commit(
-            number,
-            [*head.folders, folder.name] if append else [folder.name],
-            head.batch_id if batch_id is None else batch_id,
-        )
-        self._root.write(f"{_COMMITS}/{number:08d}.json", json.dumps(vars(commit)).encode())
+        folders = [*head.folders, folder.name] if append else [folder.name]
+        if parts_in:
+            added = self._subfolders(f"{folder.name}/{parent}" for parent in parts_in)
+            replaced = {"", *map(part_name, added)}
+            folders = [name for name in head.folders if part_name(name) not in replaced] + added
+        commit = Commit(number, folders, head.batch_id if batch_id is None else batch_id)
+        self._root.write(_commit_file(number), json.dumps(vars(commit)).encode())
+
+    def _subfolders(self, parents: Iterable[str]) -> list[str]:
+        entries = (entry for parent in parents for entry in self._root.list(parent))
+        return sorted(entry.path for entry in entries if entry.is_folder and "=" in entry.path)
+
+
+def part_name(folder: str) -> str:
+    """The path of a commit's folder within its run; empty if it is the whole run."""
+    return folder.partition("/")[2]
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:08d}.json"

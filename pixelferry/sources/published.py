@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pixelferry import schemas
+from pixelferry.session import task_count
 from pixelferry.sinks.versions import VersionedOutput
 from pixelferry.sources.expansion import expand_rows
 from pixelferry.sources.tables import empty_table, read_parquet
-from pixelferry.storage import Folder
+from pixelferry.storage import Folder, open_file
 
 # The subfolder of a publishing run that holds one ``dataset_id=...`` folder per dataset.
 DATASETS_FOLDER = "datasets"
@@ -23,13 +24,9 @@ DATASETS_FOLDER = "datasets"
 
 def published_folders(spark: SparkSession, output: str) -> dict[str, list[str]]:
     """The folder of shards now in force for each dataset, grouped by the run that wrote it."""
-    latest = {}
-    for run in VersionedOutput(spark, output).folders():
-        parent = f"{run}/{DATASETS_FOLDER}"
-        latest.update({name: parent for name, is_folder in Folder(parent).list() if is_folder})
     by_run: dict[str, list[str]] = {}
-    for name, parent in latest.items():
-        by_run.setdefault(parent, []).append(f"{parent}/{name}")
+    for folder in VersionedOutput(spark, output).folders():
+        by_run.setdefault(folder.rpartition("/")[0], []).append(folder)
     return by_run
 
 
@@ -49,19 +46,21 @@ def check_published(spark: SparkSession, output: str) -> None:
     """Raise ``ValueError`` unless the footer of every shard declares exactly the export schema."""
     expected = schemas.EXPORT.simpleString()
 
-    def find_problems(location: str) -> Iterator[tuple]:
-        folder = Folder(location)
-        for name, _ in folder.list():
-            if name[0] not in "._":
-                with folder.open(name) as shard:
-                    found = from_arrow_schema(pq.read_schema(shard)).simpleString()
-                if found != expected:
-                    yield (f"{location}/{name} holds {found} instead of the export schema",)
+    def list_shards(folder: str) -> Iterator[tuple]:
+        shards = (entry.path for entry in Folder(folder).list() if entry.path[0] not in "._")
+        return ((f"{folder}/{name}",) for name in shards)
 
-    folders = [folder for run in published_folders(spark, output).values() for folder in run]
-    listed = spark.createDataFrame(pa.table({"location": pa.array(folders, pa.string())}))
+    def find_problem(shard: str) -> Iterator[tuple]:
+        with open_file(shard) as source:
+            found = from_arrow_schema(pq.read_schema(source)).simpleString()
+        if found != expected:
+            yield (f"{shard} holds {found} instead of the export schema",)
+
+    folders = pa.array(VersionedOutput(spark, output).folders(), pa.string())
+    listed = spark.createDataFrame(pa.table({"folder": folders}))
+    shards = expand_rows(listed, ["folder"], list_shards, schemas.record(shard=schemas.STRING))
     problem = schemas.record(problem=schemas.STRING)
-    problems = expand_rows(listed, ["location"], find_problems, problem)
+    problems = expand_rows(shards.repartition(task_count(spark)), ["shard"], find_problem, problem)
     first = problems.agg(F.min("problem")).first()[0]
     if first:
         raise ValueError(first)

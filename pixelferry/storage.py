@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -58,6 +58,14 @@ def file_size(location: str) -> int:
     return system.get_file_info(path).size or 0
 
 
+class Entry(NamedTuple):
+    """A file or folder, by its path below a root."""
+
+    path: str
+    is_folder: bool
+    file_bytes: int
+
+
 class Folder:
     """A root on a mounted disk, HDFS or an object store. No method reaches outside it."""
 
@@ -65,14 +73,23 @@ class Folder:
         self._system, self._root = _connect(location)
         self._made: set[str] = set()
 
-    def list(self, relative: str = "", *, recursive: bool = False) -> list[tuple[str, bool]]:
-        """Every entry of a subfolder, hidden ones too, as (path below the root, is a folder)."""
-        selector = fs.FileSelector(self._path(relative), allow_not_found=True, recursive=recursive)
-        return [
-            (info.path[len(self._root) :].lstrip("/"), info.type == fs.FileType.Directory)
-            for info in self._system.get_file_info(selector)
-            if info.type in (fs.FileType.File, fs.FileType.Directory)
-        ]
+    def list(self, relative: str = "", *, recursive: bool = False) -> Iterator[Entry]:
+        """Every entry of a subfolder, hidden ones too. A mounted disk is read as they are used."""
+        path = self._path(relative)
+        if self._system.type_name != "local":
+            selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
+            for info in self._system.get_file_info(selector):
+                below = info.path[len(self._root) :].lstrip("/")
+                yield Entry(below, not info.is_file, info.size or 0)
+        elif os.path.isdir(path):
+            with os.scandir(path) as found:
+                for item in found:
+                    below = posixpath.join(relative, item.name)
+                    if item.is_file():
+                        yield Entry(below, False, item.stat().st_size)
+                    elif item.is_dir():
+                        yield Entry(below, True, 0)
+                        yield from self.list(below, recursive=True) if recursive else ()
 
     def exists(self, relative: str = "") -> bool:
         return self._system.get_file_info(self._path(relative)).type != fs.FileType.NotFound
@@ -84,6 +101,14 @@ class Folder:
         with self.open(relative) as source:
             return source.read()
 
+    def holds_file(self, relative: str) -> bool:
+        """Whether there is such a file, and no symbolic link leads from it out of the root."""
+        path = self._path(relative)
+        if self._system.type_name == "local":
+            inside = os.path.join(os.path.realpath(self._root), "")
+            return os.path.isfile(path) and os.path.realpath(path).startswith(inside)
+        return self._system.get_file_info(path).is_file
+
     @contextmanager
     def create(self, relative: str) -> Iterator[pa.NativeFile]:
         """Stream a file that appears under its name only once it is whole.

@@ -50,8 +50,34 @@ def test_kept_tables_replace_whole_keys_before_and_after_compaction(spark, outpu
         expected |= update
         pets = [(owner, age) for owner, ages in expected.items() for age in ages]
         assert_rows(tables.read(table), pets)
-    assert len(tables.output.folders()) == 2
-    assert len(tables.output.obsolete_folders()) == 4
+    *buckets, _ = tables.output.folders()
+    assert len(buckets) == 3 and len(tables.output.obsolete_folders()) == 4
+
+    tables.compact()
+    assert_rows(tables.read(table), pets)
+    (replaced,) = set(buckets) - set(tables.output.folders())
+    assert replaced in tables.output.obsolete_folders()
+    nearby = tables.read(table, near=spark.createDataFrame([("cy",)], "owner string"))
+    assert_rows(nearby, [("cy", 6)])
+    assert len(nearby.inputFiles()) == 1
+
+
+def test_a_table_without_a_key_is_never_rewritten(spark, output):
+    table = Table("log", record(id=LONG))
+    tables = KeptTables(spark, output, table, compact_after=1)
+    for number in range(4):
+        tables.upsert(spark.range(number, number + 1))
+    assert_rows(tables.read(table), [(number,) for number in range(4)])
+    assert len({Path(folder).parents[1] for folder in tables.output.folders()}) == 2
+
+
+def test_the_last_of_many_commits_is_found_without_listing(spark, output, monkeypatch):
+    monkeypatch.delattr(Folder, "list")
+    versions = VersionedOutput(spark, output)
+    for number in range(1, 300):
+        with versions.write():
+            pass
+        assert versions.head().number == number
 
 
 def test_a_file_appears_whole_or_not_at_all(tmp_path):
