@@ -20,6 +20,7 @@ from pixelferry.sinks.files import write_files, writing_files
 from pixelferry.sinks.tables import save_table
 from pixelferry.sinks.versions import VersionedOutput
 from pixelferry.sources import archives as tars
+from pixelferry.sources.picking import join_in_place
 
 PICTURES_FOLDER = "pictures"
 
@@ -33,16 +34,25 @@ class Painted:
     problems: DataFrame
 
 
-def render_overlays(files: DataFrame, boxes: DataFrame, output: str) -> Painted:
+def render_overlays(
+    files: DataFrame, boxes: DataFrame, output: str, *, is_scan: bool = False
+) -> Painted:
     """Paint every drawable box on its file. The rows are the overlays, each also saved as a PNG.
 
-    The problems are the boxes that were not painted, with the ``reason``.
+    The problems are the boxes that were not painted, with the ``reason``. Boxes travel to their
+    files, so no image is shuffled.
+
+    Args:
+        is_scan: Whether ``files`` gives the columns of Parquet files unchanged, so that very many
+            boxes can be joined to them without a copy.
     """
     spark = files.sparkSession
     # Copies of a box paint the same pixels, so they are counted but not listed.
     distinct_boxes = F.sort_array(F.collect_set(box_corners())).alias("boxes")
     by_file = boxes.where(is_drawable()).groupBy(FILE_KEY)
-    boxed = spread(files.join(by_file.agg(F.count("*").alias("n_boxes"), distinct_boxes), FILE_KEY))
+    wanted = by_file.agg(F.count("*").alias("n_boxes"), distinct_boxes)
+    files = files.select(*FILE_KEY, "content")
+    boxed = spread(join_in_place(files, wanted, FILE_KEY, is_scan=is_scan), like=files)
     path = _picture_path(names.safe_path(F.col("folder")))
     painted = F.col("image_width").isNotNull()
     with VersionedOutput(spark, output).write() as folder:

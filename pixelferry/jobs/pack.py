@@ -13,8 +13,8 @@ from pixelferry.operators import preparation
 from pixelferry.operators.annotations import missing_files
 from pixelferry.scale import broadcast_if_small
 from pixelferry.schemas import ANNOTATION_FILES, BOX_COLUMNS
-from pixelferry.session import run_together, scratch_folder
-from pixelferry.sinks.tables import save_table
+from pixelferry.session import run_together
+from pixelferry.sinks.tables import save_splits, save_table
 from pixelferry.sinks.tar_shards import ShardSize, writing_tar_shards
 from pixelferry.sinks.versions import VersionedOutput
 
@@ -53,35 +53,37 @@ def pack_folders(
         return Packed(folder, *written)
 
 
-def copy_splits(rows: DataFrame, output: str, shard_size: ShardSize = ShardSize()) -> Prepared:
+def copy_splits(
+    rows: DataFrame, output: str, shard_size: ShardSize = ShardSize(), *, is_scan: bool = False
+) -> Prepared:
     """Copy hub rows under their raw file names, to a folder and to tars for each dataset.
 
     The rows also go to the table ``splits``, partitioned by dataset and split, with the columns
     ``image_filename``, ``image`` and ``label``.
+
+    Args:
+        is_scan: Whether ``rows`` gives the columns of Parquet files unchanged, so that the saved
+            ones can be picked out without a copy even if very many are not saved.
     """
     spark = rows.sparkSession
-    named = preparation.name_rows_as_they_are(rows)
     by_split = rows.select(
         F.col("image.path").alias("image_filename"), "image", "label", "dataset_id", "split"
     )
 
     def copy_files() -> Prepared:
-        with scratch_folder(spark, "named") as scratch:
-            staged = save_table(named, f"{scratch}/rows")
-            prepared = record_outcome(staged.drop("content"), None, folder)
-            files = preparation.saved_rows(staged, prepared.rows, *FILE_KEY, "content")
-            shards = writing_tar_shards(
-                files.withColumn("kinds", F.array().cast("array<string>")),
-                None,
-                folder,
-                shard_size,
-                inventory=prepared.rows.where(preparation.is_saved()),
-                keep_unpacked=True,
-            )
-            return replace(prepared, archives=save_table(shards, f"{folder}/archives"))
-
-    def copy_table() -> None:
-        by_split.write.partitionBy("dataset_id", "split").parquet(f"{folder}/splits")
+        judged = preparation.name_rows_as_they_are(rows).drop("content")
+        prepared = record_outcome(judged, None, folder)
+        saved = preparation.saved_rows(rows, prepared.rows, "image", is_scan=is_scan)
+        no_annotations = F.array().cast("array<string>")
+        shards = writing_tar_shards(
+            preparation.name_rows_as_they_are(saved).withColumn("kinds", no_annotations),
+            None,
+            folder,
+            shard_size,
+            inventory=prepared.rows.where(preparation.is_saved()),
+            keep_unpacked=True,
+        )
+        return replace(prepared, archives=save_table(shards, f"{folder}/archives"))
 
     with VersionedOutput(spark, output).write() as folder:
-        return run_together(spark, copy_files, copy_table)[0]
+        return run_together(spark, copy_files, lambda: save_splits(by_split, f"{folder}/splits"))[0]

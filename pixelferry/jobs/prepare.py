@@ -19,6 +19,7 @@ from pixelferry.session import run_together, scratch_folder
 from pixelferry.sinks.files import write_files
 from pixelferry.sinks.tables import save_and_count, save_table
 from pixelferry.sinks.versions import VersionedOutput
+from pixelferry.sources.folders import with_linked_bytes
 from pixelferry.sources.hub_frames import hub_from_frames
 
 logger = logging.getLogger(__name__)
@@ -43,10 +44,27 @@ class Prepared:
     archives: DataFrame | None = None
 
 
-def prepare_images(rows: DataFrame, output: str, quality: int = DEFAULT_JPEG_QUALITY) -> Prepared:
-    """Save hub rows without regard to their annotations, in a folder per dataset id."""
+def prepare_images(
+    rows: DataFrame,
+    output: str,
+    quality: int = DEFAULT_JPEG_QUALITY,
+    *,
+    image_root: str | None = None,
+) -> Prepared:
+    """Save hub rows without regard to their annotations, in a folder per dataset id.
+
+    Args:
+        image_root: Holds a folder per dataset id with the files of the images that have a path but
+            no bytes. A row whose file is not there is ``missing``. Without it nothing is fetched.
+    """
+    if image_root is None:
+        named = preparation.name_rows(spread(rows))
+    else:
+        named = preparation.name_rows(with_linked_bytes(rows, image_root, F.col("dataset_id")))
+        missing = F.when(F.col("image.bytes").isNull(), "missing")
+        named = named.withColumn("fault", F.coalesce(missing, "fault"))
     with VersionedOutput(rows.sparkSession, output).write() as folder:
-        return _save_files(preparation.name_rows(spread(rows)), None, folder, quality)
+        return _save_files(named, None, folder, quality)
 
 
 def prepare_datasets(hub: Hub, output: str, quality: int = DEFAULT_JPEG_QUALITY) -> Prepared:

@@ -42,6 +42,7 @@ def transfer(hub: Hub, output: str, options: ExportOptions = ExportOptions()) ->
         F.col("dataset_id").alias("dataset_name"),
         F.current_timestamp().alias("uploaded_at"),
         "location",
+        "file_bytes",
     )
     load_archives(uploads, f"{output}/store")
     loaded = read_loaded_store(spark, f"{output}/store")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelferry.functions.images import ImageCodec, computed_once
+from pixelferry.functions.images import ImageCodec
 from pixelferry.schemas import ANNOTATION_COLUMNS, ANNOTATION_FILES
 from pixelferry.sources import archives as tars
 
@@ -23,23 +23,33 @@ def archived_annotations(archives: DataFrame, kind: str) -> DataFrame:
 
 def archived_checksums(archives: DataFrame) -> DataFrame:
     """``filename``, ``n_bytes`` and ``file_md5`` of every file of each archive."""
-    members = tars.archive_members(archives).where("is_last")
+    members = tars.archive_members(archives, max_content_bytes=tars.STREAMED_BYTES).where("is_last")
     filename = F.col("member_name").alias("filename")
-    checksum = F.md5("content").alias("file_md5")
+    checksum = tars.member_md5().alias("file_md5")
     return members.select(*_carried(archives), filename, "n_bytes", checksum)
 
 
-def archived_sizes(archives: DataFrame) -> DataFrame:
-    """``filename``, ``image_width`` and ``image_height`` of every image of each archive."""
+def archived_labels_with_sizes(archives: DataFrame) -> DataFrame:
+    """The image annotations with their file's ``image_width`` and ``image_height``, in one pass."""
     picture = ImageCodec(archives.sparkSession).measure(F.col("content"))
-    images = tars.archive_members(archives).where(tars.is_bundled_image())
-    return images.withColumn("picture", computed_once(picture)).select(
+    members = tars.archive_members(archives).select(
         *_carried(archives),
-        F.col("member_name").alias("filename"),
+        "member_name",
+        "content",
+        F.nullif(tars.annotation_kind(), F.lit("object")).alias("kind"),
+        F.when(tars.is_bundled_image(), picture).alias("picture"),
+    )
+    name = F.when(tars.is_annotation(), F.col("filename")).otherwise(F.col("member_name"))
+    same_file = Window.partitionBy(name, *_carried(archives))
+    entries = tars.with_annotation_rows(members)
+    sized = entries.withColumn("picture", F.max("picture").over(same_file))
+    return sized.where(tars.is_annotation()).select(
+        *_carried(archives),
+        *ANNOTATION_COLUMNS["image"],
         F.col("picture.width").alias("image_width"),
         F.col("picture.height").alias("image_height"),
     )
 
 
 def _carried(archives: DataFrame) -> list[str]:
-    return [name for name in archives.columns if name not in ("content", "location")]
+    return archives.drop("content", "location", "file_bytes").columns

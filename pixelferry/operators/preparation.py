@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from pixelferry.functions import labels, names
 from pixelferry.functions.boxes import is_whole_box, paired_with
-from pixelferry.functions.images import DEFAULT_JPEG_QUALITY, ImageCodec, computed_once
+from pixelferry.functions.images import (
+    DEFAULT_JPEG_QUALITY,
+    ImageCodec,
+    computed_once,
+    conversion_fault,
+)
 from pixelferry.model import ROW_KEY
 from pixelferry.operators.dataset_settings import is_within_limit
 from pixelferry.scale import broadcast_if_small, is_small, prefilter
@@ -40,8 +45,10 @@ def has_no_bytes() -> Column:
 
 
 def default_folder() -> Column:
-    """The folder of a dataset that has no arguments, named after its id."""
-    return names.images_folder(names.safe_path(F.col("dataset_id")))
+    """The folder of a dataset without arguments: its id, unless that could name another's tar."""
+    path = F.col("dataset_id")
+    chosen = F.when(path.rlike(r"\.tar(/|\z)"), names.safe_name(path))
+    return names.images_folder(chosen.otherwise(names.safe_path(path)))
 
 
 def without_shared_names(rows: DataFrame) -> DataFrame:
@@ -87,14 +94,21 @@ def name_rows_as_they_are(rows: DataFrame) -> DataFrame:
     )
 
 
-def label_rows(rows: DataFrame, settings: DataFrame) -> DataFrame:
+def label_rows(
+    rows: DataFrame, settings: DataFrame, bounded_by: DataFrame | None = None
+) -> DataFrame:
     """:func:`name_rows` for the rows that the settings keep, with the names of their labels.
 
     Adds ``label_name`` and ``objects.category_name``, and the faults of the annotations.
+
+    Args:
+        bounded_by: The datasets that the settings come from, if the settings are not stored. They
+            are then worked out only once.
     """
     active = settings.where(F.col("num_images").isNull() | F.col("last_row_id").isNotNull())
-    named = name_rows(prefilter(rows, active, "dataset_id")).drop("folder")
-    kept = named.join(broadcast_if_small(active), "dataset_id")
+    chosen = active if bounded_by is None else bounded_by
+    named = name_rows(prefilter(rows, chosen, "dataset_id")).drop("folder")
+    kept = named.join(broadcast_if_small(active, chosen), "dataset_id")
     has_names = F.col("object_names").isNotNull()
     categories = labels.category_names(F.col("object_names"), F.col("objects.category"))
     labelled = kept.where(is_within_limit()).withColumns(
@@ -125,11 +139,10 @@ def convert_rows(named: DataFrame, quality: int = DEFAULT_JPEG_QUALITY) -> DataF
     content = F.when(F.col("fault").isNull(), F.col("image.bytes"))
     encoded = computed_once(ImageCodec(named.sparkSession).to_jpeg(content, quality))
     converted = named.withColumn("encoded", encoded).select("*", "encoded.*").drop("encoded")
-    unsaved = F.col("jpeg").isNull()
     return converted.withColumns(
         {
-            "fault": F.coalesce("fault", F.when(unsaved, "bad_image")),
-            "image": F.when(unsaved, F.col("image")),
+            "fault": F.coalesce("fault", conversion_fault(F.col("width"), F.col("jpeg"))),
+            "image": F.when(F.col("jpeg").isNull(), F.col("image")),
             "n_bytes": F.octet_length("jpeg"),
         }
     )
@@ -151,12 +164,18 @@ def with_status(rows: DataFrame) -> DataFrame:
     return rows.join(last_rows, ROW_KEY, "left").withColumn("status", status).drop("fault")
 
 
-def saved_rows(table: DataFrame, statuses: DataFrame, *columns: str) -> DataFrame:
-    """Columns of the rows of a written table whose image is saved. No image is shuffled."""
-    unsaved = statuses.where(~is_saved()).select(ROW_KEY)
+def saved_rows(
+    table: DataFrame, statuses: DataFrame, *columns: str, is_scan: bool = True
+) -> DataFrame:
+    """The key and some columns of a table's rows whose image is saved. No image is shuffled.
+
+    Args:
+        is_scan: See :func:`pixelferry.sources.picking.pick_rows`.
+    """
+    table, unsaved = table.select(*ROW_KEY, *columns), statuses.where(~is_saved()).select(ROW_KEY)
     if is_small(unsaved):
-        return table.join(F.broadcast(unsaved), ROW_KEY, "anti").select(*columns)
-    return pick_rows(table, statuses.where(is_saved()).select(ROW_KEY), columns)
+        return table.join(F.broadcast(unsaved), ROW_KEY, "anti")
+    return pick_rows(table, statuses.where(is_saved()).select(ROW_KEY), ROW_KEY, is_scan=is_scan)
 
 
 def jpeg_files(rows: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def pack_folder_shards(
     output = choose_output(spark, output, "shards")
     files, boxes = _files(spark, data_dir), _boxes(spark, data_dir)
     packed = pack.pack_folders(files, boxes, output, ShardSize(max_files))
-    shards = packed.archives.select("folder", "shard", "location")
+    shards = packed.archives.select("folder", "shard", "location", "file_bytes")
     box_counts = (
         bundle_contents.archived_annotations(shards, "object")
         .groupBy("filename", "shard")
@@ -94,7 +94,8 @@ def render_box_overlays(
 ) -> DataFrame:
     """Every saved image with its boxes and their labels painted on it."""
     output = choose_output(spark, output, "overlays")
-    painted = overlays.render_overlays(_files(spark, data_dir), _boxes(spark, data_dir), output)
+    files, boxes = _files(spark, data_dir), _boxes(spark, data_dir)
+    painted = overlays.render_overlays(files, boxes, output, is_scan=True)
     return painted.rows.select(
         "folder", "filename", "n_boxes", "image_width", "image_height", "outline_pixels", "overlay"
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import islice
 from statistics import mean
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelferry.session import task_count
@@ -14,8 +15,12 @@ from pixelferry.storage import file_size
 # The most bytes that the library itself asks Spark to broadcast; -1 turns that off.
 BROADCAST_LIMIT_SETTING = "spark.pixelferry.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+# About how many bytes of single files or tars one task reads.
+TASK_BYTES_SETTING = "spark.pixelferry.taskBytes"
 
 _ROW_GROUP_BYTES = 128 * 2**20
+# Opening a file takes about as long as reading so much of it.
+_OPENING_BYTES = 2**16
 _SAMPLED_FILES = 8
 _MAX_PUSHED_KEYS = 1_000
 
@@ -33,18 +38,9 @@ def broadcast_if_small(frame: DataFrame, bounded_by: DataFrame | None = None) ->
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Measure a narrow frame, and tell whether it is within the broadcast limit."""
-    return frame.select(total_bytes()).first()[0] <= broadcast_limit(frame.sparkSession)
-
-
-def total_bytes() -> Column:
-    """An aggregate that measures a narrow frame, generously, as the length of its rows in JSON."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's value of ``BROADCAST_LIMIT_SETTING``, in bytes."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    """Whether a narrow frame, measured generously as JSON, is within the broadcast limit."""
+    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return (frame.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
 
 
 def of_unknown_size(frame: DataFrame) -> DataFrame:
@@ -64,15 +60,42 @@ def prefilter(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isin(keys)) if len(keys) <= _MAX_PUSHED_KEYS else rows
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def scan_tasks(frame: DataFrame) -> int:
+    """The number of tasks that read a frame without shuffles."""
+    return frame.rdd.getNumPartitions()
+
+
+def spread(frame: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores before costly work on each row.
 
     A scan has at most one busy task per Parquet row group. Input with a row group for every
     core is returned as it is, so large tables are never shuffled for this.
+
+    Args:
+        like: The scan that the frame's images come from, if it has other inputs too.
     """
     cores = task_count(frame.sparkSession)
-    files = frame.inputFiles()
+    # Unlike inputFiles(), this leaves the paths in the JVM, which holds them anyway.
+    files = (frame if like is None else like)._jdf.inputFiles()
     if not 0 < len(files) < cores:
         return frame
-    size = len(files) * mean(file_size(unquote(file)) for file in files[:_SAMPLED_FILES])
+    size = len(files) * mean(file_size(unquote(file)) for file in islice(files, _SAMPLED_FILES))
     return frame.repartition(cores) if size < cores * _ROW_GROUP_BYTES else frame
+
+
+def tasks_for_files(files: DataFrame) -> int:
+    """How many tasks should read a list of files, given their ``file_bytes``.
+
+    A failed task then repeats a bounded amount of work, however large the input is. A file of
+    unknown size counts as a task's whole share.
+    """
+    spark = files.sparkSession
+    per_task = int(spark.conf.get(TASK_BYTES_SETTING, str(_ROW_GROUP_BYTES)))
+    cost = F.least(F.col("file_bytes") + _OPENING_BYTES, F.lit(per_task))
+    n_files, n_tasks = files.select(F.count("*"), F.ceil(F.sum(cost) / per_task)).first()
+    return max(n_tasks or 1, min(n_files, task_count(spark)))
+
+
+def deal_by_bytes(files: DataFrame) -> DataFrame:
+    """Deal a list of files out evenly to :func:`tasks_for_files`."""
+    return files.repartition(tasks_for_files(files))

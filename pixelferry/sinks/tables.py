@@ -26,6 +26,12 @@ def save_and_count(frame: DataFrame, location: str, condition: Column) -> tuple[
     return saved, seen.get["n"]
 
 
+def save_splits(rows: DataFrame, location: str) -> None:
+    """Write a folder per ``dataset_id`` and ``split``, with as few files as its size needs."""
+    folders = ("dataset_id", "split")
+    rows.hint("rebalance", *folders).write.partitionBy(*folders).parquet(location)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """:func:`save_table` to a new place in the cluster's shared folder."""
     return save_table(frame, work_folder(frame.sparkSession, purpose))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tarfile
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pixelferry.scale import broadcast_limit, total_bytes
 from pixelferry.schemas import (
     ANNOTATION_COLUMNS,
     ANNOTATION_FILES,
@@ -30,6 +30,8 @@ SHARDS = record(folder=STRING, shard=STRING, location=STRING, n_files=LONG, file
 
 # Hashing fills buckets unevenly; aiming a little low lets nearly every bucket be one shard.
 _BUCKET_FILL = 0.9
+# Folders below this share of a task's load even out when they are hashed.
+_HASHED_LOAD = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -78,10 +80,14 @@ def writing_tar_shards(
         rows = annotations.select("folder", "kind", "ordinal", *ANNOTATION_COLUMNS["object"])
         entries = entries.unionByName(rows, allowMissingColumns=True)
         order = [F.col("kind").asc_nulls_first(), "ordinal"]
+    placed = F.floor(F.col("start") + (F.col("bucket") + 0.5) * F.col("load") / F.col("n_buckets"))
     entries = (
-        entries.join(buckets, "folder")
+        entries.join(F.broadcast(buckets), "folder", "left")
+        .fillna({"n_buckets": 1})
         .withColumn("bucket", F.pmod(F.xxhash64("filename"), F.col("n_buckets")))
-        .repartition(n_tasks, "folder", "bucket")
+        .withColumn("task", F.coalesce(placed.cast("int"), F.pmod(F.hash("folder"), n_tasks)))
+        .drop("start", "load", "n_buckets")
+        .repartitionById(n_tasks, "task")
         .sortWithinPartitions("folder", "bucket", "filename", *order)
     )
     listing_schema = to_arrow_schema(SHARDS)
@@ -97,18 +103,24 @@ def writing_tar_shards(
 
 
 def _plan_buckets(files: DataFrame, size: ShardSize) -> tuple[DataFrame, int]:
-    """Each folder's ``n_buckets``, and a number of tasks that gives each about one full shard."""
+    """The larger folders' ``n_buckets``, and a number of tasks that gives each about a full shard.
+
+    These folders are laid end to end over the tasks, each with its ``load`` from ``start`` on.
+    There are at most 1 / ``_HASHED_LOAD`` of them for each task, so the table can always be
+    broadcast.
+    """
     fill = F.count("*") / size.max_files
     if "n_bytes" in files.columns:
         fill = F.greatest(fill, F.sum("n_bytes") / size.max_bytes)
     folders = files.groupBy("folder").agg(F.least(fill, F.count("*")).alias("n_shards"))
     needed = F.col("n_shards") / _BUCKET_FILL
-    n_tasks, table_bytes = folders.agg(F.ceil(F.sum(needed)), total_bytes()).first()
+    all_needed = folders.agg(F.sum(needed)).first()[0] or 1
+    n_tasks = max(task_count(files.sparkSession), math.ceil(all_needed))
     n_buckets = F.when(F.col("n_shards") > 1, F.ceil(needed)).otherwise(1).alias("n_buckets")
-    buckets = folders.select("folder", n_buckets)
-    if table_bytes <= broadcast_limit(files.sparkSession):
-        buckets = F.broadcast(buckets)
-    return buckets, max(task_count(files.sparkSession), n_tasks or 0)
+    loads = folders.select("folder", n_buckets, (needed * n_tasks / all_needed).alias("load"))
+    larger = loads.where(F.col("load") >= _HASHED_LOAD).toArrow().sort_by("folder")
+    starts = pc.subtract(pc.cumulative_sum(larger["load"]), larger["load"])
+    return files.sparkSession.createDataFrame(larger.append_column("start", starts)), n_tasks
 
 
 @dataclass(frozen=True)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import posixpath
 import tarfile
 from collections import deque
 from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pixelferry.functions.names import has_image_suffix
-from pixelferry.scale import spread
+from pixelferry.scale import deal_by_bytes, spread
 from pixelferry.schemas import (
     ANNOTATION_COLUMNS,
     ANNOTATION_FILES,
@@ -31,11 +33,12 @@ from pixelferry.schemas import (
     STRING,
     record,
 )
-from pixelferry.session import task_count
 from pixelferry.sources.expansion import expand_rows
 from pixelferry.storage import open_file
 
 ARCHIVE_ROW = -1
+# Jobs that only copy or hash members do so in chunks from this size on.
+STREAMED_BYTES = 2**26
 
 _MEMBER = record(
     member_index=INT,
@@ -45,6 +48,7 @@ _MEMBER = record(
     names_folder=BOOLEAN,
     archive_problem=STRING,
     content=BINARY,
+    streamed=record(location=STRING, offset=LONG, md5=STRING),
 )
 _ANNOTATION = record(
     table_problem=STRING,
@@ -57,11 +61,16 @@ _MAX_CELL_BYTES = 2**31 - 2**20
 _ANNOTATION_BATCH_ROWS = 65_536
 
 
-def archive_members(archives: DataFrame, content_of: Collection[str] | None = None) -> DataFrame:
+def archive_members(
+    archives: DataFrame,
+    content_of: Collection[str] | None = None,
+    max_content_bytes: int = _MAX_CELL_BYTES,
+) -> DataFrame:
     """One row per archive, then one per regular file in it. Other columns are carried along.
 
     An archive is given by its ``content`` or, if there is no such column, by its ``location``,
-    from which it is streamed whatever its size.
+    from which it is streamed whatever its size. Tasks are then sized by its ``file_bytes``;
+    without that column each archive gets a task.
 
     The archive's own row has ``member_index`` -1 and an ``archive_problem`` if it is no tar or
     ends inside a member; a broken archive has no further rows. Files are numbered from 0, and
@@ -70,19 +79,37 @@ def archive_members(archives: DataFrame, content_of: Collection[str] | None = No
 
     Args:
         content_of: Fill ``content`` only for members of these names, and skip over the others.
+        max_content_bytes: A larger member of an archive on storage has no ``content``. It has
+            ``streamed`` instead: its checksum, and where :func:`open_member` finds it.
     """
 
     def from_content(content: bytes | None) -> Iterator[tuple]:
-        return _members(io.BytesIO(content), content_of)
+        return _members(io.BytesIO(content), None, content_of, _MAX_CELL_BYTES)
 
     def from_location(location: str) -> Iterator[tuple]:
         with open_file(location) as source:
-            yield from _members(source, content_of)
+            yield from _members(source, location, content_of, max_content_bytes)
 
     if "content" in archives.columns:
         return expand_rows(spread(archives), ["content"], from_content, _MEMBER)
-    tasks = task_count(archives.sparkSession)
-    return expand_rows(archives.repartition(tasks), ["location"], from_location, _MEMBER)
+    if "file_bytes" not in archives.columns:
+        archives = archives.withColumn("file_bytes", F.lit(None).cast("long"))
+    dealt = deal_by_bytes(archives).drop("file_bytes")
+    return expand_rows(dealt, ["location"], from_location, _MEMBER)
+
+
+@contextmanager
+def open_member(location: str, offset: int) -> Iterator[BinaryIO]:
+    """Stream the member whose header starts at an offset of a tar on storage."""
+    with open_file(location) as source:
+        source.seek(offset)
+        tar = tarfile.open(fileobj=source, mode="r:")
+        yield tar.extractfile(tar.next())
+
+
+def member_md5() -> Column:
+    """The checksum of a member row's bytes, whether or not the row holds them."""
+    return F.coalesce(F.md5("content"), "streamed.md5")
 
 
 def is_broken_archive() -> Column:
@@ -105,24 +132,26 @@ def annotation_kind() -> Column:
 def with_annotation_rows(files: DataFrame) -> DataFrame:
     """Follow each annotation file by its rows, in the same pass that found the file.
 
-    ``files`` holds ``content`` and the ``kind`` of annotation in it, null for any other file.
-    Every row comes back once, with a null ``row_index`` and without its content. If the file is
-    unreadable or lacks a column, that row has a ``table_problem``. Otherwise it is repeated for
-    each annotation, with coordinates as doubles however they were stored.
+    ``files`` holds ``content``, or else a ``location``, and the ``kind`` of annotation in it, null
+    for any other file. Every row comes back once, with a null ``row_index`` and without its
+    content. If the file is unreadable, or lacks or mistypes a column, that row has a
+    ``table_problem``. Otherwise it is repeated for each annotation, with coordinates of any numeric
+    type as doubles.
     """
-    files = files.withColumn("content", F.when(F.col("kind").isNotNull(), F.col("content")))
+    source = "content" if "content" in files.columns else "location"
+    files = files.withColumn(source, F.when(F.col("kind").isNotNull(), F.col(source)))
     added = to_arrow_schema(_ANNOTATION)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            carried = pa.table(batch.drop_columns(["content"]))
-            for pieces in _annotation_chunks(batch):
+            carried = pa.table(batch.drop_columns([source]))
+            for pieces in _annotation_chunks(batch, source):
                 rows = pa.concat_tables([added.empty_table(), *pieces], promote_options="default")
                 columns = carried.take(rows["origin"]).columns + rows.select(added.names).columns
                 result = pa.table(columns, names=carried.column_names + added.names)
                 yield from result.combine_chunks().to_batches()
 
-    return files.mapInArrow(parse, StructType([*files.drop("content").schema, *_ANNOTATION]))
+    return files.mapInArrow(parse, StructType([*files.drop(source).schema, *_ANNOTATION]))
 
 
 def archive_entries(archives: DataFrame) -> DataFrame:
@@ -142,13 +171,15 @@ def entry_problems(entries: DataFrame) -> DataFrame:
     return entries.select("archive_path", "member_name", reason).dropna(subset="reason")
 
 
-def _members(source: BinaryIO, content_of: Collection[str] | None) -> Iterator[tuple]:
+def _members(
+    source: BinaryIO, location: str | None, content_of: Collection[str] | None, max_bytes: int
+) -> Iterator[tuple]:
     try:
         tar = _open_whole_tar(source)
     except (tarfile.TarError, ValueError, OverflowError) as error:
-        yield ARCHIVE_ROW, None, None, False, False, f"broken archive: {error}", None
+        yield ARCHIVE_ROW, None, None, False, False, f"broken archive: {error}", None, None
         return
-    yield ARCHIVE_ROW, None, None, False, False, None, None
+    yield ARCHIVE_ROW, None, None, False, False, None, None, None
 
     files = [member for member in tar if member.isfile()]
     names = [member.name.removeprefix("./") for member in files]
@@ -159,8 +190,14 @@ def _members(source: BinaryIO, content_of: Collection[str] | None) -> Iterator[t
             folders.add(name)
     for index, (name, member) in enumerate(zip(names, files)):
         wanted = content_of is None or name in content_of
-        content = tar.extractfile(member).read() if wanted else None
-        yield index, name, member.size, last[name] == index, name in folders, None, content
+        content = streamed = None
+        if wanted and member.size <= max_bytes:
+            content = tar.extractfile(member).read()
+        elif wanted and location:
+            md5 = hashlib.file_digest(tar.extractfile(member), "md5").hexdigest()
+            streamed = location, member.offset, md5
+        is_last = last[name] == index
+        yield index, name, member.size, is_last, name in folders, None, content, streamed
 
 
 def _open_whole_tar(source: BinaryIO) -> tarfile.TarFile:
@@ -170,8 +207,8 @@ def _open_whole_tar(source: BinaryIO) -> tarfile.TarFile:
     for member in tar:
         if tar.offset > length:
             raise tarfile.ReadError(f"it ends inside {member.name}")
-        if not 0 <= member.size <= _MAX_CELL_BYTES:
-            raise tarfile.ReadError(f"{member.name} does not fit into a row")
+        if member.size not in range(2**63):
+            raise tarfile.ReadError(f"{member.name} has an impossible size")
     # tarfile takes a cut or garbled header for the end of the archive.
     source.seek(tar.offset)
     if any(source.read(tarfile.BLOCKSIZE)):
@@ -179,15 +216,20 @@ def _open_whole_tar(source: BinaryIO) -> tarfile.TarFile:
     return tar
 
 
-def _annotation_chunks(files: pa.RecordBatch) -> Iterator[list[pa.Table]]:
+def _annotation_chunks(files: pa.RecordBatch, source: str) -> Iterator[list[pa.Table]]:
     """The annotations of a batch of files, then a row per file. ``origin`` is the file's place."""
     problems: list[str | None] = [None] * files.num_rows
     pending, n_pending = [], 0
     for origin, kind in enumerate(files["kind"].to_pylist()):
         if kind is None:
             continue
+        cell = files[source][origin].as_py()
+        # A file that cannot be opened is a fault of the storage, and must fail the task.
+        opened = pa.BufferReader(cell or b"") if source == "content" else open_file(cell)
         try:
-            pieces = _read_annotations(files["content"][origin].as_buffer(), kind)
+            if cell is None:
+                raise ValueError("it is too large for a row; unpack the archive to read it")
+            pieces = _read_annotations(opened, kind)
         except (OSError, ValueError, TypeError, NotImplementedError) as error:
             problems[origin] = f"rejected annotation file: {error}"
             continue
@@ -200,14 +242,17 @@ def _annotation_chunks(files: pa.RecordBatch) -> Iterator[list[pa.Table]]:
     yield [*pending, pa.table({"origin": np.arange(files.num_rows), "table_problem": problems})]
 
 
-def _read_annotations(content: pa.Buffer, kind: str) -> Iterable[pa.Table]:
+def _read_annotations(source: BinaryIO, kind: str) -> Iterable[pa.Table]:
     """A file's rows in pieces. If any part of it is unreadable, this raises before giving one."""
     names = list(ANNOTATION_COLUMNS[kind])
-    file = pq.ParquetFile(pa.BufferReader(content))
+    file = pq.ParquetFile(source)
     declared = file.schema_arrow
     missing = [name for name in names if declared.get_field_index(name) < 0]
     if missing:
         raise ValueError(f"it lacks {', '.join(missing)}")
+    mistyped = [name for name in names if not _has_fitting_type(declared.field(name))]
+    if mistyped:
+        raise ValueError(f"it has the wrong type for {', '.join(mistyped)}")
     if file.metadata.num_rows <= _ANNOTATION_BATCH_ROWS:
         return list(_typed_pieces(file, names))
     # A long file is read once to check it and once more to hand it on, rather than held whole.
@@ -215,6 +260,13 @@ def _read_annotations(content: pa.Buffer, kind: str) -> Iterable[pa.Table]:
     return _typed_pieces(file, names)
 
 
+def _has_fitting_type(column: pa.Field) -> bool:
+    kind = column.type.value_type if pa.types.is_dictionary(column.type) else column.type
+    if column.name in BOX_COLUMNS:
+        return pa.types.is_integer(kind) or pa.types.is_floating(kind) or kind == pa.null()
+    return kind in (pa.string(), pa.large_string(), pa.string_view(), pa.null())
+
+
 def _typed_pieces(file: pq.ParquetFile, names: list[str]) -> Iterator[pa.Table]:
     start = 0
     for stored in file.iter_batches(_ANNOTATION_BATCH_ROWS, columns=names, use_threads=False):

@@ -2,80 +2,133 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelferry.functions.names import join_path, last_segment
-from pixelferry.schemas import BINARY, BOOLEAN, STRING, record
+from pixelferry.functions import names
+from pixelferry.scale import deal_by_bytes
+from pixelferry.schemas import BINARY, BOOLEAN, LONG, STRING, record
 from pixelferry.session import qualify, task_count
+from pixelferry.sinks.tables import materialize
 from pixelferry.sources.archives import with_annotation_rows
 from pixelferry.sources.expansion import expand_rows
 from pixelferry.storage import Folder
 
-_ENTRY = record(path=STRING, is_folder=BOOLEAN)
+_ENTRY = record(path=STRING, is_folder=BOOLEAN, file_bytes=LONG)
+_ANNOTATION_FILE = (
+    r"(?s)\A(?:(.*)/)?(image|object)_annotations\.parquet(?:/[^/._][^/]*\.parquet)?\z"
+)
+# Linked files are not listed, so their tasks are sized as if each were so large.
+_TYPICAL_IMAGE_BYTES = 2**17
 
 
-def list_files(spark: SparkSession, root: str, *, fan_out_levels: int = 3) -> DataFrame:
-    """The ``path`` below ``root`` of every file, listed by the executors.
+def list_files(
+    spark: SparkSession,
+    root: str,
+    trees: Mapping[str, str] | None = None,
+    *,
+    fan_out_levels: int = 3,
+) -> DataFrame:
+    """The ``path`` below ``root`` and the ``file_bytes`` of every file, listed by the executors.
 
     The folders of the first levels are dealt out to tasks level by level; each folder below them
-    is walked by the task that got it. The result is dealt out evenly again, however the files
-    were spread over folders.
+    is walked by the task that got it. The list is stored, so later jobs all see the same files.
+
+    Args:
+        trees: List only these folders, each with its key as ``dataset_id``.
     """
     folder = Folder(qualify(spark, root))
-    if not folder.exists():
-        raise FileNotFoundError(f"no folder {root}")
-    tasks = task_count(spark)
+    starts = {"": ""} if trees is None else trees
+    for start in starts.values():
+        if not folder.exists(start):
+            raise FileNotFoundError(f"no folder {root}/{start}")
 
-    def descend(path: str, is_folder: bool, to_the_end: bool) -> Iterable[tuple]:
-        return folder.list(path, recursive=to_the_end) if is_folder else [(path, False)]
+    def descend(path: str, is_folder: bool, file_bytes: int, to_the_end: bool) -> Iterable[tuple]:
+        return folder.list(path, recursive=to_the_end) if is_folder else [(path, False, file_bytes)]
 
-    entries = spark.range(0, 1, 1, 1).select(F.lit(""), F.lit(True)).toDF(*_ENTRY.names)
+    columns = [pa.array(values, pa.string()) for values in (list(starts), list(starts.values()))]
+    entries = spark.createDataFrame(pa.table(columns, ["dataset_id", "path"])).withColumns(
+        {"is_folder": F.lit(True), "file_bytes": F.lit(0)}
+    )
     for level in range(fan_out_levels + 1):
         entries = entries.withColumn("to_the_end", F.lit(level == fan_out_levels))
-        entries = expand_rows(entries, entries.columns, descend, _ENTRY).repartition(tasks, "path")
-    return entries.where(~F.col("is_folder")).select("path")
+        entries = expand_rows(entries, [*_ENTRY.names, "to_the_end"], descend, _ENTRY)
+        entries = entries.repartition(task_count(spark), "path")
+    unwanted = ["is_folder", "dataset_id"] if trees is None else ["is_folder"]
+    return materialize(entries.where(~F.col("is_folder")).drop(*unwanted), "listing")
+
+
+def with_content(files: DataFrame, root: str) -> DataFrame:
+    """Replace the ``path`` of each file below ``root`` by its ``content``."""
+    folder = Folder(qualify(files.sparkSession, root))
+    return expand_rows(files, ["path"], lambda path: [(folder.read(path),)], record(content=BINARY))
 
 
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """``folder`` below ``root``, ``filename`` and ``content`` of every file, names unescaped."""
-    folder = Folder(qualify(spark, root))
-    files = list_files(spark, root).select(
+    files = deal_by_bytes(list_files(spark, root)).select(
         F.regexp_extract("path", r"(?s)\A(.*)/", 1).alias("folder"),
-        last_segment(F.col("path")).alias("filename"),
+        names.last_segment(F.col("path")).alias("filename"),
         "path",
     )
-    return _with_content(files, folder)
+    return with_content(files, root)
 
 
 def find_archives(spark: SparkSession, root: str) -> DataFrame:
-    """The ``archive_path`` below ``root`` and the ``location`` of every tar file.
+    """The ``archive_path`` below ``root``, the ``location`` and the size of every tar file.
 
     The archive jobs take this in place of a table with ``content``, and stream each tar.
     """
-    archive_path = F.col("path").alias("archive_path")
-    location = join_path(F.lit(qualify(spark, root)), F.col("path")).alias("location")
     tars = list_files(spark, root).where(F.col("path").endswith(".tar"))
-    return tars.select(archive_path, location)
+    return tars.select(F.col("path").alias("archive_path"), _location(spark, root), "file_bytes")
 
 
 def read_annotation_files(spark: SparkSession, root: str) -> DataFrame:
     """The annotation tables in a tree of saved folders, as ``with_annotation_rows`` gives them.
 
-    A table may be one file or a folder of parts. ``folder`` is the one whose images it describes.
+    A table may be one file, or a folder whose parts end in ``.parquet`` and are not hidden. Each
+    row has its ``file_path``, and the ``folder`` whose images it describes.
     """
-    folder = Folder(qualify(spark, root))
-    table = r"(?s)\A(?:(.*)/)?(image|object)_annotations\.parquet(?:/[^/._][^/]*)?\z"
-    files = list_files(spark, root).where(F.col("path").rlike(table))
-    files = files.select(
-        F.regexp_extract("path", table, 1).alias("folder"),
-        F.regexp_extract("path", table, 2).alias("kind"),
-        "path",
+    files = deal_by_bytes(list_files(spark, root).where(F.col("path").rlike(_ANNOTATION_FILE)))
+    described = files.select(
+        F.col("path").alias("file_path"),
+        F.regexp_extract("path", _ANNOTATION_FILE, 1).alias("folder"),
+        F.regexp_extract("path", _ANNOTATION_FILE, 2).alias("kind"),
+        _location(spark, root),
     )
-    return with_annotation_rows(_with_content(files, folder))
+    return with_annotation_rows(described)
 
 
-def _with_content(files: DataFrame, folder: Folder) -> DataFrame:
-    return expand_rows(files, ["path"], lambda path: [(folder.read(path),)], record(content=BINARY))
+def with_linked_bytes(rows: DataFrame, root: str, subfolder: Column | None = None) -> DataFrame:
+    """Fetch the bytes of hub rows whose image has only a path, and add their ``source_md5``.
+
+    The path must be exactly the name of a file in the row's folder; otherwise the bytes stay null.
+    Nothing outside the root is read. Rows that hold bytes keep them, and are not shuffled.
+
+    Args:
+        subfolder: Each row's folder below ``root``, by default ``root`` itself.
+    """
+    folder = Folder(qualify(rows.sparkSession, root))
+
+    def fetch(link: str | None) -> list[tuple]:
+        return [(folder.read(link) if link and folder.holds_file(link) else None,)]
+
+    name, is_linked = F.col("image.path"), F.col("image.bytes").isNull()
+    path = name if subfolder is None else names.join_path(subfolder, name)
+    links = rows.where(is_linked).withColumns(
+        {
+            "link": F.when(names.is_legal_name(name) & names.is_legal_path(path), path),
+            "file_bytes": F.lit(_TYPICAL_IMAGE_BYTES),
+        }
+    )
+    fetched = expand_rows(deal_by_bytes(links), ["link"], fetch, record(content=BINARY))
+    filled = fetched.withColumn("image", F.col("image").withField("bytes", F.col("content")))
+    whole = rows.where(~is_linked).unionByName(filled.select(rows.columns))
+    return whole.withColumn("source_md5", F.md5("image.bytes"))
+
+
+def _location(spark: SparkSession, root: str) -> Column:
+    return names.join_path(F.lit(qualify(spark, root)), F.col("path")).alias("location")

@@ -1,4 +1,4 @@
-"""Picks rows out of a Parquet table of images without shuffling the images."""
+"""Joins a table of images with narrow rows, without shuffling the images."""
 
 from __future__ import annotations
 
@@ -10,44 +10,67 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from pixelferry.scale import is_small, scan_tasks
+from pixelferry.sinks.tables import materialize
 from pixelferry.storage import open_file
 
 _BATCH_ROWS = 128
 _READ_AHEAD_BYTES = 2**23
+# What tells the parts of a scan apart, each of which one task reads.
+_SPLIT = ["_file", "_start"]
 
 
-def pick_rows(table: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A semi join with more ``keys`` than can be broadcast, in which only keys are shuffled.
+def join_in_place(
+    table: DataFrame, wanted: DataFrame, key: Sequence[str], *, is_scan: bool
+) -> DataFrame:
+    """An inner join: by broadcast if ``wanted`` is small, else by :func:`pick_rows`."""
+    if is_small(wanted):
+        return table.join(F.broadcast(wanted), list(key))
+    return pick_rows(table, wanted, key, is_scan=is_scan)
 
-    The join finds the places of the wanted rows, and a task for each file then reads them.
+
+def pick_rows(
+    table: DataFrame, wanted: DataFrame, key: Sequence[str], *, is_scan: bool
+) -> DataFrame:
+    """An inner join in which only ``wanted`` and the table's keys are shuffled.
+
+    The join finds the places of the wanted rows, and tasks then read them where they lie.
 
     Args:
-        table: A scan of Parquet files that were each written by one task.
-        columns: The flat columns to return.
+        is_scan: Whether ``table`` gives columns of Parquet files unchanged. Any other frame is
+            first written to the shared folder.
     """
-    columns = list(columns)
+    table = table if is_scan else materialize(table, "images")
+    stored = table.drop(*key).schema
+    schema = StructType([*wanted.schema, *stored])
+    stored_names, result = stored.names, to_arrow_schema(schema)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for uri, places in zip(batch["file_path"].to_pylist(), batch["places"]):
-                yield from _read_places(unquote(uri), places.values.to_numpy(), columns)
+    def read(places: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_order = pa.Table.from_batches(list(places)).sort_by("_place")
+        for rows in _read_places(in_order, stored_names):
+            yield from rows.select(result.names).cast(result).to_batches()
 
-    return (
-        table.select(*keys.columns, "_metadata.file_path", "_metadata.row_index")
-        .join(keys, keys.columns, "semi")
-        .repartition(max(1, len(table.inputFiles())), "file_path")
-        .groupBy("file_path")
-        .agg(F.sort_array(F.collect_list("row_index")).alias("places"))
-        .mapInArrow(read, table.select(columns).schema)
-    )
+    metadata = {"_file": "file_path", "_start": "file_block_start", "_place": "row_index"}
+    located = table.select(*key, *(F.col("_metadata")[m].alias(n) for n, m in metadata.items()))
+    places = located.join(wanted, list(key)).repartition(max(1, scan_tasks(table)), *_SPLIT)
+    return places.groupBy(_SPLIT).applyInArrow(read, schema)
 
 
-def _read_places(location: str, places: np.ndarray, columns: list[str]) -> Iterator[pa.RecordBatch]:
-    with open_file(location) as source:
+def _read_places(wanted: pa.Table, columns: list[str]) -> Iterator[pa.Table]:
+    """Add stored columns to rows that name ascending places of one file."""
+    places = wanted["_place"].to_numpy()
+    with open_file(unquote(wanted["_file"][0].as_py())) as source:
         file = pq.ParquetFile(source, buffer_size=_READ_AHEAD_BYTES)
-        start = 0
-        for rows in file.iter_batches(_BATCH_ROWS, columns=columns, use_threads=False):
-            first, last = np.searchsorted(places, [start, start + rows.num_rows])
-            yield rows.select(columns).take(places[first:last] - start)
-            start += rows.num_rows
+        sizes = [file.metadata.row_group(group).num_rows for group in range(file.num_row_groups)]
+        starts = np.cumsum([0, *sizes])
+        for group in np.unique(np.searchsorted(starts, places, "right") - 1).tolist():
+            start = starts[group]
+            for rows in file.iter_batches(_BATCH_ROWS, [group], columns, use_threads=False):
+                first, last = np.searchsorted(places, [start, start + rows.num_rows])
+                found, narrow = rows.take(places[first:last] - start), wanted[first:last]
+                names = narrow.column_names + found.column_names
+                yield pa.table(narrow.columns + found.columns, names)
+                start += rows.num_rows

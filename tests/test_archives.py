@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import tarfile
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from pixelferry import load_archives, read_loaded_store, read_table, schemas
 from pixelferry.jobs import load, overlays, unpack
 from pixelferry.sinks.versions import VersionedOutput
+from pixelferry.sources import archives as tars
 from pixelferry.sources.folders import find_archives
 from tests import brute_force, pictures
 from tests.compare import assert_rows
@@ -50,6 +53,28 @@ def test_archives_on_disk_are_streamed_with_tables_of_any_length(spark, tmp_path
     assert_rows(gathered.quarantine.select("archive_path", "reason"), problems)
 
 
+def test_a_member_of_any_size_leaves_the_others_readable(spark, tmp_path):
+    huge = tarfile.TarInfo("huge.bin")
+    huge.size = 2**31
+    with open(tmp_path / "one.tar", "wb") as file:
+        file.write(huge.tobuf())
+        file.seek(huge.size, 1)
+        file.write(tar(("a.jpg", b"small")))
+    members = tars.archive_members(find_archives(spark, tmp_path), {"a.jpg"}).where("is_last")
+    expected = [("huge.bin", 2**31, None), ("a.jpg", 5, b"small")]
+    assert_rows(members.select("member_name", "n_bytes", "content"), expected)
+
+
+def test_large_members_are_copied_and_hashed_in_chunks(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(tars, "STREAMED_BYTES", 1_000)
+    members = {"a": b"small", "n" * 200: bytes(range(256)) * 99, "b": b"\1" * 1_001}
+    (tmp_path / "one.tar").write_bytes(tar(*members.items()))
+    unpacked = unpack.unpack_archives(find_archives(spark, tmp_path), output)
+    on_disk, rows = files_below(unpacked.folder), unpacked.rows.collect()
+    assert {row.member_name: on_disk[row.path] for row in rows} == members
+    assert all(row.file_md5 == hashlib.md5(on_disk[row.path]).hexdigest() for row in rows)
+
+
 def test_loading_in_parts_and_again_equals_loading_at_once(spark, awkward_dir, output):
     archives = read_table(spark, awkward_dir, "bundle_archives")
     for digits in ("[147]", "[2-5]", "."):

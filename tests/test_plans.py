@@ -5,16 +5,20 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from pixelferry import read_table, scale
 from pixelferry.operators import images
 from pixelferry.plans import all_queries
 from pixelferry.sinks.tables import save_table
+from pixelferry.sinks.tar_shards import ShardSize, writing_tar_shards
 from pixelferry.sinks.versions import VersionedOutput
+from pixelferry.sources import archives, folders
 from pixelferry.sources.picking import pick_rows
 from tests import brute_force
 from tests.compare import assert_rows, plan_of
-from tests.tables import files_below
+from tests.tables import files_below, tar
 
 QUERIES = all_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", scale.BROADCAST_LIMIT_SETTING: "-1"}
@@ -141,6 +145,57 @@ def test_files_are_the_same_when_nothing_is_broadcast(spark, awkward_dir, config
 def test_picking_rows_shuffles_only_their_places(spark, configure, output):
     configure(NO_BROADCASTS)
     rows = spark.range(0, 2_000, 1, 3).selectExpr("id", "binary(string(id)) AS content")
-    picked = pick_rows(save_table(rows, output), spark.range(5, 1_000, 7), ["content", "id"])
+    picked = pick_rows(save_table(rows, output), spark.range(5, 1_000, 7), ["id"], is_scan=True)
     assert "content#" not in "".join(nodes(plan_of(picked), "Exchange"))
-    assert_rows(picked, [(str(key).encode(), key) for key in range(5, 1_000, 7)])
+    assert_rows(picked, [(key, str(key).encode()) for key in range(5, 1_000, 7)])
+
+
+@pytest.mark.parametrize("name", ["render_box_overlays", "export_splits_locally"])
+def test_images_are_shuffled_only_into_their_output(
+    spark, awkward_dir, configure, monkeypatch, name
+):
+    expected = QUERIES[name](spark, awkward_dir).collect()
+    configure(NO_BROADCASTS)
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, location):
+        plans[location] = plan_of(writer._df)
+        write(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert all("/v0000" in location for location in plans)
+    shuffles = nodes("".join(plans.values()), "Exchange")
+    keyed = [node for node in shuffles if "hashpartitioning" in node and "REBALANCE" not in node]
+    assert keyed and not re.search(r"\b(image|content|_extract_bytes)#", "".join(keyed))
+
+
+def test_limits_reach_the_rows_without_shuffling_them(plan):
+    assert not nodes(plan("first_n_images"), "Exchange")
+
+
+def test_files_and_tars_get_more_tasks_as_they_grow(spark, configure, tmp_path):
+    configure({scale.TASK_BYTES_SETTING: str(2**20)})
+
+    def tasks(size):
+        for number in range(80):
+            (tmp_path / f"{number}.tar").write_bytes(tar(("a", bytes(size))))
+        members = archives.archive_members(folders.find_archives(spark, tmp_path))
+        files = folders.read_files(spark, tmp_path)
+        return [rows.rdd.getNumPartitions() for rows in (members, files)]
+
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks(1) == [max(6, min(80, cores))] * 2
+    assert tasks(2**19) == [max(46, min(80, cores))] * 2
+
+
+def test_tasks_that_write_tars_are_evenly_filled(spark, output):
+    files = spark.range(5_400).selectExpr(
+        "if(id % 3 = 0, 'small', 'large') AS folder",
+        "string(id) AS filename",
+        "binary('x') AS content",
+        "cast(array() AS array<string>) AS kinds",
+    )
+    shards = writing_tar_shards(files, None, output, ShardSize(200))
+    loads = shards.groupBy(F.spark_partition_id()).sum("n_files").collect()
+    assert len(loads) == 30 and all(120 < load < 240 for _, load in loads)
