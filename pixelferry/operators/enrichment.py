@@ -10,7 +10,6 @@ from pixelferry import schemas
 from pixelferry.functions.boxes import box_columns, is_whole_box
 from pixelferry.functions.names import uri_stem
 from pixelferry.model import IMAGE_KEY, IMAGE_LABEL, OBJECT_LABEL, Store
-from pixelferry.operators.frames import union_all
 
 LIST_COLUMNS = ("image_issues", "object_labels", "object_issues")
 
@@ -62,30 +61,38 @@ def enrich(store: Store) -> DataFrame:
 
     Labels and issues are folded per image before they meet, so boxes never multiply with issues.
     They are scanned and shuffled once, by image, which spreads a large dataset over all tasks.
-    Streams meet in one aggregation instead, whose state holds what has arrived so far.
     """
+    return assemble(store.keyed_images("image_uri"), label_entries(store), issue_entries(store))
+
+
+def label_entries(store: Store) -> DataFrame:
+    """Each label under its image's key, as an entry of ``image_labels`` or ``object_labels``."""
     is_box = F.col("type") == OBJECT_LABEL
-    labels = store.labels.where(F.col("type").isin(IMAGE_LABEL, OBJECT_LABEL)).select(
+    return store.labels.where(F.col("type").isin(IMAGE_LABEL, OBJECT_LABEL)).select(
         *IMAGE_KEY,
         F.when(~is_box, F.struct("category_display_name")).alias("image_labels"),
         F.when(is_box, F.struct(_box_fields())).alias("object_labels"),
     )
+
+
+def issue_entries(store: Store) -> DataFrame:
+    """Each issue under its image's key, as an entry of ``image_issues`` or ``object_issues``."""
     of_box = F.col("cause").isNotNull()
     box_issue = F.struct(*_issue_fields(), F.col("cause").alias("bbox_id"))
-    issues = store.typed_issues().select(
+    return store.typed_issues().select(
         *IMAGE_KEY,
         F.when(~of_box, F.struct(_issue_fields())).alias("image_issues"),
         F.when(of_box, box_issue).alias("object_issues"),
     )
-    if store.images.isStreaming:
-        images = store.keyed_images(F.struct("image_uri").alias("images"))
-        gathered = _gather(union_all(images, labels, issues)).select("*", F.inline("images"))
-    else:
-        gathered = store.keyed_images("image_uri")
-        for entries in (labels, issues):
-            # Any number of rows may point at one deleted image, so these go before lists are made.
-            belonging = entries.join(store.keyed_images(), IMAGE_KEY, "semi")
-            gathered = gathered.join(_gather(belonging), IMAGE_KEY, "left")
+
+
+def assemble(images: DataFrame, *entries: DataFrame) -> DataFrame:
+    """The rows of :func:`enrich`, from keyed images and frames that hold all kinds of entries."""
+    gathered = images
+    for some in entries:
+        # Any number of rows may point at one deleted image, so these go before lists are made.
+        belonging = some.join(images.select(IMAGE_KEY), IMAGE_KEY, "semi")
+        gathered = gathered.join(_gather(belonging), IMAGE_KEY, "left")
     lists = {name: F.when(F.size(name) > 0, F.sort_array(name)) for name in LIST_COLUMNS}
     image_label = F.explode_outer("image_labels.category_display_name").alias("image_label")
     return gathered.withColumns(lists).select(

@@ -42,7 +42,7 @@ def track_categories(
             return
         with scratch_folder(spark, "categories") as scratch, tables.update(batch_id) as folder:
             added = save_table(category_counts(batch), f"{scratch}/added")
-            earlier = tables.read(CATEGORIES).join(added, "dataset_id", "semi")
+            earlier = tables.read(CATEGORIES, near=added).join(added, "dataset_id", "semi")
             counts = (
                 added.unionByName(earlier.select(added.columns))
                 .groupBy("dataset_id", "category")

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pixelferry.functions.images import DEFAULT_JPEG_QUALITY, register_codec
 from pixelferry.model import ROW_KEY
 from pixelferry.operators import preparation
-from pixelferry.scale import broadcast_if_small
 from pixelferry.schemas import HUB_IMAGES, INT, LONG, STRING, extended, record
 from pixelferry.session import run_together, scratch_folder
 from pixelferry.sinks.files import write_files
 from pixelferry.sinks.kept_tables import KeptTables, Table
 from pixelferry.sinks.tables import save_table
+from pixelferry.sources.picking import join_in_place
 from pixelferry.streaming.arrivals import for_each_batch, spread_batch
 
 FILES = Table(
@@ -29,6 +29,8 @@ FILES = Table(
         height=INT,
     ),
     key=("dataset_id", "filename"),
+    # A download's shards come dataset by dataset, so a batch falls into few buckets.
+    bucket_by=("dataset_id",),
 )
 QUARANTINE = Table("quarantine", extended(HUB_IMAGES, reason=STRING))
 
@@ -55,8 +57,10 @@ def prepare_arriving_images(
             converted = save_table(preparation.convert_rows(named, quality), f"{scratch}/rows")
 
             def save_files() -> None:
-                files = FILES.put(_merge_names(converted, tables.read(FILES)), folder)
-                saved = converted.join(broadcast_if_small(files.select(ROW_KEY)), ROW_KEY, "semi")
+                known = tables.read(FILES, near=converted)
+                latest = FILES.put(_merge_names(converted, known), folder).select(ROW_KEY)
+                images = converted.select(*ROW_KEY, "folder", "filename", "jpeg")
+                saved = join_in_place(images, latest, ROW_KEY, is_scan=True)
                 write_files(preparation.jpeg_files(saved), output)
 
             faulty = preparation.quarantined_rows(converted)

@@ -13,7 +13,7 @@ from pixelferry.model import IMAGE_KEY, Store
 from pixelferry.operators.enrichment import object_issues, object_labels
 from pixelferry.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
 from pixelferry.sinks.kept_tables import Table
-from pixelferry.streaming.arrivals import keep_current, resumable_writer
+from pixelferry.streaming.arrivals import keep_current, resumable_writer, start_with_state_on_disk
 
 ISSUE_COUNTS = Table(
     "issue_counts",
@@ -89,7 +89,8 @@ def match_flagged_boxes(
         .where((flagged_at >= labelled_at - gap) & (flagged_at <= labelled_at + gap))
         .select(FLAGGED_BOXES.names)
     )
-    return resumable_writer(matches, output, every).format("parquet").start(f"{output}/matches")
+    writer = resumable_writer(matches, output, every).option("path", f"{output}/matches")
+    return start_with_state_on_disk(matches.sparkSession, writer.format("parquet"))
 
 
 def read_flagged_boxes(spark: SparkSession, output: str) -> DataFrame:

@@ -2,20 +2,40 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelferry.jobs.publish import PUBLISHED_IMAGES
-from pixelferry.model import Store
-from pixelferry.operators.enrichment import conform, enrich
-from pixelferry.streaming.arrivals import keep_current
+from pixelferry.model import IMAGE_KEY, Store
+from pixelferry.operators.enrichment import assemble, conform, issue_entries, label_entries
+from pixelferry.operators.frames import union_all
+from pixelferry.scale import broadcast_if_small
+from pixelferry.sinks.kept_tables import KeptTables, Table
+from pixelferry.streaming.arrivals import for_each_batch
 
 
 def publish_updates(store: Store, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``PUBLISHED_IMAGES`` equal to a publication of everything that has arrived.
 
-    The store's images, labels and issues are streams. This is the batch enrichment run as a
-    stateful aggregation: labels and issues wait in its state until their image comes, and a batch
-    reads and writes only the images that it touches.
+    The store's images, labels and issues are streams. The query has no state: each batch appends
+    its rows to a table in buckets by image, and rebuilds from there only the images that it
+    touches. Labels and issues whose image has not come yet simply wait in that table.
     """
-    rows = conform(enrich(store), PUBLISHED_IMAGES.schema)
-    return keep_current(rows, PUBLISHED_IMAGES, output, every)
+    images = store.keyed_images(F.struct("image_uri").alias("image"))
+    entries = union_all(images, label_entries(store), issue_entries(store))
+    arrived = Table("arrived", entries.schema, bucket_by=("image_id",))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        tables = KeptTables(batch.sparkSession, output, arrived, PUBLISHED_IMAGES)
+        if tables.output.has_batch(batch_id):
+            return
+        with tables.update(batch_id) as folder:
+            new = arrived.put(batch, folder)
+            touched = broadcast_if_small(new.select(IMAGE_KEY).distinct())
+            known = new.unionByName(tables.read(arrived, near=new).join(touched, IMAGE_KEY, "semi"))
+            present = known.where(F.col("image").isNotNull()).select(*IMAGE_KEY, "image.*")
+            rebuilt = assemble(present, known.drop("image"))
+            PUBLISHED_IMAGES.put(conform(rebuilt, PUBLISHED_IMAGES.schema), folder)
+
+    return for_each_batch(entries, output, every, add_batch)
