@@ -62,6 +62,12 @@ def is_legal_path(path: Column) -> Column:
     return F.forall(F.split(path, "/"), is_legal_name)
 
 
+def tidy_path(path: Column) -> Column:
+    """A relative path without its empty and ``.`` segments. An absolute one stays as it is."""
+    segments = F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", "."))
+    return F.when(path.startswith("/"), path).otherwise(F.array_join(segments, "/"))
+
+
 def escapes_folder(path: Column) -> Column:
     """Whether a path is absolute or has a ``..`` segment."""
     return path.startswith("/") | F.array_contains(F.split(path, "/"), "..")

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelferry.functions.images import DEFAULT_JPEG_QUALITY
@@ -14,9 +14,10 @@ from pixelferry.jobs.prepare import Prepared, converting, record_outcome, record
 from pixelferry.model import Hub
 from pixelferry.operators import preparation
 from pixelferry.operators.annotations import bundle_annotations
-from pixelferry.operators.dataset_settings import wants_boxes
+from pixelferry.operators.dataset_settings import settle_folders, wants_boxes
 from pixelferry.scale import spread
-from pixelferry.schemas import HUB_DATASETS, LONG, STRING, record
+from pixelferry.schemas import HUB_DATASETS, HUB_IMAGES, LONG, STRING, record
+from pixelferry.session import scratch_folder
 from pixelferry.sinks.kept_tables import KeptTables, Table
 from pixelferry.sinks.tables import save_table
 from pixelferry.sinks.tar_shards import ShardSize, writing_tar_shards
@@ -36,10 +37,11 @@ MANIFEST = Table(
         problem=STRING,
         run_folder=STRING,
         folder=STRING,
-        arguments=STRING,
+        fingerprint=STRING,
     ),
     key=("dataset_id",),
 )
+_VERSION = ["dataset_id", "fingerprint"]
 
 
 @dataclass(frozen=True)
@@ -88,19 +90,20 @@ def export_many(
     Args:
         hub: The datasets. ``read_hub_folders`` and ``hub_from_frames`` make it from a list of
             specs, each with the dataset's own column names.
-        resume: Skip the datasets that ``output`` already holds with the same arguments.
+        resume: Skip the datasets that ``output`` already holds with the same arguments and rows.
     """
-    tables = KeptTables(hub.rows.sparkSession, output, MANIFEST, compact_after=None)
-    requested = hub.datasets.select("dataset_id", _fingerprint(options).alias("arguments"))
-    pending = requested
-    if resume:
-        pending = requested.join(tables.read(MANIFEST), requested.columns, "anti")
-    for dataset_ids in _stages(pending, hub.rows, images_per_commit):
-        with tables.update() as folder:
-            exported = _export_into(hub.only(dataset_ids), folder, options)
-            MANIFEST.put(_manifest(exported).join(requested, "dataset_id"), folder)
-        logger.info("exported %d datasets to %s", len(dataset_ids), folder)
-    return tables.read(MANIFEST).join(requested, "dataset_id", "semi")
+    spark = hub.rows.sparkSession
+    tables = KeptTables(spark, output, MANIFEST, compact_after=None)
+    with scratch_folder(spark, "export") as scratch:
+        requested = save_table(_describe_requests(hub, options), f"{scratch}/datasets")
+        settled, versions = replace(hub, datasets=requested), requested.select(_VERSION)
+        pending = requested.join(tables.read(MANIFEST), _VERSION, "anti") if resume else requested
+        for dataset_ids in _stages(pending, images_per_commit):
+            with tables.update() as folder:
+                exported = _export_into(settled.only(dataset_ids), folder, options)
+                MANIFEST.put(_manifest(exported).join(versions, "dataset_id"), folder)
+            logger.info("exported %d datasets to %s", len(dataset_ids), folder)
+    return tables.read(MANIFEST).join(hub.datasets, "dataset_id", "semi")
 
 
 def _export_into(hub: Hub, folder: str, options: ExportOptions) -> Prepared:
@@ -133,15 +136,20 @@ def _export_into(hub: Hub, folder: str, options: ExportOptions) -> Prepared:
     return replace(prepared, archives=archives)
 
 
-def _fingerprint(options: ExportOptions) -> Column:
-    return F.md5(F.to_json(F.struct(*HUB_DATASETS.names, F.lit(repr(options)))))
+def _describe_requests(hub: Hub, options: ExportOptions) -> DataFrame:
+    """The settled datasets with their ``n_images``, and a ``fingerprint`` of all that counts."""
+    contents = hub.rows.groupBy("dataset_id").agg(
+        F.count("*").alias("n_images"), F.bit_xor(F.xxhash64(*HUB_IMAGES.names)).alias("digest")
+    )
+    inputs = F.struct(*HUB_DATASETS.names, "subfolder", "n_images", "digest", F.lit(repr(options)))
+    requested = settle_folders(hub.datasets).join(contents, "dataset_id", "left")
+    return requested.withColumn("fingerprint", F.md5(F.to_json(inputs))).fillna({"n_images": 0})
 
 
-def _stages(pending: DataFrame, rows: DataFrame, images_per_commit: int) -> Iterator[list[str]]:
+def _stages(pending: DataFrame, images_per_commit: int) -> Iterator[list[str]]:
     """Cut the caller's list of datasets into stages. Only an id and a count each are fetched."""
-    sizes = pending.join(rows.groupBy("dataset_id").count(), "dataset_id", "left").fillna(0)
     stage, n_images = [], 0
-    for dataset_id, size in sorted(sizes.select("dataset_id", "count").collect()):
+    for dataset_id, size in sorted(pending.select("dataset_id", "n_images").collect()):
         stage.append(dataset_id)
         n_images += size
         if n_images >= images_per_commit:

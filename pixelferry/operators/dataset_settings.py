@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ from pixelferry.model import ROW_KEY, Hub
 from pixelferry.operators.categories import category_counts, with_index_base
 from pixelferry.operators.positions import rows_at
 
+# What an export puts after a folder's name to name its tars, and a file in that folder.
+_TAR_SUFFIX = r"(\.\d{5,}-\d+)?\.tar\z"
+_FILE_SUFFIX = rf"/([^/]*\.(?i:{'|'.join(names.IMAGE_SUFFIXES)})|\w+_annotations\.parquet)\z"
+_LONGEST_TAR_SUFFIX = ".00000-000.tar"
+
 
 def wants_classes() -> Column:
     """Whether a dataset's arguments ask for class labels."""
@@ -57,31 +64,60 @@ def check_limits(hub: Hub) -> DataFrame:
     return hub.datasets.join(last_rows, "dataset_id", "left").withColumn("refused", refused)
 
 
+def settle_folders(datasets: DataFrame) -> DataFrame:
+    """Add each dataset's ``subfolder``, and whether that is a substitute for the one it asks for.
+
+    A folder cannot be had if it is illegal, if another dataset asks for it too, or if it lies where
+    another dataset's tar, image or annotations may be written. That depends on the whole list, so a
+    list that is exported in stages is settled first. One that is settled already stays as it is.
+    """
+    if "subfolder" in datasets.columns:
+        return datasets
+    path = F.col("subfolder")
+    asked = datasets.withColumn("subfolder", names.tidy_path(requested_subfolder()))
+    segments = F.split(path, "/")
+    leading = F.transform(segments, lambda _, at: F.array_join(F.slice(segments, 1, at + 1), "/"))
+    owner = F.regexp_replace("leading", f"{_TAR_SUFFIX}|{_FILE_SUFFIX}", "")
+    in_the_way = (
+        asked.select("dataset_id", F.explode(leading).alias("leading"))
+        .select("dataset_id", F.nullif(owner, F.col("leading")).alias("subfolder"))
+        .join(asked.select("subfolder"), "subfolder", "semi")
+        .select("dataset_id", F.lit(True).alias("in_the_way"))
+        .distinct()
+    )
+    is_usable = (
+        names.is_legal_path(path)
+        & names.is_legal_path(F.concat(path, F.lit(_LONGEST_TAR_SUFFIX)))
+        & (F.count("*").over(Window.partitionBy(path)) == 1)
+        & F.col("in_the_way").isNull()
+    )
+    settled = F.when(is_usable, path).otherwise(names.safe_name(F.col("dataset_id")))
+    return asked.join(in_the_way, "dataset_id", "left").select(
+        *datasets.columns, settled.alias("subfolder"), (~is_usable).alias("is_substitute")
+    )
+
+
 def resolve_settings(hub: Hub) -> DataFrame:
     """One row per dataset: its folder, upload name, limit, index base and lists of names.
 
     The index base is judged on the rows that the limit keeps. ``problem`` tells why a dataset
     will not be treated as its arguments ask. Only ids and categories are read.
     """
-    limited = check_limits(hub)
+    limited = check_limits(replace(hub, datasets=settle_folders(hub.datasets)))
     # A category is among the kept rows if its first row is, so rows are folded before the join.
     kept_categories = (
         category_counts(hub.rows, F.min("row_id").alias("row_id"))
         .join(limited.where(has_category_names()), "dataset_id")
         .where(is_within_limit())
     )
-    subfolder = requested_subfolder()
-    is_shared = F.count("*").over(Window.partitionBy(subfolder)) > 1
-    is_usable = names.is_legal_path(subfolder) & ~is_shared
-    substitute = names.safe_name(F.col("dataset_id"))
     problem = (
         F.when(F.col("refused"), "num_images is negative or exceeds the number of images")
         .when(wants_boxes() & ~has_category_names(), "bbox_key is set without bbox_label_names")
-        .when(~is_usable, "the requested folder is illegal or shared with another dataset")
+        .when(F.col("is_substitute"), "the requested folder is illegal or used by another dataset")
     )
     return with_index_base(limited, kept_categories).select(
         "dataset_id",
-        names.images_folder(F.when(is_usable, subfolder).otherwise(substitute)).alias("folder"),
+        names.images_folder(F.col("subfolder")).alias("folder"),
         upload_name().alias("upload_name"),
         "num_images",
         "last_row_id",
