@@ -8,7 +8,9 @@ import sys
 
 from pyspark import cloudpickle
 
+from pixelferry.jobs.class_folders import import_class_folders
 from pixelferry.jobs.export import ExportOptions, export_bundles, export_many
+from pixelferry.jobs.issue_feedback import attach_issues
 from pixelferry.jobs.load import load_archives, read_loaded_store
 from pixelferry.jobs.prepare import prepare_dataset, prepare_datasets, prepare_images
 from pixelferry.jobs.publish import fetch_dataset, publish
@@ -17,7 +19,7 @@ from pixelferry.operators.catalog import Search, current_entries, search
 from pixelferry.operators.enrichment import enrich
 from pixelferry.session import build_session
 from pixelferry.sinks.tar_shards import ShardSize
-from pixelferry.sources.hub_folders import read_hub_folders
+from pixelferry.sources.hub_folders import read_flat_shards, read_hub_folders
 from pixelferry.sources.hub_frames import hub_from_frames, union_splits
 from pixelferry.sources.published import read_published
 from pixelferry.sources.store_database import read_store_database
@@ -30,6 +32,7 @@ __all__ = [
     "Search",
     "ShardSize",
     "Store",
+    "attach_issues",
     "build_session",
     "current_entries",
     "enrich",
@@ -37,11 +40,13 @@ __all__ = [
     "export_many",
     "fetch_dataset",
     "hub_from_frames",
+    "import_class_folders",
     "load_archives",
     "prepare_dataset",
     "prepare_datasets",
     "prepare_images",
     "publish",
+    "read_flat_shards",
     "read_hub",
     "read_hub_folders",
     "read_loaded_store",

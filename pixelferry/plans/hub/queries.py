@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelferry.jobs import convert, export, pack, prepare
+from pixelferry.jobs import convert, export, issue_feedback, pack, prepare
 from pixelferry.jobs.transfer import transfer
 from pixelferry.model import FILE_KEY, ROW_KEY, Hub
 from pixelferry.operators import (
@@ -22,10 +22,10 @@ from pixelferry.operators import (
 )
 from pixelferry.operators.frames import union_all
 from pixelferry.plans import choose_output
-from pixelferry.scale import of_unknown_size
+from pixelferry.scale import broadcast_if_small, of_unknown_size
 from pixelferry.schemas import BOX_COLUMNS
 from pixelferry.sinks.tables import materialize
-from pixelferry.sources.tables import read_hub, read_table
+from pixelferry.sources.tables import read_hub, read_store, read_table
 
 
 def prepare_plain_images(
@@ -80,9 +80,8 @@ def export_classification_bundles(
     """Export the classification datasets as bundles, and read their annotations back."""
     output = choose_output(spark, output, "bundles")
     exported = export.export_bundles(_classification_hub(spark, data_dir), output)
-    sizes = bundle_contents.archived_sizes(exported.archives.select("shard", "location"))
-    labels = _archived_annotations(exported, "image")
-    return labels.join(of_unknown_size(sizes), ["filename", "shard"], "left").select(
+    labels = bundle_contents.archived_labels_with_sizes(_shards(exported))
+    return _with_kept_names(labels, exported).select(
         "dataset_id", "kept_name", "filename", "label", "image_width", "image_height"
     )
 
@@ -98,7 +97,8 @@ def export_detection_bundles(
     output = choose_output(spark, output, "bundles")
     options = export.ExportOptions(annotated_only=True)
     exported = export.export_bundles(hub.ignoring("num_images", "label_key"), output, options)
-    boxes = _archived_annotations(exported, "object")
+    boxes = bundle_contents.archived_annotations(_shards(exported), "object")
+    boxes = _with_kept_names(boxes, exported)
     return boxes.select("dataset_id", "kept_name", "filename", *BOX_COLUMNS, "label")
 
 
@@ -117,8 +117,10 @@ def export_splits_locally(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Copy and archive every dataset unconverted, with the checksum of each archived file."""
-    copied = pack.copy_splits(_rows(spark, data_dir), choose_output(spark, output, "copies"))
-    checksums = bundle_contents.archived_checksums(copied.archives.select("folder", "location"))
+    output = choose_output(spark, output, "copies")
+    copied = pack.copy_splits(_rows(spark, data_dir), output, is_scan=True)
+    archives = copied.archives.select("folder", "location", "file_bytes")
+    checksums = bundle_contents.archived_checksums(archives)
     saved = preparation.is_saved()
     checksums = of_unknown_size(checksums.select(*FILE_KEY, "file_md5"))
     verified = copied.rows.where(saved).join(checksums, FILE_KEY, "left")
@@ -136,11 +138,26 @@ def hub_to_published_round_trip(
     return transfer(hub, choose_output(spark, output, "transfer"))
 
 
+def attach_issues_to_hub_rows(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Write the hub datasets with the issues that the store found, matched by file name."""
+    store, uploads = read_store(spark, data_dir), read_table(spark, data_dir, "store_datasets")
+    output = choose_output(spark, output, "flagged-datasets")
+    rows = _rows(spark, data_dir)
+    return issue_feedback.attach_issues(rows, store, uploads, output, is_scan=True).rows
+
+
 def first_n_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each dataset's ``num_images`` keeps; none if the limit is impossible."""
+    """The rows that each dataset's ``num_images`` keeps, or one ``refused`` row if it cannot."""
     hub = read_hub(spark, data_dir)
-    limited = hub.rows.join(dataset_settings.check_limits(hub), "dataset_id")
-    return limited.where(dataset_settings.is_within_limit()).select(*ROW_KEY, "split", "image.path")
+    limits = dataset_settings.check_limits(hub)
+    limits = limits.select("dataset_id", "num_images", "last_row_id", "refused")
+    limits = materialize(limits, "limits")
+    kept = hub.rows.join(broadcast_if_small(limits), "dataset_id")
+    kept = kept.where(dataset_settings.is_within_limit())
+    refused = limits.where("refused").select("dataset_id", "refused")
+    return union_all(kept.select(*ROW_KEY, "split", "image.path", "refused"), refused)
 
 
 def assign_image_filename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,13 +178,19 @@ def decode_object_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The image annotation table of each classification dataset, without touching an image."""
+    """The image annotations of each classification dataset, before any image is checked.
+
+    No image is read. An export writes these rows, less those whose image it quarantines.
+    """
     rows = _sound_rows(_classification_hub(spark, data_dir))
     return annotations.image_annotations(rows, *ROW_KEY)
 
 
 def object_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat box table of each detection dataset, without touching an image."""
+    """The flat box rows of each detection dataset, before any image is checked.
+
+    No image is read. An export writes these rows, less those whose image it quarantines.
+    """
     hub = _detection_hub(spark, data_dir).where(dataset_settings.wants_boxes())
     return annotations.object_annotations(_sound_rows(hub), *ROW_KEY)
 
@@ -268,18 +291,18 @@ def _detection_hub(spark: SparkSession, data_dir: str) -> Hub:
 
 
 def _labelled_rows(hub: Hub) -> DataFrame:
-    settings = materialize(dataset_settings.resolve_settings(hub), "settings")
-    return preparation.label_rows(hub.rows, settings)
+    return preparation.label_rows(hub.rows, dataset_settings.resolve_settings(hub), hub.datasets)
 
 
 def _sound_rows(hub: Hub) -> DataFrame:
     return _labelled_rows(hub).where(F.col("fault").isNull())
 
 
-def _archived_annotations(exported: prepare.Prepared, kind: str) -> DataFrame:
-    """What the written tars say, with the ``kept_name`` of each file."""
-    archives = exported.archives.select("dataset_id", "shard", "location")
+def _shards(exported: prepare.Prepared) -> DataFrame:
+    return exported.archives.select("dataset_id", "shard", "location", "file_bytes")
+
+
+def _with_kept_names(archived: DataFrame, exported: prepare.Prepared) -> DataFrame:
     saved = exported.rows.where(preparation.is_saved())
     files = saved.select("dataset_id", "filename", "kept_name")
-    rows = bundle_contents.archived_annotations(archives, kind)
-    return rows.join(files, ["filename", "dataset_id"], "left")
+    return archived.join(files, ["filename", "dataset_id"], "left")

@@ -130,6 +130,7 @@ TABLES = {
     "saved_files": SAVED_FILES,
     "saved_boxes": SAVED_BOXES,
     "bundle_archives": BUNDLE_ARCHIVES,
+    "unpacked_files": SAVED_FILES,
 }
 
 # The annotation files that the store accepts in a bundle, and their columns, by kind.

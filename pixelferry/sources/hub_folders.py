@@ -1,4 +1,8 @@
-"""Reads datasets from the hub's file layout: ``<dataset id>/<configuration>/<split>/*.parquet``."""
+"""Reads datasets from the hub's layouts of Parquet files::
+
+    <dataset id>/<configuration>/<split>/*.parquet
+    <dataset id>/train-00000-of-00004.parquet
+"""
 
 from __future__ import annotations
 
@@ -7,21 +11,23 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pixelferry.model import DatasetSpec, Hub
-from pixelferry.scale import broadcast_if_small
-from pixelferry.schemas import HUB_IMAGES, LONG, STRING, record
+from pixelferry.scale import broadcast_if_small, deal_by_bytes
+from pixelferry.schemas import HUB_IMAGES, LONG, STRING, extended, record
 from pixelferry.session import qualify, task_count
 from pixelferry.sinks.tables import materialize
 from pixelferry.sources.expansion import expand_rows
+from pixelferry.sources.folders import list_files
 from pixelferry.sources.hub_frames import (
     SPLIT_ORDER,
     common_columns,
@@ -35,6 +41,11 @@ from pixelferry.storage import Folder, split_location
 DEFAULT_CONFIG = "default"
 
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
+# Groups: split, shard number and shard count. The hub may add a checksum to the name.
+_FLAT_SHARD = r"\A(?:data/)?(\w+)-(\d{5,9})-of-(\d{5,9})(?:-[0-9a-f]+)?\.parquet\z"
+# Spark's readers pass over what starts with one of these characters.
+_HIDDEN = r"(\A|/)[._]"
+_BATCH_ROWS = 128
 
 
 def config_folder(spec: DatasetSpec) -> str:
@@ -48,7 +59,17 @@ def split_rank(split: Column) -> Column:
     return F.when(place > 0, place).otherwise(len(SPLIT_ORDER) + 1)
 
 
-def read_hub_folders(spark: SparkSession, root: str, specs: Sequence[DatasetSpec]) -> Hub:
+def path_in_dataset(folders: Mapping[str, str]) -> Column:
+    """The ``path`` of a listed file, less the folder of its dataset."""
+    return F.substr("path", F.length(_look_up(folders, F.col("dataset_id"))) + 2)
+
+
+def read_hub_folders(
+    spark: SparkSession,
+    root: str,
+    specs: Sequence[DatasetSpec],
+    folders: Mapping[str, str] | None = None,
+) -> Hub:
     """Load the named configuration of each dataset, with all its splits concatenated.
 
     ``row_id`` is the row's position in its dataset, from 0. It comes from the row counts in the
@@ -56,52 +77,116 @@ def read_hub_folders(spark: SparkSession, root: str, specs: Sequence[DatasetSpec
     does not give are taken from the footers too. A split's folder may be called ``<split>`` or
     ``split=<split>``, and its files are read in the order of their names.
 
+    Args:
+        folders: Each dataset's folder of splits below ``root``, by default :func:`config_folder`.
+
     Raises:
         FileNotFoundError: A dataset has no folder for the configuration.
         ValueError: A file lacks a named column, or a dataset's files disagree on its classes.
     """
     root = qualify(spark, root)
-    files = materialize(_describe_files(spark, root, specs), "hub-files")
+    folders = folders or {spec.dataset_id: config_folder(spec) for spec in specs}
+    below = path_in_dataset(folders)
+    files = list_files(spark, root, folders, fan_out_levels=1)
+    files = files.where(below.endswith(".parquet") & ~below.rlike(_HIDDEN))
+    _refuse(files.where(F.size(F.split(below, "/")) != 2), "does not lie in the folder of a split")
+    name = F.regexp_extract(below, r"\A(?:split=)?([^/]*)", 1)
+    split = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    specs = [replace(spec, config_name=spec.config_name or DEFAULT_CONFIG) for spec in specs]
+    hub = _load(files.withColumns({"split": split, "number": F.lit(0)}), root, specs, folders, 2)
+    return replace(hub, rows=hub.rows.drop("shard"))
+
+
+def read_flat_shards(
+    spark: SparkSession,
+    root: str,
+    specs: Sequence[DatasetSpec],
+    folders: Mapping[str, str] | None = None,
+) -> Hub:
+    """:func:`read_hub_folders` for shards whose names give their split and their order.
+
+    They lie in a dataset's folder or in its subfolder ``data``. Other files are passed over. Each
+    row also has the name of its ``shard``.
+
+    Args:
+        folders: Each dataset's folder below ``root``, by default its id.
+
+    Raises:
+        ValueError: Also if a split lacks some of the shards that their names announce.
+    """
+    root = qualify(spark, root)
+    folders = folders or {spec.dataset_id: spec.dataset_id for spec in specs}
+    below = path_in_dataset(folders)
+    split, number, count = (F.regexp_extract(below, _FLAT_SHARD, group) for group in (1, 2, 3))
+    files = (
+        list_files(spark, root, folders, fan_out_levels=0)
+        .where(below.rlike(_FLAT_SHARD))
+        .withColumns({"split": split, "number": number.cast("int"), "of": count.cast("int")})
+    )
+    n_numbers = F.count_distinct(F.when(F.col("number") < F.col("of"), F.col("number")))
+    is_whole = (F.count("*") == n_numbers) & (F.min("of") == n_numbers) & (F.max("of") == n_numbers)
+    splits = files.groupBy("dataset_id", "split").agg(
+        F.min("path").alias("path"), is_whole.alias("is_whole")
+    )
+    _refuse(splits.where("NOT is_whole"), "belongs to a split with missing or surplus shards")
+    return _load(files, root, specs, folders, 1)
+
+
+def _refuse(files: DataFrame, complaint: str) -> None:
+    path = files.select(F.min("path")).first()[0]
+    if path is not None:
+        raise ValueError(f"{path} {complaint}")
+
+
+def _look_up(mapping: Mapping[str, str], key: Column) -> Column:
+    return F.from_json(F.lit(json.dumps(dict(mapping))), "map<string, string>")[key]
+
+
+def _load(
+    files: DataFrame,
+    root: str,
+    specs: Sequence[DatasetSpec],
+    folders: Mapping[str, str],
+    depth: int,
+) -> Hub:
+    """The hub of listed files with ``split`` and ``number``, lying ``depth`` deep in a folder."""
+    spark = files.sparkSession
+    files = materialize(_with_footers(files, root, specs), "hub-files")
     layouts = _layouts(files, {spec.dataset_id: spec for spec in specs}, root)
+    hidden = files.where(F.col("path").rlike(_HIDDEN))
+    has_hidden = not hidden.isEmpty()
 
-    completed, alike = [], defaultdict(list)
+    completed, alike = [], defaultdict(dict)
     for spec in specs:
         schema, class_names = layouts.get(spec.dataset_id, (None, None))
         if schema is not None:
-            alike[schema, tuple(source_columns(spec).values())].append(spec)
-        config_name = spec.config_name or DEFAULT_CONFIG
-        class_names = spec.class_names or class_names
-        completed.append(replace(spec, config_name=config_name, class_names=class_names))
-
-    rows = empty_table(spark, HUB_IMAGES)
-    if alike:
-        scans = [_scan(spark, root, schema, group) for (schema, _), group in alike.items()]
+            columns = tuple(source_columns(spec).items())
+            alike[schema, columns][folders[spec.dataset_id]] = spec.dataset_id
+        completed.append(replace(spec, class_names=spec.class_names or class_names))
+
+    scans = []
+    for (schema, columns), owners in alike.items():
+        parts = [_scan(spark, root, schema, owners, depth)]
+        if has_hidden:
+            own = hidden.where(F.col("dataset_id").isin(*owners.values()))
+            parts.append(_read_hidden(own, root, schema))
+        for part in parts:
+            scans.append(part.select("_at.*", *common_columns(schema, dict(columns))))
+    rows = empty_table(spark, extended(HUB_IMAGES, shard=STRING))
+    if scans:
         rows = (
             reduce(DataFrame.unionByName, scans)
             .join(broadcast_if_small(_first_positions(files)), ["path", "dataset_id"])
             .withColumn("row_id", F.col("first_position") + F.col("row_index"))
+            .select(*HUB_IMAGES.names, F.substring_index("path", "/", -1).alias("shard"))
         )
-    return Hub(rows.select(HUB_IMAGES.names), specs_table(spark, completed))
+    return Hub(rows, specs_table(spark, completed))
 
 
-def _describe_files(spark: SparkSession, root: str, specs: Sequence[DatasetSpec]) -> DataFrame:
-    """A row per data file, with its split, its number of rows and its ``layout`` as JSON."""
+def _with_footers(files: DataFrame, root: str, specs: Sequence[DatasetSpec]) -> DataFrame:
+    """Add each file's number of rows and its ``layout`` as JSON."""
     folder = Folder(root)
-    folders = {spec.dataset_id: config_folder(spec) for spec in specs}
     columns = {spec.dataset_id: source_columns(spec) for spec in specs}
-    for dataset_id, relative in folders.items():
-        if not folder.exists(relative):
-            raise FileNotFoundError(f"dataset {dataset_id} has no folder {root}/{relative}")
-
-    def list_splits(dataset_id: str) -> Iterator[tuple]:
-        for path, is_folder in folder.list(folders[dataset_id], recursive=True):
-            split, *below = path[len(folders[dataset_id]) + 1 :].split("/")
-            hidden = any(name[0] in "._" for name in (split, *below))
-            if is_folder or hidden or not path.endswith(".parquet"):
-                continue
-            if len(below) != 1:
-                raise ValueError(f"{root}/{path} does not lie directly in the folder of a split")
-            yield dataset_id, unquote(split.removeprefix("split=")), path
 
     def read_footer(dataset_id: str, path: str) -> Iterator[tuple]:
         with folder.open(path) as source:
@@ -112,12 +197,9 @@ def _describe_files(spark: SparkSession, root: str, specs: Sequence[DatasetSpec]
         layout = [from_arrow_schema(used).toNullable().jsonValue(), names]
         yield dataset_id, path, footer.num_rows, json.dumps(layout)
 
-    tasks = task_count(spark)
-    datasets = specs_table(spark, specs).select("dataset_id")
-    listed = record(dataset_id=STRING, split=STRING, path=STRING)
-    files = expand_rows(datasets, ["dataset_id"], list_splits, listed).repartition(tasks, "path")
     described = record(dataset_id=STRING, path=STRING, n_rows=LONG, layout=STRING)
-    return expand_rows(files, ["dataset_id", "path"], read_footer, described)
+    dealt = files.repartition(task_count(files.sparkSession), "path")
+    return expand_rows(dealt, ["dataset_id", "path"], read_footer, described)
 
 
 def _class_names(metadata: Mapping[bytes, bytes], column: str) -> list[str] | None:
@@ -154,27 +236,49 @@ def _layouts(
 
 def _first_positions(files: DataFrame) -> DataFrame:
     """The position in its dataset of each file's first row."""
-    in_order = Window.partitionBy("dataset_id").orderBy(split_rank(F.col("split")), "split", "path")
-    earlier_rows = F.sum("n_rows").over(in_order) - F.col("n_rows")
-    return files.select("path", "dataset_id", "split", earlier_rows.alias("first_position"))
+    order = [split_rank(F.col("split")), "split", "number", "path"]
+    earlier_rows = F.sum("n_rows").over(Window.partitionBy("dataset_id").orderBy(order))
+    first_position = (earlier_rows - F.col("n_rows")).alias("first_position")
+    return files.select("path", "dataset_id", "split", first_position)
 
 
 def _scan(
-    spark: SparkSession, root: str, schema: StructType, specs: Sequence[DatasetSpec]
+    spark: SparkSession, root: str, schema: StructType, owners: Mapping[str, str], depth: int
 ) -> DataFrame:
-    """One scan over datasets whose files have the same columns.
+    """One scan over folders whose files have the same columns, with where each row is ``_at``.
 
-    ``dataset_id`` is taken from the path, so that Spark answers a filter on it by skipping files.
+    The dataset is taken from the path, so that Spark answers a filter on it by skipping files.
     """
-    locations = [f"{root}/{config_folder(spec)}" for spec in specs]
+    locations = [f"{root}/{folder}" for folder in owners]
     rows = read_parquet(
         spark, schema, *locations, recursiveFileLookup="true", pathGlobFilter="*.parquet"
     )
     encoded = F.regexp_replace("_metadata.file_path", "^[^/]*:(//[^/]*)?", "")
     absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    relative = F.substr(absolute, F.lit(len(split_location(root)[2]) + 2))
-    dataset_id = F.try_url_decode(F.regexp_replace(relative, r"(/[^/]*){3}\z", ""))
-    columns = common_columns(schema, source_columns(specs[0]))
-    return rows.select(
-        relative.alias("path"), dataset_id.alias("dataset_id"), "_metadata.row_index", *columns
-    )
+    path = F.substr(absolute, F.lit(len(split_location(root)[2]) + 2))
+    parent = F.regexp_replace(path, rf"(/[^/]*){{{depth}}}\z", "")
+    below = {f"{folder}/data": owner for folder, owner in owners.items()}
+    dataset_id = _look_up(below | owners, parent)
+    if depth == 1:
+        rows = rows.where(F.col("_metadata.file_name").rlike(_FLAT_SHARD))
+    at = F.struct(path.alias("path"), dataset_id.alias("dataset_id"), "_metadata.row_index")
+    return rows.where(~path.rlike(_HIDDEN)).withColumn("_at", at)
+
+
+def _read_hidden(files: DataFrame, root: str, schema: StructType) -> DataFrame:
+    """:func:`_scan` for listed files that Spark would pass over, such as a split ``_extra``."""
+    folder, stored = Folder(root), to_arrow_schema(schema)
+    at = record(path=STRING, dataset_id=STRING, row_index=LONG)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            with folder.open(file["path"]) as source:
+                start = 0
+                for rows in pq.ParquetFile(source).iter_batches(_BATCH_ROWS, columns=stored.names):
+                    places = [pa.repeat(file[name], len(rows)) for name in at.names[:2]]
+                    places.append(pa.array(np.arange(start, start + len(rows))))
+                    located = pa.StructArray.from_arrays(places, at.names)
+                    yield rows.cast(stored).append_column("_at", located)
+                    start += len(rows)
+
+    return deal_by_bytes(files).mapInArrow(read, extended(schema, _at=at))

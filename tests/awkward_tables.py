@@ -47,7 +47,29 @@ COORDINATES = [0.0, 1.0, 2.5, 3.0, 5.0, 12.0, 30.0, 40.0] * 3 + [-4.5, 1e12, NAN
 
 def awkward_tables(seed=1):
     draw = random.Random(seed)
-    return {**_hub(draw), **_catalog(draw), **_store(draw), **_saved(draw), **_archives(draw)}
+    tables = {**_hub(draw), **_catalog(draw), **_store(draw), **_saved(draw), **_archives(draw)}
+    return {**tables, "unpacked_files": _unpacked_files()}
+
+
+def _unpacked_files():
+    labels = parquet(label=["cat", None, "cat"], more=[1, 2, 3], filename=["a", None, "a"])
+    boxes = box_table(("a", 1, 0.5, None, NAN, None), ("b", 2**60, -INF, None, 4.0, None))
+    contents = {
+        "_a/.b=1/%20[1]/image_annotations.parquet": labels,
+        "_a/.b=1/%20[1]/object_annotations.parquet": boxes,
+        "cut/image_annotations.parquet": labels[:-9],
+        "cut/object_annotations.parquet": b"",
+        "cut/Image_annotations.parquet": labels,
+        "typed/image_annotations.parquet": parquet(filename=[b"a"], label=["cat"]),
+        "typed/object_annotations.parquet": box_table(("a", "1", 2, 3, 4, "ear")),
+    }
+    for part in ("0.parquet", "_1.parquet", ".2.parquet", "3.parquet.tmp", "deep/4.parquet"):
+        contents[f"parts/object_annotations.parquet/{part}"] = boxes
+    contents["parts/object_annotations.parquet/image_annotations.parquet"] = labels
+    return [
+        {"folder": path.rpartition("/")[0], "filename": path.rpartition("/")[2], "content": content}
+        for path, content in contents.items()
+    ]
 
 
 def _hub(draw):

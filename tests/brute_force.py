@@ -6,6 +6,7 @@ import hashlib
 import io
 import json
 import math
+import re
 import tarfile
 from collections import Counter, defaultdict
 from types import SimpleNamespace
@@ -179,6 +180,35 @@ def described_files(data_dir):
         yield file["folder"], name, len(content), md5(content), has_suffix(name), *size
 
 
+def linked_images(data_dir):
+    """Without generated names."""
+    files = {(f["folder"], f["filename"]): f["content"] for f in load(data_dir, "saved_files")}
+    named = {(box["folder"], box["filename"]) for box in load(data_dir, "saved_boxes")}
+    for key in named | files.keys():
+        facts = pictures.facts(files.get(key))
+        status = "saved" if facts else "bad_image" if key in files else "missing"
+        checksum = md5(files[key]) if key in files else None
+        kept_name = key[1] if has_suffix(key[1]) else None
+        yield *key, kept_name, status, checksum, *(facts or [None] * 4)[2:]
+
+
+def saved_annotations(data_dir):
+    kinds = {f"{kind}_annotations.parquet": kind for kind in COLUMNS}
+    for file in load(data_dir, "unpacked_files"):
+        folder, name = file["folder"], file["filename"]
+        is_part = name.endswith(".parquet") and name[0] not in "._"
+        kind = kinds.get(name) or (is_part and kinds.get(folder.rpartition("/")[2]))
+        try:
+            table = pq.read_table(io.BytesIO(file["content"])).select(COLUMNS[kind])
+        except (KeyError, OSError, ValueError):
+            continue
+        wanted = defaultdict(lambda: "string", dict.fromkeys(BOX, "^u?int|float|double"))
+        if all(re.search(f"null|{wanted[c.name]}", str(c.type)) for c in table.schema):
+            for place, row in enumerate(table.to_pylist()):
+                box = (None if row.get(side) is None else float(row[side]) for side in BOX)
+                yield f"{folder}/{name}", place, kind, row["filename"], *box, row["label"]
+
+
 def bundles(data_dir):
     """Each archive with its ``members`` in order, its ``files`` by name and its ``tables``."""
     for row in load(data_dir, "bundle_archives"):

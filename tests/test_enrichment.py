@@ -9,13 +9,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pixelferry import enrich, fetch_dataset, publish, read_published, read_store, schemas
+from pixelferry import (
+    attach_issues,
+    enrich,
+    fetch_dataset,
+    publish,
+    read_published,
+    read_store,
+    schemas,
+)
 from pixelferry.jobs import publish as jobs
 from pixelferry.operators.enrichment import conform
+from pixelferry.plans.store.queries import publish_user_labels
 from pixelferry.sinks.versions import VersionedOutput
 from pixelferry.sources.published import published_folders
 from tests.compare import assert_rows
-from tests.tables import CUTOFF, image, issue, label, parquet, store
+from tests.tables import CUTOFF, at, frame, hub_row, image, issue, label, parquet, store
 
 BOX = [147, 201, 33, 111]
 
@@ -78,6 +87,26 @@ def test_publishing_again_replaces_only_the_datasets_given(spark, small_store, o
     publish(enrich(store(spark, [image("new")])), output)
     published = read_published(spark, output).select("dataset_id", "image_uri")
     assert_rows(published, [("d", "new.jpg"), ("other", "elsewhere.jpg")])
+    versions = VersionedOutput(spark, output)
+    in_force = [Path(folder).name for folder in versions.folders()]
+    assert in_force == ["dataset_id=other", "dataset_id=d"]
+    assert versions.obsolete_folders() == [str(shards[0].parent)]
+
+    publish(enrich(store(spark, [image("newer", "other")])), output)
+    assert versions.obsolete_folders() == [str(shards[0].parents[2])]
+
+
+def test_published_files_hold_only_the_labels_of_users(spark, awkward_dir, output):
+    listed = publish_user_labels(spark, awkward_dir, output=output)
+    published = read_published(spark, output)
+    boxes = F.sort_array("object_labels.bbox_id")
+    expected = listed.select("dataset_id", "image_label", "bbox_ids").collect()
+    assert_rows(published.select("dataset_id", "image_label", boxes), expected)
+    labels = read_store(spark, awkward_dir).labels.collect()
+    made = {row.id for row in labels if row.source == "model"}
+    assert made and not made & {box for row in expected for box in row.bbox_ids}
+    shards = list(Path(output).rglob("*.parquet"))
+    assert shards and all(pq.read_schema(shard).names == schemas.EXPORT.names for shard in shards)
 
 
 def test_flattening_counts_a_repeated_image_once_and_checks_the_files(spark, small_store, output):
@@ -111,3 +140,29 @@ def test_detection_rows_give_their_labels_back(spark, awkward_dir, output):
     for row in exported.rows.collect():
         looked_up = [names[row.dataset_id, category] for category in row.objects.category]
         assert looked_up == [labels[box_id] for box_id in row.objects.id]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "99999"])
+def test_issues_reach_the_hub_rows_that_match_one_image(spark, configure, output, broadcast_limit):
+    configure({"spark.pixelferry.broadcastLimit": broadcast_limit})
+    names = ["a.jpg", "twice.jpg", "twice.jpg", "b.jpg", "gone.jpg", "a"]
+    rows = [hub_row(number, name, label=number) for number, name in enumerate(names)]
+    rows = frame(spark, "hub_images", [*rows, hub_row(6, dataset_id="local")])
+    uris = {"1": "s3://x/a.jpg", "2": "twice.jpg", "3": "x/b.jpg", "4": "y/b.jpg"}
+    images = [{**image(image_id), "original_uri": uri} for image_id, uri in uris.items()]
+    issues = [issue("1"), issue("1", "box"), issue("2"), issue("1", dataset_id="old")]
+    uploads = [
+        {"id": name, "hub_dataset_id": "ann/cats", "created_at": at(hours)}
+        for hours, name in enumerate(["old", "d"])
+    ]
+    uploads = frame(spark, "store_datasets", uploads)
+    feedback = attach_issues(rows, store(spark, images, issues=issues), uploads, output)
+
+    report = [("ann/cats", "d", 0, 1, 1, 3, 1, 2, 1), ("local", None, 1, 0, 0, 0, 0, 0, 0)]
+    assert_rows(feedback.report, report)
+    written = pq.read_table(Path(feedback.folder, "datasets"), partitioning=None)
+    written = spark.createDataFrame(written)
+    unchanged = ["row_id", "image", "label", "objects"]
+    assert_rows(written.select(unchanged), rows.select(unchanged).collect())
+    flagged = written.dropna(subset="issues").select("row_id", "status", "issues.bbox_id")
+    assert_rows(flagged, [(0, "matched", [None, "box"])])

@@ -12,13 +12,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pixelferry import DatasetSpec, enrich, read_hub_folders, read_store, read_store_database
+from pixelferry import (
+    DatasetSpec,
+    enrich,
+    import_class_folders,
+    prepare_datasets,
+    read_flat_shards,
+    read_hub_folders,
+    read_store,
+    read_store_database,
+)
+from pixelferry.jobs.unpack import gather_saved_annotations
 from pixelferry.model import IMAGE_KEY
 from pixelferry.operators.hub_audit import list_rows
-from pixelferry.sources import folders
+from pixelferry.sources import folders, store_database
 from pixelferry.sources.archives import is_annotation
 from pixelferry.sources.hub_frames import hub_from_frames, union_splits
 from pixelferry.sources.store_database import scan_dataset_table
+from tests import pictures
 from tests.compare import assert_rows, plan_of
 from tests.tables import box_table, parquet
 
@@ -80,6 +91,43 @@ def test_hub_folders_fail_clearly(spark, tmp_path):
         read_hub_folders(spark, tmp_path, [DatasetSpec("cats")])
 
 
+def test_flat_shards_are_ordered_by_their_names_and_can_be_prepared(spark, tmp_path, output):
+    shards = {
+        "data/train-00001-of-00002-0a1b.parquet": ["c"],
+        "data/train-00000-of-00002-ffff.parquet": ["b", "a"],
+        "_extra-00000-of-00001.parquet": ["f", "g"],
+        "Train-00000-of-00001.parquet": ["e"],
+        "test-00000-of-00001.parquet": ["d"],
+    }
+    for name, paths in shards.items():
+        write_shard(Path(output, "ann/cats", name), paths, "Images", "genre")
+    write_file(Path(output, "ann/cats/notes.parquet"), b"no shard")
+    hub = read_flat_shards(spark, output, [DatasetSpec("ann/cats", None, "Images", "genre")])
+    splits = ["train"] * 3 + ["test", "Train", "_extra", "_extra"]
+    assert_rows(hub.rows.select("row_id", "split", "image.path"), zip(range(7), splits, "bacdefg"))
+    prepared = prepare_datasets(hub, str(tmp_path / "prepared"))
+    assert_rows(prepared.rows.select("label_name"), [("manx",)] * 7)
+
+    write_shard(Path(output, "ann/cats/cut-00001-of-00002.parquet"), ["h"], "Images", "genre")
+    with pytest.raises(ValueError, match="cut-00001-of-00002.parquet belongs to a split with miss"):
+        read_flat_shards(spark, output, [DatasetSpec("ann/cats", None, "Images")])
+
+
+def test_class_folders_become_a_dataset_that_can_be_prepared(spark, tmp_path, output):
+    kept = ["train/b c/1.png", "train/b/2.jpg", "test/_a/3.JPG", "_x y/b/4.jpg"]
+    left_out = {"train/z/.5.jpg": "hidden", "train/z/6": "no_image_suffix"}
+    left_out |= dict.fromkeys(["train/7.jpg", "train/b/deep/8.jpg"], "not_in_a_class_folder")
+    for path in [*kept, *left_out]:
+        write_file(tmp_path / "ann/cats" / path, pictures.jpeg(2, 2))
+    imported = import_class_folders(spark, tmp_path, ["ann/cats"], output)
+
+    assert_rows(imported.left_out, [("ann/cats", f"ann/cats/{p}", r) for p, r in left_out.items()])
+    assert imported.hub.datasets.first().class_names == ["_a", "b", "b c"]
+    rows = prepare_datasets(imported.hub, str(tmp_path / "prepared")).rows.where("status = 'saved'")
+    paths = F.concat_ws("/", "split", "label_name", "filename")
+    assert_rows(rows.select("row_id", paths, "label"), zip(range(4), kept, [2, 1, 0, 1]))
+
+
 def test_splits_given_as_frames_are_numbered_in_the_same_order(spark):
     def split(*names):
         rows = [((b"", name),) for name in names]
@@ -101,7 +149,8 @@ def test_a_tree_is_read_without_missing_a_file(spark, output):
 
 def test_saved_annotation_tables_are_read_as_files_or_as_parts(spark, tmp_path):
     write_file(tmp_path / "a/object_annotations.parquet", box_table(("x", 1, 2, 3, 4, "ear")))
-    write_file(tmp_path / "b/image_annotations.parquet/0", parquet(filename=["y"], label=["cat"]))
+    labels = parquet(filename=["y"], label=["cat"])
+    write_file(tmp_path / "b/image_annotations.parquet/0.parquet", labels)
     write_file(tmp_path / "b/image_annotations.parquet/_SUCCESS", b"")
     entries = folders.read_annotation_files(spark, tmp_path)
     rows = entries.where(is_annotation()).select("folder", "kind", "filename", "height", "label")
@@ -109,6 +158,15 @@ def test_saved_annotation_tables_are_read_as_files_or_as_parts(spark, tmp_path):
     assert entries.dropna(subset="table_problem").count() == 0
 
 
+def test_unusable_annotation_files_are_reported(spark, tmp_path, output):
+    write_file(tmp_path / "in/a/image_annotations.parquet", parquet(filename=["y"], label=[7]))
+    write_file(tmp_path / "in/b/image_annotations.parquet", parquet(filename=["y"]))
+    gathered = gather_saved_annotations(spark, tmp_path / "in", output)
+    reasons = sorted(row.reason.partition(": ")[2] for row in gathered.quarantine.collect())
+    assert reasons == ["it has the wrong type for label", "it lacks label"]
+    assert gathered.rows.count() == 0
+
+
 @pytest.fixture(scope="module")
 def database(spark, awkward_dir):
     """The awkward store in a database inside this process, without a server or a port."""
@@ -118,7 +176,8 @@ def database(spark, awkward_dir):
     labels = store.labels.withColumn("bounding_box", F.to_json("bounding_box"))
     issues = store.issues.withColumn("confidence", F.col("confidence").cast("string"))
     for name, rows in {"images": store.images, "labels": labels, "image_issues": issues}.items():
-        keys = ", ".join(f"{key} VARCHAR(99)" for key in {"id", *IMAGE_KEY} & set(rows.columns))
+        compared = {"id", "type", *IMAGE_KEY} & set(rows.columns)
+        keys = ", ".join(f"{key} VARCHAR(99)" for key in compared)
         rows.write.option("createTableColumnTypes", keys).jdbc(f"{url};create=true", name)
     store.issue_types.write.jdbc(url, "issue_type")
     return url
@@ -136,3 +195,18 @@ def test_the_database_does_the_filtering_in_parallel(spark, database):
     plan = plan_of(rows)
     assert "*EqualTo(dataset_id,007)" in plan and "numPartitions=4" in plan
     assert ") Filter" not in plan
+
+
+def test_only_needed_columns_and_label_types_leave_the_database(spark, database, monkeypatch):
+    plans, save_table = {}, store_database.save_table
+
+    def recording(rows, location):
+        plans[Path(location).name] = plan_of(rows)
+        return save_table(rows, location)
+
+    monkeypatch.setattr(store_database, "save_table", recording)
+    read_store_database(spark, database, "it's")
+    assert "*In(type, [IMAGE,OBJECT])" in plans["labels"]
+    assert "created_at" not in "".join(plans.values())
+    whole = read_store_database(spark, database, "it's", columns={}, label_types=None)
+    assert whole.labels.where("type NOT IN ('IMAGE', 'OBJECT')").select("created_at").count() > 0
