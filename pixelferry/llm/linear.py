@@ -98,6 +98,7 @@ def fit_logistic(
     *,
     scales: np.ndarray,
     penalty: float,
+    fit_bias: bool = True,
 ) -> LinearModel:
     """Minimise cross-entropy plus a ridge penalty.
 
@@ -105,12 +106,13 @@ def fit_logistic(
         targets: Each row's probability of belonging to the class.
         importance: How many rows each row stands for; 0 leaves it out.
         scales: How far each hashed feature's weight is expected to lie from 0; 0 leaves it out.
+        fit_bias: Otherwise a row without features gets exactly the share of the class.
     """
     columns = np.flatnonzero(scales)
     used = features.only(columns)
     rows, places = used.rows.astype(np.intp), np.searchsorted(columns, used.columns)
     values = used.values * scales[used.columns]
-    extra = np.column_stack([*dense, np.ones(used.n_rows)])
+    extra = np.column_stack([*dense, np.full(used.n_rows, float(fit_bias))])
     # Without evidence the model falls back on the share of the class, not on even odds.
     prior = np.log((importance @ targets + 0.5) / (importance @ (1 - targets) + 0.5))
 

@@ -147,6 +147,7 @@ def fit_quality(
         np.ones(features.n_rows),
         scales=np.bincount(features.columns) >= _MIN_TEXTS_PER_FEATURE,
         penalty=_PENALTY,
+        fit_bias=False,
     )
     return QualityModel(labels, scorer)
 
