@@ -32,7 +32,7 @@ MAX_LABELLERS = 12
 _PRIOR_RIGHT, _PRIOR_WRONG = 4.0, 1.0
 _MAX_ITERATIONS = 500
 _MIN_TEXTS_PER_FEATURE = 5
-_PENALTY = 0.05
+_PENALTY = 0.005
 # Shares are taken of so many words more than a text has, since a short one shows little.
 _UNSEEN_WORDS = 10
 
@@ -152,19 +152,27 @@ def fit_quality(
     return QualityModel(labels, scorer)
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-    """Expectation-maximisation over patterns of votes, of which each occurs ``counts`` times."""
+def fit_label_model(
+    votes: np.ndarray, counts: np.ndarray, max_accuracy_on_bad: float = 0.5
+) -> LabelModel:
+    """Expectation-maximisation over patterns of votes, of which each occurs ``counts`` times.
+
+    Args:
+        max_accuracy_on_bad: A heuristic sees only some kinds of fault. Without this constraint,
+            those that see the commonest kind would together vouch for texts with any rarer one.
+    """
 
     def accuracy(texts: np.ndarray, right_vote: int) -> np.ndarray:
         right, cast = texts @ (votes == right_vote), texts @ (votes != ABSTAIN)
         return (right + _PRIOR_RIGHT) / (cast + _PRIOR_RIGHT + _PRIOR_WRONG)
 
-    # Each heuristic knows one kind of fault, so a majority vote would pass most bad texts.
+    # For the same reason, a majority vote would be a poor start.
     is_good = ((votes == BAD).sum(axis=1) < 2).astype(float)
     for _ in range(_MAX_ITERATIONS):
         good, bad = counts * is_good, counts * (1 - is_good)
         share = (good.sum() + 1) / (counts.sum() + 2)
-        model = LabelModel(float(share), accuracy(good, GOOD), accuracy(bad, BAD))
+        on_bad = np.minimum(accuracy(bad, BAD), max_accuracy_on_bad)
+        model = LabelModel(float(share), accuracy(good, GOOD), on_bad)
         previous, is_good = is_good, model.posterior(votes)
         if np.allclose(previous, is_good, rtol=0, atol=1e-9):
             break
