@@ -8,6 +8,7 @@ from itertools import accumulate
 from pixelferry.llm import markup
 from pixelferry.llm.markup import ARTICLE, FURNITURE, HEADER, MAIN, NAMED_FURNITURE, Element
 
+_HEADLINE_FACTOR = 3
 _MIN_MENU_LINKS = 3
 _TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
 
@@ -35,11 +36,14 @@ class Page:
         Where no article is marked, the content is where the text that does not recur lies. Inside
         it, prose that merely recurs, as a quotation does, stays unless it is ``site_wide``.
         """
-        unique = self._scale(without=_outermost(self._root, lambda e: e.hash in recurring))
+        template = _outermost(self._root, lambda element: element.hash in recurring)
+        # A headline with its prose is an article, even if the site has published it several times.
+        unique = self._scale(e for e in template if e.hash in site_wide or not _is_story(e))
         weigh = self._scale()
         contents = self._articles or [self._descend(unique if unique(self._root) else weigh)]
+        prose = markup.PROSE | _TABLE_PARTS if self._articles else markup.PROSE
         for content in contents:
-            template = list(_template_in(content, recurring, site_wide, unique))
+            template = list(_template_in(content, recurring, site_wide, unique, prose))
             # Where that would take most of an article, the site holds several versions of it.
             most = weigh(content) / 2 if self._articles else weigh(content)
             if sum(map(weigh, template)) < most:
@@ -55,9 +59,10 @@ class Page:
             if element.kind != NAMED_FURNITURE or 2 * weigh(element) <= weigh(self._root):
                 return element.kind in (FURNITURE, NAMED_FURNITURE)
             # A form or a "sidebar-layout" may wrap the whole page.
-            tags = {inner.tag for inner in _outermost(element, _is_landmark)}
-            is_all = weigh(element) >= 0.9 * weigh(self._root)
-            return not ("main" in tags or {"h1", "p"} <= tags or (is_all and "p" in tags))
+            if _is_story(element) or any(_outermost(element, lambda e: e.kind == MAIN)):
+                return False
+            is_all = weigh(element) == weigh(self._root)
+            return not (is_all and any(_outermost(element, lambda e: e.kind == ARTICLE)))
 
         furniture = set(_outermost(self._root, is_furniture))
         self._remove(furniture)
@@ -80,22 +85,34 @@ class Page:
     def _descend(self, weigh: Callable[[Element], int]) -> Element:
         """The innermost element with most of the weight that splits no run of prose."""
         element = self._main
+        headline = next((e for e in self._elements if e.tag == "h1" and weigh(e)), None)
+        breaks = [0, *accumulate(piece == markup.BREAK for piece in self._pieces)]
+
+        def has_headline(child: Element) -> bool:
+            return headline is not None and child.start <= headline.start < child.stop
+
+        def claim(child: Element) -> int:
+            # Prose beside the headline outweighs comments and adverts of several times its size.
+            if has_headline(child):
+                return _HEADLINE_FACTOR * (weigh(child) - weigh(headline))
+            return weigh(child)
+
         while element.children:
-            heaviest = max(element.children, key=weigh)
-            others = [child for child in element.children if child is not heaviest and weigh(child)]
-            is_series = heaviest.look not in ("div", *_TABLE_PARTS) and any(
-                other.look == heaviest.look for other in others
+            best = max(element.children, key=claim)
+            others = [child for child in element.children if child is not best and weigh(child)]
+            is_series = best.look not in ("div", *_TABLE_PARTS) and any(
+                other.look == best.look for other in others
             )
             if (
-                2 * weigh(heaviest) <= weigh(element)
-                or not any(child.tag in markup.BLOCKS for child in heaviest.children)
-                or weigh(element) > weigh(heaviest) + sum(map(weigh, others))
+                claim(best) <= sum(map(weigh, others))
+                or breaks[best.start] == breaks[best.stop]
+                or weigh(element) > weigh(best) + sum(map(weigh, others))
                 or is_series
-                or any(child.tag in markup.PROSE for child in [heaviest, *others])
-                or any(any(_outermost(other, lambda e: e.tag == "h1")) for other in others)
+                or any(child.tag in markup.PROSE for child in [best, *others])
+                or any(map(has_headline, others))
             ):
                 break
-            element = heaviest
+            element = best
         return element
 
     def _scale(self, without: Iterable[Element] = ()) -> Callable[[Element], int]:
@@ -141,21 +158,24 @@ def _template_in(
     recurring: Container[int],
     site_wide: Container[int],
     unique: Callable[[Element], int],
+    prose: Container[str],
 ) -> Iterator[Element]:
     pending = [content]
     while pending:
         children = pending.pop().children
-        looks_of_content = {child.look for child in children if unique(child)}
+        own = [child for child in children if unique(child)]
+        looks = {child.look for child in own}
         for child in children:
-            is_prose = child.tag in markup.PROSE | _TABLE_PARTS or child.look in looks_of_content
+            is_amid_its_like = child.look in looks and own[0].start <= child.start <= own[-1].start
+            is_prose = child.tag in prose or is_amid_its_like
             if child.hash in site_wide or (child.hash in recurring and not is_prose):
                 yield child
             else:
                 pending.append(child)
 
 
-def _is_landmark(element: Element) -> bool:
-    return element.tag in ("h1", "main", "p")
+def _is_story(element: Element) -> bool:
+    return {"h1", "p"} <= {e.tag for e in _outermost(element, lambda e: e.tag in ("h1", "p"))}
 
 
 def _is_menu(element: Element) -> bool:
