@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -15,9 +15,11 @@ from pixelferry.plans import Query, all_queries
 from pixelferry.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, queries: Mapping[str, Query] | None = None
+) -> None:
     """Run a command, by default the one on the process's command line."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(queries or all_queries()).parse_args(arguments))
     if "jar" in options:
         options["jar"].write_bytes(build_jar())
         return
@@ -31,10 +33,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: Mapping[str, Query]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pixelferry")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         text = inspect.getdoc(query)
         _add_query(commands.add_parser(name, help=text.splitlines()[0], description=text), query)
     build = commands.add_parser("build_codec", help=f"Write the jar that {JAR_SETTING} can name.")

@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable
 from datetime import datetime, timezone
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,11 @@ _AREAS = ("store", "hub", "bundles", "catalog")
 
 def all_queries() -> dict[str, Query]:
     """Every named query, by its name."""
-    modules = [importlib.import_module(f"{__name__}.{area}.queries") for area in _AREAS]
+    return queries_in(*(importlib.import_module(f"{__name__}.{area}.queries") for area in _AREAS))
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that some modules define, by their names."""
     return {
         name: value
         for module in modules
