@@ -2,7 +2,8 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables. All
 but the last return the rows of ``docs`` that go on, with their columns unchanged. Every stage
-accepts nulls, repeated rows, further columns and an empty table; its operator says with what result.
+accepts nulls, repeated rows, further columns and an empty table; its operator says with what
+result.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelferry import llm
-from pixelferry.llm.queries import SOURCE_WEIGHTS, read_corpus_table
+from pixelferry.llm.queries import SOURCE_WEIGHTS
+from pixelferry.llm.tables import read_corpus_table
 from pixelferry.session import work_folder
 from pixelferry.sinks.tables import save_table
 

@@ -18,26 +18,21 @@ from pixelferry.llm.mixing import cyclic_weights, plan_mixture
 from pixelferry.llm.packing import batch_by_length, load_tokenizer, tokenize_documents
 from pixelferry.llm.quality import fit_quality, score_quality
 from pixelferry.llm.sharding import interleave_shards
+from pixelferry.llm.tables import read_corpus_table
 from pixelferry.llm.toxicity import fit_toxicity, score_toxicity
 from pixelferry.llm.vector_search import build_approximation_files, top_k
 from pixelferry.llm.warc import write_archive
 from pixelferry.plans import choose_output
-from pixelferry.sources.tables import literal_path
 
 # The weights that the sources get in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with all the columns that it has."""
-    return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
-
-
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without its site's template."""
-    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select(
-        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "template_subtrees"
-    )
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "template_subtrees")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Groups: host, port, path and query.
-_URL = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(?::(\d*))?([^?#]*)\??([^#]*)"
+_URL = (
+    r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:]*)(?::(\d*))?([^?#]*)\??([^#]*)"
+)
 
 
 def url_host(url: Column) -> Column:
