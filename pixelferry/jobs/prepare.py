@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelferry.functions.images import DEFAULT_JPEG_QUALITY
-from pixelferry.model import DatasetSpec, Hub
+from pixelferry.model import ROW_KEY, DatasetSpec, Hub
 from pixelferry.operators import preparation
 from pixelferry.operators.dataset_settings import resolve_settings
-from pixelferry.scale import spread
+from pixelferry.scale import is_small, spread
 from pixelferry.session import run_together, scratch_folder
-from pixelferry.sinks.files import write_files
+from pixelferry.sinks.files import write_files, writing_files
 from pixelferry.sinks.tables import save_and_count, save_table
 from pixelferry.sinks.versions import VersionedOutput
 from pixelferry.sources.folders import with_linked_bytes
@@ -64,7 +64,7 @@ def prepare_images(
         missing = F.when(F.col("image.bytes").isNull(), "missing")
         named = named.withColumn("fault", F.coalesce(missing, "fault"))
     with VersionedOutput(rows.sparkSession, output).write() as folder:
-        return _save_files(named, None, folder, quality)
+        return _save_files(rows, named, None, folder, quality)
 
 
 def prepare_datasets(hub: Hub, output: str, quality: int = DEFAULT_JPEG_QUALITY) -> Prepared:
@@ -76,7 +76,7 @@ def prepare_datasets(hub: Hub, output: str, quality: int = DEFAULT_JPEG_QUALITY)
     with VersionedOutput(hub.rows.sparkSession, output).write() as folder:
         settings = record_settings(hub.ignoring("bbox_key"), folder)
         labelled = preparation.label_rows(spread(hub.rows), settings)
-        return _save_files(labelled, settings, folder, quality)
+        return _save_files(hub.rows, labelled, settings, folder, quality)
 
 
 def prepare_dataset(
@@ -114,10 +114,29 @@ def record_outcome(judged: DataFrame, settings: DataFrame | None, folder: str) -
 
 
 def _save_files(
-    named: DataFrame, settings: DataFrame | None, folder: str, quality: int
+    rows: DataFrame, named: DataFrame, settings: DataFrame | None, folder: str, quality: int
 ) -> Prepared:
-    with converting(named, quality) as converted:
-        prepared = record_outcome(converted, settings, folder)
-        saved = preparation.saved_rows(converted, prepared.rows, "folder", "filename", "jpeg")
-        write_files(preparation.jpeg_files(saved), folder)
+    """Write each image to its file as it is converted, unless a later row has the same name.
+
+    Such an image waits in a table, and is saved only if all those later rows turn out faulty.
+    """
+    displaced = preparation.displaced_rows(rows).withColumn("waits", F.lit(True))
+    if is_small(displaced):
+        named = named.join(F.broadcast(displaced), ROW_KEY, "left")
+    else:
+        named = named.withColumn("waits", F.lit(True))
+    jpeg, waits = F.col("jpeg"), F.col("waits").isNotNull()
+    converted = preparation.convert_rows(named, quality).withColumns(
+        {
+            "path": F.when(jpeg.isNotNull() & ~waits, preparation.file_path()),
+            "content": jpeg,
+            "jpeg": F.when(waits, jpeg),
+        }
+    )
+    with scratch_folder(rows.sparkSession, "converted") as scratch:
+        judged = writing_files(converted, folder).drop("path", "waits")
+        judged = save_table(judged, f"{scratch}/rows")
+        prepared = record_outcome(judged, settings, folder)
+        saved = preparation.saved_rows(judged, prepared.rows, "folder", "filename", "jpeg")
+        write_files(preparation.jpeg_files(saved.where(jpeg.isNotNull())), folder)
     return prepared

@@ -9,6 +9,7 @@ from pixelferry.functions.boxes import is_whole_box
 from pixelferry.model import IMAGE_KEY, Store
 from pixelferry.operators.enrichment import object_labels
 from pixelferry.operators.positions import with_rank
+from pixelferry.scale import broadcast_if_small
 
 
 def category_table(store: Store) -> DataFrame:
@@ -30,7 +31,7 @@ def detection_rows(store: Store, categories: DataFrame) -> DataFrame:
     entry = F.struct("bbox_id", bbox.alias("bbox"), (bbox[2] * bbox[3]).alias("area"), "category")
     boxes = (
         _named_boxes(store)
-        .join(categories, ["dataset_id", "label"])
+        .join(broadcast_if_small(categories), ["dataset_id", "label"])
         .join(store.keyed_images(), IMAGE_KEY, "semi")
         .groupBy(IMAGE_KEY)
         .agg(F.sort_array(F.collect_list(entry)).alias("boxes"))

@@ -51,12 +51,18 @@ def default_folder() -> Column:
     return names.images_folder(chosen.otherwise(names.safe_path(path)))
 
 
-def without_shared_names(rows: DataFrame) -> DataFrame:
-    """Take the path from each row that a later row would overwrite, so that it gets a new name."""
+def displaced_rows(rows: DataFrame) -> DataFrame:
+    """The key of each row whose file name a later row of its dataset has too."""
     path = F.col("image.path")
     named = rows.where(names.has_image_suffix(path) & names.is_legal_name(path))
     last_rows = named.groupBy(path, "dataset_id").agg(F.max("row_id").alias("row_id"))
-    displaced = materialize(named.select(ROW_KEY).join(last_rows, ROW_KEY, "anti"), "displaced")
+    return named.select(ROW_KEY).join(last_rows, ROW_KEY, "anti")
+
+
+def without_shared_names(rows: DataFrame) -> DataFrame:
+    """Take the path from each row that a later row would overwrite, so that it gets a new name."""
+    path = F.col("image.path")
+    displaced = materialize(displaced_rows(rows), "displaced")
     marks = broadcast_if_small(displaced.withColumn("displaced", F.lit(True)))
     image = F.col("image").withField("path", F.when(F.col("displaced").isNull(), path))
     return rows.join(marks, ROW_KEY, "left").withColumn("image", image).drop("displaced")
@@ -178,10 +184,14 @@ def saved_rows(
     return pick_rows(table, statuses.where(is_saved()).select(ROW_KEY), ROW_KEY, is_scan=is_scan)
 
 
+def file_path() -> Column:
+    """Where a named row's image is saved below an output."""
+    return names.join_path(F.col("folder"), F.col("filename"))
+
+
 def jpeg_files(rows: DataFrame) -> DataFrame:
     """``path`` and ``content`` of the file of each converted row."""
-    path = names.join_path(F.col("folder"), F.col("filename"))
-    return rows.select(path.alias("path"), F.col("jpeg").alias("content"))
+    return rows.select(file_path().alias("path"), F.col("jpeg").alias("content"))
 
 
 def quarantined_rows(rows: DataFrame) -> DataFrame:
