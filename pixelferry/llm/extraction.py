@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -57,7 +57,7 @@ def site_templates(
     )
     by_host = {"host": F.col("host")}
 
-    def subtrees(rule: Recurrence):
+    def subtrees(rule: Recurrence) -> Column:
         least = F.greatest(F.lit(rule.pages), rule.share * F.col("site.n_articles"))
         return F.collect_list(F.when(F.col("count") >= least, F.col("subtree")))
 

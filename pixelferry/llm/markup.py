@@ -23,6 +23,7 @@ _TRANSPARENT = frozenset(
     "area b base big body code col em embed font head html i img input link mark meta param s "
     "source strike strong sub sup track tt u wbr".split()
 )
+_LANDMARKS = frozenset("article h1 main p".split())
 # The open elements that a start tag ends.
 _ENDS = {
     "li": {"li"},
@@ -70,15 +71,18 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Element:
-    """An element that spans the pieces of text from ``start`` up to ``stop``."""
+    """An element that spans the pieces of text from ``start`` up to ``stop``.
 
-    __slots__ = ("children", "hash", "kind", "look", "parts", "start", "stop", "tag")
+    Its ``look`` is its tag and classes. It ``holds`` the landmark tags that occur below it.
+    """
+
+    __slots__ = ("children", "hash", "holds", "kind", "look", "parts", "start", "stop", "tag")
 
     def __init__(self, tag: str, attributes: str, start: int) -> None:
         self.tag, self.start = tag, start
         self.kind, self.look = _KIND_OF_TAG.get(tag), tag
         self.children: list[Element] = []
-        self.parts = [tag]
+        self.parts, self.holds = [tag], set()
         if attributes and _TELLING.search(attributes):
             self._read_attributes(attributes)
 
@@ -119,6 +123,9 @@ def parse(html: str) -> tuple[list[Element], list[str]]:
             element.hash = xxh3_64_intdigest(BREAK.join(element.parts).encode()) >> 1
             if stack:
                 stack[-1].parts.append(str(element.hash))
+                stack[-1].holds |= element.holds
+                if element.tag in _LANDMARKS:
+                    stack[-1].holds.add(element.tag)
             if element.tag == tag:
                 return
 

@@ -59,10 +59,9 @@ class Page:
             if element.kind != NAMED_FURNITURE or 2 * weigh(element) <= weigh(self._root):
                 return element.kind in (FURNITURE, NAMED_FURNITURE)
             # A form or a "sidebar-layout" may wrap the whole page.
-            if _is_story(element) or any(_outermost(element, lambda e: e.kind == MAIN)):
+            if _is_story(element) or "main" in element.holds:
                 return False
-            is_all = weigh(element) == weigh(self._root)
-            return not (is_all and any(_outermost(element, lambda e: e.kind == ARTICLE)))
+            return not ("article" in element.holds and weigh(element) == weigh(self._root))
 
         furniture = set(_outermost(self._root, is_furniture))
         self._remove(furniture)
@@ -175,7 +174,7 @@ def _template_in(
 
 
 def _is_story(element: Element) -> bool:
-    return {"h1", "p"} <= {e.tag for e in _outermost(element, lambda e: e.tag in ("h1", "p"))}
+    return {"h1", "p"} <= element.holds
 
 
 def _is_menu(element: Element) -> bool:

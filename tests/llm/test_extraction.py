@@ -69,7 +69,7 @@ def test_any_soup_of_tags_gives_tidy_text(parts):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>x", "<a b='", "<!--", "<", "<form><p>", "<a><span>", "<script "]
+    "unit", ["<div>x", "<a b='", "<!--", "<", "<form><h1>x<p>", "<a><span>", "<script "]
 )
 def test_time_is_linear_in_hostile_markup(unit):
     started = time.process_time()
