@@ -24,7 +24,6 @@ from pixelferry.operators.frames import union_all
 from pixelferry.plans import choose_output
 from pixelferry.scale import broadcast_if_small, of_unknown_size
 from pixelferry.schemas import BOX_COLUMNS
-from pixelferry.sinks.tables import materialize
 from pixelferry.sources.tables import read_hub, read_store, read_table
 
 
@@ -153,7 +152,8 @@ def first_n_images(spark: SparkSession, data_dir: str) -> DataFrame:
     hub = read_hub(spark, data_dir)
     limits = dataset_settings.check_limits(hub)
     limits = limits.select("dataset_id", "num_images", "last_row_id", "refused")
-    limits = materialize(limits, "limits")
+    # One short row for each dataset that the caller has listed.
+    limits = spark.createDataFrame(limits.toArrow(), limits.schema)
     kept = hub.rows.join(broadcast_if_small(limits), "dataset_id")
     kept = kept.where(dataset_settings.is_within_limit())
     refused = limits.where("refused").select("dataset_id", "refused")
