@@ -21,7 +21,7 @@ from pixelferry.sinks.tables import save_and_count, save_table
 
 
 def connected_components(
-    edges: DataFrame, scratch: str, *, edges_per_chunk: int = 500_000
+    edges: DataFrame, scratch: str, *, edges_per_chunk: int = 500_000, n_edges: int | None = None
 ) -> DataFrame:
     """``node`` and ``component`` for every node of the undirected edges (``left``, ``right``).
 
@@ -30,6 +30,7 @@ def connected_components(
     Args:
         scratch: A shared folder for each pass's tables, from which the result is read.
         edges_per_chunk: About how many edges a task holds in memory at a time.
+        n_edges: Their number, if known. Tasks then get full chunks, which merge the most.
     """
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,8 +42,10 @@ def connected_components(
     merges = []
     for step in count():
         ranks = {f"{end}_rank": F.xxhash64(F.lit(step), end) for end in ("left", "right")}
+        if n_edges is not None:
+            edges = edges.repartition(1 + n_edges // edges_per_chunk)
         stars = edges.select("left", "right").withColumns(ranks).mapInArrow(combine, star)
-        stars = save_table(stars, f"{scratch}/stars-{step}")
+        stars, n_edges = save_and_count(stars, f"{scratch}/stars-{step}", F.lit(True))
         roots = stars.groupBy("node").agg(
             F.min_by("root", F.struct("root_rank", "root")).alias("component"),
             (F.min("root") != F.max("root")).alias("is_bridge"),
