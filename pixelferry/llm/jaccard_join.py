@@ -2,7 +2,7 @@
 
 1. Equal texts are counted and searched once.
 2. All labels are sorted, which lays each tree out as a trie: a node is a run of neighbouring leaves
-   with one prefix. One sort serves every depth, and most leaves turn out to have no close neighbour.
+   with one prefix. One sort serves every depth, and most leaves have no close neighbour.
 3. Texts under one node are candidates, and are verified on their whole shingle sets.
 4. The similarities found tell how many links the depth has missed. While that is too many, the
    prefixes are shortened, and the candidates that this adds are verified.
@@ -15,6 +15,7 @@ large family of near copies thus spreads over many tasks, and each pair is compa
 from __future__ import annotations
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -47,6 +48,7 @@ _LEAF = record(label=BINARY, key=LONG, length=INT, reach=INT)
 _FINDING = record(key=LONG, root=LONG, n_links=LONG, percent=LONG, n_pairs=LONG)
 # Even a short text counts as so many characters, which bounds the number of texts in a block.
 _MIN_TEXT_LENGTH = 2048
+_MIN_BLOCK_LENGTH = 2**17
 _SHINGLES_AT_ONCE = 2048
 
 
@@ -60,16 +62,17 @@ def jaccard_classes(
 ) -> DataFrame:
     """One row per row of ``docs``: ``id_column``, ``class_id`` and ``n_links``.
 
-    Two rows are linked if their similarity is at or above the forest's threshold. ``n_links`` counts
-    a row's partners, copies included. Rows that links connect form a class, which is named after
-    its smallest id. Every link is verified, and the forest's target recall says how many are found.
+    Two rows are linked if their similarity is at or above the forest's threshold. ``n_links``
+    counts a row's partners, copies included. Rows that links connect form a class, which is named
+    after its smallest id. Every link is verified, and the forest's target recall says how many are
+    found.
 
     A text shorter than a shingle is one shingle, so null and blank texts are copies of each other.
     Repeated rows are copies too. A null id takes part, and names only a class without another id.
     Other columns play no part. The result does not depend on the rows' order or partitioning.
 
     Args:
-        block_characters: A task compares two blocks of about so much text at a time.
+        block_characters: A task compares two blocks of at most about so much text at a time.
     """
     rows = docs.select(F.col(id_column).alias("id"), whole_text(text).alias("text"))
     rows = with_repeat_number(rows, "id", "repeat")
@@ -117,7 +120,8 @@ def _classify(rows: DataFrame, forest: Forest, block_characters: int) -> DataFra
         findings = _search(rows, texts, forest, block_characters, scratch)
 
         edges = findings.where(F.col("key") != F.col("root"))
-        groups = connected_components(edges.select("key", "root").toDF("left", "right"), scratch)
+        edges = edges.select("key", "root").toDF("left", "right")
+        groups = connected_components(edges, scratch, n_edges=edges.count())
         links = findings.groupBy("key").agg(F.sum("n_links").alias("n_links"))
         linked = groups.toDF("key", "group").join(links, "key")
         related = (
@@ -230,7 +234,7 @@ def _route(
     by_node = {"node": F.col("node")}
     members = attach_salted(under, nodes.where("branches"), by_node, "shared", F.col("key"))
 
-    # Texts that follow one leader are likely to be partners, so they get a block together.
+    # Texts that follow one leader are likely to be partners, so this family shares its blocks.
     followers = (
         members.where(F.col("shared").isNotNull())
         .groupBy("key", "length")
@@ -238,29 +242,59 @@ def _route(
     )
     load = F.greatest("length", F.lit(_MIN_TEXT_LENGTH))
     loaded = with_running_sums(followers, ["leader"], ["key"], load=load)
-    block = F.xxhash64("leader", F.floor(F.col("load.before") / block_characters)).alias("block")
-    placed = loaded.select("key", block, F.explode("nodes").alias("node"))
-    placed = save_table(placed, f"{folder}/placed")
+    loaded = save_table(loaded, f"{folder}/families")
 
-    presence = save_table(placed.select("node", "block").distinct(), f"{folder}/presence")
-    meetings = presence.join(presence.toDF("node", "other"), "node")
-    return placed.join(meetings, ["node", "block"]).select("key", "block", "other").distinct()
+    # Comparing two blocks should be no more than a task's share of all the work.
+    work = loaded.select(F.sum(load * F.col("load.total").cast("double"))).first()[0] or 0
+    even_size = max(math.sqrt(work / shuffle_tasks(leaves)), _MIN_BLOCK_LENGTH)
+    part = F.floor(F.col("load.before") / min(even_size, block_characters)).alias("part")
+    place = F.floor(F.col("load.before") / _MIN_TEXT_LENGTH)
+    seat = [F.shiftright(place, 6).alias("row"), (place % 64).cast("int").alias("seat")]
+    return _meetings(loaded.select("key", "nodes", "leader", part, *seat))
+
+
+def _meetings(seated: DataFrame) -> DataFrame:
+    """``key``, ``block`` and ``other``, where a block is a part of a leader's family.
+
+    What meets under a node is whole families, and rows of 64 texts each as the bits of a number.
+    """
+    under = seated.withColumn("node", F.explode("nodes"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), "seat")
+    present = under.groupBy("node", "leader", "row").agg(F.bit_or(bit).alias("seats"))
+    families = under.groupBy("node", F.col("leader").alias("other")).agg(
+        F.min("part").alias("first"), F.max("part").alias("last")
+    )
+    parts = F.sequence(F.min("first"), F.max("last"))
+    called = (
+        present.join(families, "node")
+        .groupBy("leader", "row", "other")
+        .agg(F.bit_or("seats").alias("seats"), parts.alias("parts"))
+    )
+    met = seated.join(called, ["leader", "row"]).where(F.bit_get("seats", "seat") == 1)
+    return met.withColumn("other_part", F.explode("parts")).select(
+        "key",
+        F.struct("leader", "part").alias("block"),
+        F.struct(F.col("other").alias("leader"), F.col("other_part").alias("part")).alias("other"),
+    )
 
 
 def _verify(tiles: DataFrame, forest: Forest, depth: int, searched: int | None) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_blocks(tile.combine_chunks().to_batches()[0], forest, depth, searched)
 
-    pair = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    sided = tiles.withColumns(pair).select(
-        *pair,
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    # The tiles of a family are dealt out in turn, which is more even than hashing them.
+    number = F.floor(high["part"] * (high["part"] + 1) / 2) + low["part"]
+    n_tasks = shuffle_tasks(tiles)
+    sided = tiles.select(
+        F.pmod(F.hash(low["leader"], high["leader"]) + number, n_tasks).cast("int").alias("task"),
+        F.array(low["leader"], low["part"], high["leader"], high["part"]).alias("tile"),
         *("key", "n_rows", "signature", "text"),
-        (F.col("block") == F.col("low")).alias("is_left"),
-        (F.col("block") == F.col("high")).alias("is_right"),
+        (F.col("block") == low).alias("is_left"),
+        (F.col("block") == high).alias("is_right"),
     )
-    # Comparing takes far longer than reading, so small partitions are not to be merged.
-    dealt = sided.repartition(shuffle_tasks(tiles), *pair)
-    return dealt.groupBy(*pair).applyInArrow(compare, _FINDING)
+    dealt = sided.repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "tile").applyInArrow(compare, _FINDING)
 
 
 def _compare_blocks(
@@ -268,7 +302,8 @@ def _compare_blocks(
 ) -> pa.Table:
     """Verify the pairs of two blocks, or within one, that first share a node at this depth."""
     left, right = (
-        np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("is_left", "is_right")
+        np.flatnonzero(tile[side].to_numpy(zero_copy_only=False))
+        for side in ("is_left", "is_right")
     )
 
     def share_node(length: int) -> np.ndarray:
@@ -281,7 +316,7 @@ def _compare_blocks(
     candidates = share_node(depth)
     if searched is not None:
         candidates &= ~share_node(searched)
-    if len(left) == len(tile):
+    if len(left) == len(right) == len(tile):
         candidates = np.triu(candidates, 1)
     in_left, in_right = candidates.any(axis=1), candidates.any(axis=0)
     left, right, candidates = left[in_left], right[in_right], candidates[in_left][:, in_right]
