@@ -198,14 +198,15 @@ def test_the_database_does_the_filtering_in_parallel(spark, database):
 
 
 def test_only_needed_columns_and_label_types_leave_the_database(spark, database, monkeypatch):
-    plans, save_table = {}, store_database.save_table
+    fetched, save_table = {}, store_database.save_table
 
     def recording(rows, location):
-        plans[Path(location).name] = plan_of(rows)
+        fetched[Path(location).name] = rows
         return save_table(rows, location)
 
     monkeypatch.setattr(store_database, "save_table", recording)
     read_store_database(spark, database, "it's")
+    plans = {table: plan_of(rows) for table, rows in fetched.items()}
     assert "*In(type, [IMAGE,OBJECT])" in plans["labels"]
     assert "created_at" not in "".join(plans.values())
     whole = read_store_database(spark, database, "it's", columns={}, label_types=None)
