@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelferry.llm.frames import (
@@ -34,6 +34,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_SECTION_CHARACTERS = 2**17
+
 
 def load_tokenizer(path: str | None = None, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """A tokenizer from a file of ranks, with the first free id as its end-of-text token.
@@ -75,8 +77,8 @@ def tokenize_documents(
     def cut(ids: pa.Array, bodies: pa.Array) -> pa.RecordBatch:
         encoder, owners, numbers, pieces = shared.value, [], [], []
         for owner, body in enumerate(bodies.to_pylist()):
-            tokens = encoder.encode_to_numpy(body, disallowed_special=())
-            tokens = np.append(tokens, encoder.eot_token).astype(kind)
+            runs = [encoder.encode_to_numpy(s, disallowed_special=()) for s in _sections(body)]
+            tokens = np.concatenate([*runs, [encoder.eot_token]]).astype(kind)
             for number, start in enumerate(range(0, len(tokens), max_length)):
                 owners.append(owner)
                 numbers.append(number)
@@ -164,7 +166,7 @@ def batch_by_length(
     sizes = np.diff(offsets_of(counts)[np.searchsorted(lengths, [0, *boundaries], "right")])
     first_batches = offsets_of(-(-sizes // capacities))
 
-    def of_bucket(values: np.ndarray):
+    def of_bucket(values: np.ndarray) -> Column:
         return F.get(F.lit(values.tolist()).cast("array<long>"), F.col("bucket"))
 
     limits = F.lit(boundaries.tolist()).cast("array<long>")
@@ -196,3 +198,17 @@ def collate(batched: DataFrame, tokenizer: tiktoken.Encoding) -> DataFrame:
     return batches.withColumns(
         {"lengths": F.col("members.n_tokens"), "tokens": F.unhex(F.array_join(padded, ""))}
     ).drop("members")
+
+
+def _sections(text: str) -> Iterator[str]:
+    """Cut a long text, at the end of a word if there is one, which leaves its tokens as they are.
+
+    The tokenizer's pattern matcher runs out of stack on a megabyte of white space.
+    """
+    start = 0
+    while len(text) - start > _SECTION_CHARACTERS:
+        section = text[start : start + _SECTION_CHARACTERS]
+        section = section.rpartition(" ")[0].rstrip() or section
+        yield section
+        start += len(section)
+    yield text[start:]

@@ -91,6 +91,13 @@ def test_odd_rows(spark, tokenizer):
     assert batch_by_length(tokenize_documents(frame_of(spark, []), tokenizer)).count() == 0
 
 
+def test_endless_runs_are_tokenized_whole(spark, tokenizer):
+    text = " " * 1_500_000 + "a" * 300_000
+    pieces = sorted(tokenize_documents(frame_of(spark, [(1, text)]), tokenizer).collect())
+    ids = np.frombuffer(b"".join(piece.tokens for piece in pieces), token_type(tokenizer))
+    assert tokenizer.decode(ids[:-1].tolist()) == text
+
+
 def test_a_sequence_beyond_the_budget_is_refused(spark):
     with pytest.raises(ValueError, match="longer than the budget"):
         batch_by_length(spark.range(20).toDF("n_tokens"), token_budget=10)
