@@ -34,6 +34,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.replaceHashWithSortAgg": "true",
     # Rows hold whole images, so the default of 4,096 rows per batch can exhaust a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # One job has more stages than the default cache holds, so each batch would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
