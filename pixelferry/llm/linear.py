@@ -96,7 +96,8 @@ def fit_logistic(
     importance: np.ndarray,
     dense: Sequence[np.ndarray] = (),
     *,
-    scales: np.ndarray,
+    columns: np.ndarray,
+    scales: np.ndarray | float = 1.0,
     penalty: float,
     fit_bias: bool = True,
 ) -> LinearModel:
@@ -105,13 +106,14 @@ def fit_logistic(
     Args:
         targets: Each row's probability of belonging to the class.
         importance: How many rows each row stands for; 0 leaves it out.
-        scales: How far each hashed feature's weight is expected to lie from 0; 0 leaves it out.
+        columns: The hashed features to use, ascending.
+        scales: How far each one's weight is expected to lie from 0.
         fit_bias: Otherwise a row without features gets exactly the share of the class.
     """
-    columns = np.flatnonzero(scales)
+    scales = np.broadcast_to(scales, columns.shape)
     used = features.only(columns)
     rows, places = used.rows.astype(np.intp), np.searchsorted(columns, used.columns)
-    values = used.values * scales[used.columns]
+    values = used.values * scales[places]
     extra = np.column_stack([*dense, np.full(used.n_rows, float(fit_bias))])
     # Without evidence the model falls back on the share of the class, not on even odds.
     prior = np.log((importance @ targets + 0.5) / (importance @ (1 - targets) + 0.5))
@@ -125,7 +127,7 @@ def fit_logistic(
         return loss + penalty * point @ point / 2, np.concatenate(slopes) + penalty * point
 
     hashed, rest = np.split(_minimise(objective, len(columns) + extra.shape[1]), [len(columns)])
-    return LinearModel(columns, hashed * scales[columns], rest[:-1], float(prior + rest[-1]))
+    return LinearModel(columns, hashed * scales, rest[:-1], float(prior + rest[-1]))
 
 
 def feature_column(featurize: Callable[[pa.Array], SparseRows], text: Column) -> Column:
@@ -145,13 +147,11 @@ def first_draws(candidates: DataFrame, bound: SampleBound) -> pa.Table:
     return first[: np.count_nonzero(np.cumsum(first["length"].to_numpy()) <= bound.characters)]
 
 
-def describe_draws(docs: DataFrame, text: Column, drawn: pa.Table, **columns: Column) -> pa.Table:
-    """Work out ``columns`` from the column ``text`` for the drawn texts, in the order drawn."""
-    wanted = docs.sparkSession.createDataFrame(drawn.select(["draw"]))
+def drawn_texts(docs: DataFrame, text: Column, drawn: pa.Table) -> DataFrame:
+    """The rows that :func:`first_draws` has chosen, each with its ``text``."""
+    wanted = docs.sparkSession.createDataFrame(drawn)
     texts = docs.select(text.alias("text")).select("text", *sampling_keys(F.col("text")))
-    sample = texts.join(F.broadcast(wanted), "draw", "semi").dropDuplicates(["draw"])
-    described = sample.withColumns(columns).select("draw", *columns).toArrow()
-    return described.take(pc.index_in(drawn["draw"], described["draw"]))
+    return texts.join(F.broadcast(wanted), ["draw", "length"]).dropDuplicates(["draw"])
 
 
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int) -> np.ndarray:

@@ -139,13 +139,15 @@ def fit_quality(
     labels = fit_label_model(votes_in(patterns), patterns["count"].to_numpy())
 
     featurized = linear.feature_column(style_features, F.col("text"))
-    sample = linear.describe_draws(docs, body, drawn, features=featurized)
+    sample = linear.drawn_texts(docs, body, drawn).withColumn("features", featurized)
+    sample = sample.drop("text").toArrow().sort_by("draw")
     features = SparseRows.from_arrow(sample["features"])
+    columns, n_texts = np.unique(features.columns, return_counts=True)
     scorer = linear.fit_logistic(
         features,
-        labels.posterior(votes_in(drawn)),
+        labels.posterior(votes_in(sample)),
         np.ones(features.n_rows),
-        scales=np.bincount(features.columns) >= _MIN_TEXTS_PER_FEATURE,
+        columns=columns[n_texts >= _MIN_TEXTS_PER_FEATURE],
         penalty=_PENALTY,
         fit_bias=False,
     )

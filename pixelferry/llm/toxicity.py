@@ -7,14 +7,16 @@ models that did not see the text, so a later model trusts them only as far as th
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelferry.llm import linear
@@ -26,7 +28,7 @@ from pixelferry.sinks.tables import save_table
 
 # English words that tell of which kind a text is, once annotators have called it toxic.
 CATEGORY_CUES = {
-    "threat": ("die", "hurt", "kill", "murder", "shoot", "stab", "strangle"),
+    "threat": ("behead", "hurt", "kill", "murder", "shoot", "strangle"),
     "obscenity": ("asshole", "bastard", "bitch", "crap", "fuck", "fucking", "shit"),
     "insult": ("dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "garbage", "parasite", "scum", "trash", "vermin"),
@@ -104,20 +106,20 @@ def fit_toxicity(
         .groupBy("draw")
         .agg(*(F.max(name).alias(name) for name in ["length", *flags.columns[1:]]))
     )
-    drawn, importance = _draw_both_classes(labelled, verdict, bound)
-    cued = {flag[name]: _has_any(cues[name]) for name in chain if name not in categories}
-    features = linear.feature_column(word_features, F.col("text"))
-    sample = linear.describe_draws(docs, whole_text(text), drawn, features=features, **cued)
-
-    def targets(column: str) -> np.ndarray:
-        values = pc.and_(sample[column], drawn[verdict]) if column in cued else drawn[column]
-        return values.to_numpy().astype(float)
-
+    cued = {flag[n]: F.col(verdict) & _has_any(cues[n]) for n in chain if n not in categories}
+    described = {**cued, "features": linear.feature_column(word_features, F.col("text"))}
+    with scratch_folder(docs.sparkSession, "toxicity") as scratch:
+        drawn = _draw_both_classes(save_table(labelled, f"{scratch}/labelled"), verdict, bound)
+        sample = linear.drawn_texts(docs, whole_text(text), drawn).withColumns(described)
+        sample = save_table(sample.drop("text"), f"{scratch}/sample")
+        examples = sample.withColumn("features", F.size("features")).toArrow().sort_by("draw")
+        features = _telling_features(sample, examples, [flag[name] for name in categories])
     return fit_chain(
-        SparseRows.from_arrow(sample["features"]),
-        {name: targets(flag[name]) for name in chain},
-        importance,
-        fold=np.arange(len(drawn)) % folds,
+        features,
+        {name: examples[flag[name]].to_numpy().astype(float) for name in chain},
+        examples["importance"].to_numpy(),
+        fold=np.arange(len(examples)) % folds,
+        sizes=examples["features"].to_numpy(),
     )
 
 
@@ -126,15 +128,20 @@ def fit_chain(
     targets: Mapping[str, np.ndarray],
     importance: np.ndarray,
     fold: np.ndarray,
+    sizes: np.ndarray,
 ) -> ClassifierChain:
-    """Fit each category on the out-of-fold probabilities of those before it."""
+    """Fit each category on the out-of-fold probabilities of those before it.
+
+    Args:
+        sizes: How many features each text has, counting those that were left out of ``features``.
+    """
     links, earlier = {}, []
     for category, target in targets.items():
-        links[category] = _fit_link(features, target, importance, earlier)
+        links[category] = _fit_link(features, sizes, target, importance, earlier)
         if len(links) < len(targets):
             unseen = np.zeros(features.n_rows)
             for held_out in (fold == number for number in np.unique(fold)):
-                model = _fit_link(features, target, importance * ~held_out, earlier)
+                model = _fit_link(features, sizes, target, importance * ~held_out, earlier)
                 unseen[held_out] = model.predict(features, earlier)[held_out]
             earlier.append(unseen)
     return ClassifierChain(links)
@@ -180,37 +187,57 @@ def _has_any(words: Sequence[str]) -> Column:
     return F.lower("text").rlike(rf"(?<!\p{{L}})(?:{'|'.join(map(re.escape, words))})(?!\p{{L}})")
 
 
-def _draw_both_classes(
-    labelled: DataFrame, verdict: str, bound: SampleBound
-) -> tuple[pa.Table, np.ndarray]:
-    """A sample of each class, and for how many texts of its class each drawn text stands."""
+def _draw_both_classes(labelled: DataFrame, verdict: str, bound: SampleBound) -> pa.Table:
+    """A sample of each class. A text's ``importance`` is how many of its class it stands for."""
     half = SampleBound(bound.texts // 2, bound.characters // 2)
-    classes = {"toxic": F.col(verdict), "other": ~F.col(verdict)}
-    sizes = Observation()
-    counted = labelled.observe(sizes, *(F.count_if(c).alias(n) for n, c in classes.items()))
-    with scratch_folder(labelled.sparkSession, "labelled") as scratch:
-        saved = save_table(counted, f"{scratch}/texts")
-        drawn = {name: linear.first_draws(saved.where(c), half) for name, c in classes.items()}
-    shares = [np.full(len(t), sizes.get.get(n, 0) / max(len(t), 1)) for n, t in drawn.items()]
-    return pa.concat_tables(drawn.values()), np.concatenate(shares)
+    samples = []
+    for members in (labelled.where(F.col(verdict)), labelled.where(~F.col(verdict))):
+        drawn = linear.first_draws(members, half)
+        importance = pa.repeat(members.count() / max(len(drawn), 1), len(drawn))
+        samples.append(drawn.append_column("importance", importance))
+    return pa.concat_tables(samples)
+
+
+def _telling_features(sample: DataFrame, examples: pa.Table, flags: Sequence[str]) -> SparseRows:
+    """Fetch only the features that come within reach of what :func:`_fit_link` asks of them."""
+    sizes = examples["features"].to_numpy()
+
+    def is_telling(flag: str) -> Column:
+        inside = examples[flag].to_numpy().astype(bool)
+        n_inside = F.count_if(F.col(flag))
+        expected = (F.count("*") - n_inside) * float(_exposure(sizes, inside, ~inside))
+        ratio = F.log((n_inside + 1) / (expected + 1))
+        return (n_inside >= _MIN_TEXTS_PER_FEATURE) & (ratio > _MIN_LOG_RATIO / 2)
+
+    cells = sample.select("draw", *flags, F.inline("features"))
+    tells = reduce(operator.or_, map(is_telling, flags)).alias("tells")
+    columns = cells.groupBy("column").agg(tells).where("tells").select("column")
+    kept = cells.join(F.broadcast(columns), "column")
+    kept = kept.drop(*flags).toArrow().sort_by([("draw", "ascending"), ("column", "ascending")])
+    rows = np.searchsorted(examples["draw"].to_numpy(), kept["draw"].to_numpy())
+    return SparseRows(len(examples), rows, kept["column"].to_numpy(), kept["value"].to_numpy())
+
+
+def _exposure(sizes: np.ndarray, inside: np.ndarray, outside: np.ndarray) -> float:
+    """How often a neutral feature occurs inside a category for each time that it does outside."""
+    return sizes[inside].sum() / max(sizes[outside].sum(), 1)
 
 
 def _fit_link(
-    features: SparseRows, target: np.ndarray, importance: np.ndarray, earlier: list[np.ndarray]
+    features: SparseRows,
+    sizes: np.ndarray,
+    target: np.ndarray,
+    importance: np.ndarray,
+    earlier: list[np.ndarray],
 ) -> LinearModel:
     """Fit on the features that speak for the category, each scaled by how clearly it does.
 
     The scale is the log-count ratio of Wang and Manning (2012).
     """
     inside, outside = ((importance > 0) & (target == value) for value in (1, 0))
-    n_inside = np.bincount(features.columns[inside[features.rows]])
-    frequent = np.flatnonzero(n_inside >= _MIN_TEXTS_PER_FEATURE)
-    scales = np.zeros(linear.N_FEATURES, np.float32)
-    if len(frequent):
-        n_outside = np.bincount(features.columns[outside[features.rows]], minlength=len(n_inside))
-        expected = n_outside[frequent] * n_inside.sum() / max(n_outside.sum(), 1)
-        ratios = np.log((n_inside[frequent] + 1) / (expected + 1))
-        scales[frequent] = np.where(ratios > _MIN_LOG_RATIO, ratios, 0)
-    return linear.fit_logistic(
-        features, target, importance, earlier, scales=scales, penalty=_PENALTY
-    )
+    columns, places = np.unique(features.columns, return_inverse=True)
+    n_inside, n_outside = (np.bincount(places, side[features.rows]) for side in (inside, outside))
+    ratios = np.log((n_inside + 1) / (n_outside * _exposure(sizes, inside, outside) + 1))
+    chosen = (n_inside >= _MIN_TEXTS_PER_FEATURE) & (ratios > _MIN_LOG_RATIO)
+    used = {"columns": columns[chosen], "scales": ratios[chosen]}
+    return linear.fit_logistic(features, target, importance, earlier, **used, penalty=_PENALTY)

@@ -56,9 +56,8 @@ def test_logistic_fit_recovers_known_weights():
     rows, columns = np.nonzero(matrix[:, :3])
     features = linear.SparseRows(2000, rows, columns, matrix[rows, columns])
     targets = linear.sigmoid(matrix @ weights - 0.7)
-    model = linear.fit_logistic(
-        features, targets, np.ones(2000), [matrix[:, 3]], scales=np.full(3, 2.0), penalty=1e-3
-    )
+    options = {"columns": np.arange(3), "scales": np.array([2.0, 1, 3]), "penalty": 1e-3}
+    model = linear.fit_logistic(features, targets, np.ones(2000), [matrix[:, 3]], **options)
     found = [*model.weights, *model.dense_weights, model.bias]
     assert found == pytest.approx([*weights, -0.7], abs=0.01)
 
@@ -92,7 +91,7 @@ def test_later_links_trust_earlier_ones_only_as_far_as_they_generalize():
 
     def trust(target):
         targets = {"first": target, "second": target}
-        fitted = toxicity.fit_chain(features, targets, np.ones(600), twins % 3)
+        fitted = toxicity.fit_chain(features, targets, np.ones(600), twins % 3, np.ones(600))
         assert ((fitted.predict(features)[0] > 0.5) == target).mean() > 0.95
         return fitted.links["second"].dense_weights[0]
 
