@@ -45,6 +45,16 @@ def attach(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], name:
     return rows.join(table.select(F.struct("*").alias(name)), matches, "left")
 
 
+def attach_per_row(
+    rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], name: str
+) -> DataFrame:
+    """:func:`attach` for a narrow table with a row for each of ``rows``.
+
+    It grows with them, so it is never broadcast. It is hashed, so the wide rows need no sort.
+    """
+    return attach(rows, materialize(table, "places").hint("shuffle_hash"), keys, name)
+
+
 def attach_salted(
     rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], name: str, spread_by: Column
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelferry.llm.frames import (
-    attach,
+    attach_per_row,
     spare_name,
     whole_text,
     with_repeat_number,
@@ -28,7 +28,6 @@ from pixelferry.llm.frames import (
 )
 from pixelferry.llm.words import offsets_of, text_slices
 from pixelferry.schemas import BINARY, INT, record
-from pixelferry.sinks.tables import materialize
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before they merge its bytes.
@@ -183,8 +182,8 @@ def batch_by_length(
         "batch_id": of_bucket(first_batches) + F.call_function("div", rank, capacity),
         "slot": (rank % capacity).cast("int"),
     }
-    places = materialize(ranked.withColumns(added).select("row", *added), "places")
-    placed = attach(stored, places, {"row": F.col(row)}, place)
+    places = ranked.withColumns(added).select("row", *added)
+    placed = attach_per_row(stored, places, {"row": F.col(row)}, place)
     return placed.withColumns({n: F.col(place)[n] for n in added}).drop(row, content, place)
 
 

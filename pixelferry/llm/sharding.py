@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelferry.llm.frames import (
-    attach,
+    attach_per_row,
     shuffle_tasks,
     spare_name,
     with_repeat_number,
     with_running_sums,
 )
-from pixelferry.sinks.tables import materialize
 from pixelferry.sources.tables import read_parquet
 
 
@@ -60,7 +59,7 @@ def interleave_shards(
     shard = _quotient(position * n_shards, n_rows)
     slot = position - _quotient(shard * n_rows + n_shards - 1, F.lit(n_shards))
     places = merged.select(*identity, shard.cast("int").alias("shard"), slot.alias("slot"))
-    placed = attach(numbered, materialize(places, "places"), identity, place)
+    placed = attach_per_row(numbered, places, identity, place)
     added = {name: F.col(place)[name] for name in ("shard", "slot")}
     return placed.withColumns(added).drop(repeat, place)
 
