@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pixelferry.llm.words import Words, combine, offsets_of
 
 SYMBOL = np.dtype("<u2")
+_SHINGLES_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,29 @@ class Forest:
         """The texts' shingle hashes, text after text, and how many each text has."""
         return Words.of(pc.utf8_lower(texts)).shingles(self.shingle_words)
 
+    def similarities(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The exact Jaccard similarity of each left text with each right one."""
+        hashes, counts = self.shingles(texts.take(np.concatenate([left, right])))
+        n_texts = len(counts)
+        numbers = np.unique(hashes, return_inverse=True)[1]
+        cells = np.sort(numbers * n_texts + np.repeat(np.arange(n_texts), counts))
+        shingles, owners = np.divmod(cells[np.diff(cells, prepend=-1) > 0], n_texts)
+        sizes = np.bincount(owners)
+
+        is_left = owners < len(left)
+        on_both_sides = np.bincount(shingles, is_left) * np.bincount(shingles, ~is_left) > 0
+        kept = on_both_sides[shingles]
+        owners, columns = owners[kept], (np.cumsum(on_both_sides) - 1)[shingles[kept]]
+        n_columns = int(on_both_sides.sum())
+        shared = np.zeros((len(left), len(right)))
+        for start in range(0, n_columns, _SHINGLES_AT_ONCE):
+            width = min(_SHINGLES_AT_ONCE, n_columns - start)
+            part = slice(*np.searchsorted(columns, [start, start + width]))
+            has = np.zeros((n_texts, width), np.float32)
+            has[owners[part], columns[part] - start] = 1
+            shared += has[: len(left)] @ has[len(left) :].T
+        return shared / (sizes[: len(left), None] + sizes[len(left) :] - shared)
+
     def signatures(self, texts: pa.Array) -> pa.Array:
         """Each text's labels, tree after tree, as one binary value."""
         hashes, counts = self.shingles(texts)

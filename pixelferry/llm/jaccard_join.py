@@ -3,13 +3,14 @@
 1. Equal texts are counted and searched once.
 2. All labels are sorted, which lays each tree out as a trie: a node is a run of neighbouring leaves
    with one prefix. One sort serves every depth, and most leaves have no close neighbour.
-3. Texts under one node are candidates, and are verified on their whole shingle sets.
+3. Texts under one node are candidates, and are verified on their whole shingle sets. The core of a
+   large family is verified against its centre alone (:mod:`pixelferry.llm.family_cores`).
 4. The similarities found tell how many links the depth has missed. While that is too many, the
    prefixes are shortened, and the candidates that this adds are verified.
 
 No pair is ever a row. Texts that share nodes are put into blocks of bounded size, a task compares
 two blocks, and it reports only each text's number of links and enough edges to connect them. A
-large family of near copies thus spreads over many tasks, and each pair is compared in exactly one.
+large family of near copies thus spreads over many tasks, and no pair is compared twice.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelferry.llm.family_cores import find_cores
 from pixelferry.llm.forest import SYMBOL, Forest, fixed_width
 from pixelferry.llm.frames import (
     attach,
@@ -49,7 +51,8 @@ _FINDING = record(key=LONG, root=LONG, n_links=LONG, percent=LONG, n_pairs=LONG)
 # Even a short text counts as so many characters, which bounds the number of texts in a block.
 _MIN_TEXT_LENGTH = 2048
 _MIN_BLOCK_LENGTH = 2**17
-_SHINGLES_AT_ONCE = 2048
+# Keeps rounding from admitting a pair just below the threshold to a core.
+_MARGIN = 1e-9
 
 
 def jaccard_classes(
@@ -64,19 +67,21 @@ def jaccard_classes(
 
     Two rows are linked if their similarity is at or above the forest's threshold. ``n_links``
     counts a row's partners, copies included. Rows that links connect form a class, which is named
-    after its smallest id. Every link is verified, and the forest's target recall says how many are
-    found.
+    after its smallest id. Every link is proven from exact similarities, and the forest's target
+    recall says how many are found.
 
     A text shorter than a shingle is one shingle, so null and blank texts are copies of each other.
     Repeated rows are copies too. A null id takes part, and names only a class without another id.
-    Other columns play no part. The result does not depend on the rows' order or partitioning.
+    Other columns play no part. The rows' order and partitioning can affect only those links that
+    the target recall allows to be missed.
 
     Args:
         block_characters: A task compares two blocks of at most about so much text at a time.
     """
     rows = docs.select(F.col(id_column).alias("id"), whole_text(text).alias("text"))
     rows = with_repeat_number(rows, "id", "repeat")
-    return _classify(rows, forest, block_characters).select(
+    halfway = (1 + forest.threshold) / 2 + _MARGIN
+    return _classify(rows, forest, halfway, block_characters).select(
         F.col("id").alias(id_column), F.col("first.id").alias("class_id"), "n_links"
     )
 
@@ -91,7 +96,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`jaccard_classes`, with its columns unchanged.
 
-    It is the row with the smallest id. Where rows share that id, their content decides.
+    It is the row with the smallest id. Where rows share that id, their content decides. No links
+    are counted, so the near copies of one original take time in proportion to their number.
     """
     repeat, gone = spare_name(docs, "repeat"), spare_name(docs, "gone")
     numbered = with_repeat_number(docs, id_column, repeat)
@@ -99,7 +105,7 @@ def drop_near_duplicates(
     rows = numbered.select(
         *(value.alias(name) for name, value in identity.items()), whole_text(text).alias("text")
     )
-    classes = _classify(rows, forest, block_characters)
+    classes = _classify(rows, forest, forest.threshold, block_characters)
     later = materialize(classes.where(F.col("first") != _rank()).select(*identity), "duplicates")
     return attach(numbered, later, identity, gone).where(F.isnull(gone)).drop(repeat, gone)
 
@@ -113,11 +119,16 @@ def _digest() -> Column:
     return F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("digest")
 
 
-def _classify(rows: DataFrame, forest: Forest, block_characters: int) -> DataFrame:
-    """Each row's ``id``, ``repeat`` and ``n_links``, and the ``first`` row of its class."""
+def _classify(
+    rows: DataFrame, forest: Forest, closeness: float, block_characters: int
+) -> DataFrame:
+    """Each row's ``id``, ``repeat`` and ``n_links``, and the ``first`` row of its class.
+
+    Texts of at least ``closeness`` to a family's centre count as linked to each other.
+    """
     with scratch_folder(rows.sparkSession, "jaccard") as scratch:
         texts = save_table(_distinct_texts(rows, forest), f"{scratch}/texts")
-        findings = _search(rows, texts, forest, block_characters, scratch)
+        findings = _search(rows, texts, forest, closeness, block_characters, scratch)
 
         edges = findings.where(F.col("key") != F.col("root"))
         edges = edges.select("key", "root").toDF("left", "right")
@@ -165,7 +176,12 @@ def _distinct_texts(rows: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _search(
-    rows: DataFrame, texts: DataFrame, forest: Forest, block_characters: int, scratch: str
+    rows: DataFrame,
+    texts: DataFrame,
+    forest: Forest,
+    closeness: float,
+    block_characters: int,
+    scratch: str,
 ) -> DataFrame:
     """Shorten the prefixes until the target recall; gives ``key``, ``root`` and ``n_links``."""
     leaves = save_table(_sorted_leaves(texts, forest), f"{scratch}/leaves")
@@ -183,13 +199,18 @@ def _search(
     depth, searched = forest.depth, None
     while depth != searched:
         folder = f"{scratch}/depth-{depth}"
-        tiles = _route(leaves, depth, searched, block_characters, folder).join(suspects, "key")
+        followers = save_table(_followers(leaves, depth, searched), f"{folder}/followers")
+        block_load = min(_even_block_load(followers), block_characters)
+        if searched is None:
+            cores = find_cores(followers, suspects, forest, closeness, block_load, folder)
+        tiles = _route(followers, cores, block_load, folder).join(suspects, "key")
         findings.append(save_table(_verify(tiles, forest, depth, searched), f"{folder}/findings"))
         pairs = findings[-1].where(F.isnull("key")).groupBy("percent").sum("n_pairs")
         similarities.update({percent / 100: count for percent, count in pairs.collect()})
-        logger.info("%d links between distinct texts at depth %d", similarities.total(), depth)
+        logger.info("%d links outside the cores at depth %d", similarities.total(), depth)
         depth, searched = forest.sufficient_depth(similarities, depth), depth
-    return union_all(*findings).where(F.col("key").isNotNull())
+    compared = union_all(*findings).where(F.col("key").isNotNull())
+    return union_all(cores, compared.select(cores.columns))
 
 
 def _sorted_leaves(texts: DataFrame, forest: Forest) -> DataFrame:
@@ -215,10 +236,8 @@ def _sorted_leaves(texts: DataFrame, forest: Forest) -> DataFrame:
     return in_order.mapInArrow(with_reach, _LEAF)
 
 
-def _route(
-    leaves: DataFrame, depth: int, searched: int | None, block_characters: int, folder: str
-) -> DataFrame:
-    """Each text's ``block``, once for every ``other`` block with which it shares a new node."""
+def _followers(leaves: DataFrame, depth: int, searched: int | None) -> DataFrame:
+    """The texts that gain candidates at this depth, with their ``nodes`` and family ``leader``."""
 
     def node_at(length: int) -> Column:
         return F.xxhash64(F.substring("label", 1, 1 + length * SYMBOL.itemsize))
@@ -235,20 +254,34 @@ def _route(
     members = attach_salted(under, nodes.where("branches"), by_node, "shared", F.col("key"))
 
     # Texts that follow one leader are likely to be partners, so this family shares its blocks.
-    followers = (
+    return (
         members.where(F.col("shared").isNotNull())
-        .groupBy("key", "length")
-        .agg(F.min("shared.leader").alias("leader"), F.collect_list("node").alias("nodes"))
+        .groupBy("key", F.greatest("length", F.lit(_MIN_TEXT_LENGTH)).alias("load"))
+        .agg(
+            F.min("shared.leader").alias("leader"),
+            F.collect_list("node").alias("nodes"),
+            F.sum("shared.n_rows").alias("company"),
+        )
     )
-    load = F.greatest("length", F.lit(_MIN_TEXT_LENGTH))
-    loaded = with_running_sums(followers, ["leader"], ["key"], load=load)
+
+
+def _even_block_load(followers: DataFrame) -> float:
+    """The load of a block at which comparing two is no more than a task's share of the work."""
+    families = followers.groupBy("leader").agg(F.sum("load").alias("load"))
+    work = families.select(F.sum(F.pow("load", 2))).first()[0] or 0
+    return max(math.sqrt(work / shuffle_tasks(followers)), _MIN_BLOCK_LENGTH)
+
+
+def _route(followers: DataFrame, cores: DataFrame, block_load: float, folder: str) -> DataFrame:
+    """Each text's ``block``, once for every ``other`` block with which it shares a new node."""
+    # A core becomes a family of its own, known by a negative leader.
+    leader = F.coalesce(F.bitwise_not("root"), F.col("leader")).alias("leader")
+    members = followers.join(cores, "key", "left").select("key", "nodes", "load", leader)
+    loaded = with_running_sums(members, ["leader"], ["key"], loads=F.col("load"))
     loaded = save_table(loaded, f"{folder}/families")
 
-    # Comparing two blocks should be no more than a task's share of all the work.
-    work = loaded.select(F.sum(load * F.col("load.total").cast("double"))).first()[0] or 0
-    even_size = max(math.sqrt(work / shuffle_tasks(leaves)), _MIN_BLOCK_LENGTH)
-    part = F.floor(F.col("load.before") / min(even_size, block_characters)).alias("part")
-    place = F.floor(F.col("load.before") / _MIN_TEXT_LENGTH)
+    part = F.floor(F.col("loads.before") / block_load).alias("part")
+    place = F.floor(F.col("loads.before") / _MIN_TEXT_LENGTH)
     seat = [F.shiftright(place, 6).alias("row"), (place % 64).cast("int").alias("seat")]
     return _meetings(loaded.select("key", "nodes", "leader", part, *seat))
 
@@ -257,6 +290,7 @@ def _meetings(seated: DataFrame) -> DataFrame:
     """``key``, ``block`` and ``other``, where a block is a part of a leader's family.
 
     What meets under a node is whole families, and rows of 64 texts each as the bits of a number.
+    A core does not meet itself.
     """
     under = seated.withColumn("node", F.explode("nodes"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), "seat")
@@ -267,6 +301,7 @@ def _meetings(seated: DataFrame) -> DataFrame:
     parts = F.sequence(F.min("first"), F.max("last"))
     called = (
         present.join(families, "node")
+        .where((F.col("leader") >= 0) | (F.col("leader") != F.col("other")))
         .groupBy("leader", "row", "other")
         .agg(F.bit_or("seats").alias("seats"), parts.alias("parts"))
     )
@@ -321,7 +356,7 @@ def _compare_blocks(
     in_left, in_right = candidates.any(axis=1), candidates.any(axis=0)
     left, right, candidates = left[in_left], right[in_right], candidates[in_left][:, in_right]
 
-    similarity = _similarities(tile["text"], left, right, forest) if len(left) else candidates
+    similarity = forest.similarities(tile["text"], left, right) if len(left) else candidates
     is_link = candidates & (similarity >= forest.threshold)
     ends = [side[at] for side, at in zip((left, right), np.nonzero(is_link))]
     keys, copies = tile["key"].to_numpy(), tile["n_rows"].to_numpy()
@@ -332,29 +367,3 @@ def _compare_blocks(
     of_texts = {"key": keys[linked], "root": keys[roots[linked]], "n_links": n_links[linked]}
     of_pairs = {"percent": percents, "n_pairs": n_pairs}
     return pa.concat_tables([pa.table(of_texts), pa.table(of_pairs)], promote_options="default")
-
-
-def _similarities(
-    texts: pa.Array, left: np.ndarray, right: np.ndarray, forest: Forest
-) -> np.ndarray:
-    """The exact Jaccard similarity of each left text with each right one."""
-    hashes, counts = forest.shingles(texts.take(np.concatenate([left, right])))
-    n_texts = len(counts)
-    numbers = np.unique(hashes, return_inverse=True)[1]
-    cells = np.sort(numbers * n_texts + np.repeat(np.arange(n_texts), counts))
-    shingles, owners = np.divmod(cells[np.diff(cells, prepend=-1) > 0], n_texts)
-    sizes = np.bincount(owners)
-
-    is_left = owners < len(left)
-    on_both_sides = (np.bincount(shingles, is_left) > 0) & (np.bincount(shingles, ~is_left) > 0)
-    kept = on_both_sides[shingles]
-    owners, columns = owners[kept], (np.cumsum(on_both_sides) - 1)[shingles[kept]]
-    n_columns = int(on_both_sides.sum())
-    shared = np.zeros((len(left), len(right)))
-    for start in range(0, n_columns, _SHINGLES_AT_ONCE):
-        width = min(_SHINGLES_AT_ONCE, n_columns - start)
-        part = slice(*np.searchsorted(columns, [start, start + width]))
-        has = np.zeros((n_texts, width), np.float32)
-        has[owners[part], columns[part] - start] = 1
-        shared += has[: len(left)] @ has[len(left) :].T
-    return shared / (sizes[: len(left), None] + sizes[len(left) :] - shared)

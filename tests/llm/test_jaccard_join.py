@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pixelferry.llm import Forest, drop_near_duplicates, jaccard_classes
+from pixelferry.llm import Forest, drop_near_duplicates, jaccard_classes, jaccard_join
 from pixelferry.llm.forest import SYMBOL, fixed_width
 from tests.llm import corpora
 from tests.llm.corpora import edited, frame_of, prose, rows_of
@@ -56,6 +56,39 @@ def test_equals_all_pairs_when_a_family_spans_many_blocks(spark, large_plans, ca
     assert len(depths) > 1 and depths == sorted(set(depths), reverse=True)
 
 
+@pytest.fixture
+def routed(monkeypatch):
+    """How many texts each pass sends to comparisons of blocks."""
+    counts, verify = [], jaccard_join._verify
+
+    def counting(tiles, *arguments):
+        counts.append(tiles.count())
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    return counts
+
+
+def test_links_of_a_tight_family_are_counted_without_comparing_its_pairs(spark, routed):
+    texts = [edited(prose("tight", 300), n % 3, n) for n in range(300)]
+    rows = list(enumerate(texts + texts[:20]))
+    found = rows_of(jaccard_classes(frame_of(spark, rows), block_characters=50_000))
+    assert found == all_pairs(rows)
+    assert sum(routed) == 0
+
+
+def test_a_loose_family_is_dropped_in_linear_work_and_keeps_its_outer_links(spark, routed):
+    family = [edited(prose("loose", 200), 4 * (n != 150), n) for n in range(300)]
+    behind_a_member, stranger = edited(family[7], 4, "far"), edited(family[150], 8, "apart")
+    assert similarity(shingles(family[150]), shingles(behind_a_member)) < 0.8
+    rows = list(enumerate([*family, behind_a_member, stranger]))
+    assert {class_id for _, class_id, _ in all_pairs(rows)} == {0, 301}
+
+    kept = drop_near_duplicates(frame_of(spark, rows), block_characters=50_000)
+    assert rows_of(kept, "doc_id") == [(0,), (301,)]
+    assert max(routed) < 3 * len(rows)
+
+
 def test_shortening_finds_what_long_prefixes_miss(spark):
     rows = [(2 * n + k, edited(prose(n, 200), 4 * k, n)) for n in range(60) for k in (0, 1)]
     docs, expected = frame_of(spark, rows), all_pairs(rows)
