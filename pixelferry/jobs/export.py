@@ -17,7 +17,7 @@ from pixelferry.operators.annotations import bundle_annotations
 from pixelferry.operators.dataset_settings import settle_folders, wants_boxes
 from pixelferry.scale import spread
 from pixelferry.schemas import HUB_DATASETS, HUB_IMAGES, LONG, STRING, record
-from pixelferry.session import scratch_folder
+from pixelferry.session import scratch_folder, small_batches
 from pixelferry.sinks.kept_tables import KeptTables, Table
 from pixelferry.sinks.tables import save_table
 from pixelferry.sinks.tar_shards import ShardSize, writing_tar_shards
@@ -132,7 +132,8 @@ def _export_into(hub: Hub, folder: str, options: ExportOptions) -> Prepared:
             keep_unpacked=options.keep_unpacked,
         )
         owners = settings.select("dataset_id", "upload_name", "folder")
-        archives = save_table(shards.join(owners, "folder", "left"), f"{folder}/archives")
+        with small_batches(shards.sparkSession):
+            archives = save_table(shards.join(owners, "folder", "left"), f"{folder}/archives")
     return replace(prepared, archives=archives)
 
 

@@ -13,7 +13,7 @@ from pixelferry.operators import preparation
 from pixelferry.operators.annotations import missing_files
 from pixelferry.scale import broadcast_if_small
 from pixelferry.schemas import ANNOTATION_FILES, BOX_COLUMNS
-from pixelferry.session import run_together
+from pixelferry.session import run_together, small_batches
 from pixelferry.sinks.tables import save_splits, save_table
 from pixelferry.sinks.tar_shards import ShardSize, writing_tar_shards
 from pixelferry.sinks.versions import VersionedOutput
@@ -37,7 +37,7 @@ def pack_folders(
     """
     spark = files.sparkSession
     files = files.where(F.col("filename") != ANNOTATION_FILES["object"])
-    with VersionedOutput(spark, output).write() as folder:
+    with small_batches(spark), VersionedOutput(spark, output).write() as folder:
         missing = save_table(missing_files(boxes, files), f"{folder}/missing_files")
         missing = broadcast_if_small(missing)
         annotations = boxes.join(missing, FILE_KEY, "anti").withColumns(
@@ -85,5 +85,5 @@ def copy_splits(
         )
         return replace(prepared, archives=save_table(shards, f"{folder}/archives"))
 
-    with VersionedOutput(spark, output).write() as folder:
+    with small_batches(spark), VersionedOutput(spark, output).write() as folder:
         return run_together(spark, copy_files, lambda: save_splits(by_split, f"{folder}/splits"))[0]

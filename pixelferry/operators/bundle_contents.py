@@ -6,18 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelferry.functions.images import ImageCodec
-from pixelferry.schemas import ANNOTATION_COLUMNS, ANNOTATION_FILES
+from pixelferry.schemas import ANNOTATION_COLUMNS
 from pixelferry.sources import archives as tars
 
 
 def archived_annotations(archives: DataFrame, kind: str) -> DataFrame:
     """The rows of each archive's annotation file of one kind, with the archive's other columns."""
-    name = ANNOTATION_FILES[kind]
-    members = tars.archive_members(archives, content_of={name})
-    files = members.where(tars.annotation_kind() == kind).select(
-        *_carried(archives), F.lit(kind).alias("kind"), "content"
-    )
-    rows = tars.with_annotation_rows(files).where(tars.is_annotation())
+    rows = tars.archive_entries(archives, [kind]).where(tars.is_annotation())
     return rows.select(*_carried(archives), *ANNOTATION_COLUMNS[kind])
 
 
