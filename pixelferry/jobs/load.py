@@ -11,7 +11,7 @@ from pixelferry.functions.names import join_path, stable_uuid
 from pixelferry.model import IMAGE_LABEL, OBJECT_LABEL, Store
 from pixelferry.scale import broadcast_if_small
 from pixelferry.schemas import DOUBLE, LONG, STRING, extended, record
-from pixelferry.session import run_together, scratch_folder
+from pixelferry.session import run_together, scratch_folder, small_batches
 from pixelferry.sinks.kept_tables import KeptTables, Table
 from pixelferry.sinks.tables import save_and_count
 from pixelferry.sources import archives as tars
@@ -56,7 +56,7 @@ def load_archives(archives: DataFrame, output: str) -> None:
         loaded = broadcast_if_small(tables.read(LOADED_ARCHIVES))
         archives = archives.join(loaded, "archive_path", "anti")
     is_archive = F.col("member_index") == tars.ARCHIVE_ROW
-    with scratch_folder(spark, "load") as scratch:
+    with small_batches(spark), scratch_folder(spark, "load") as scratch:
         entries = tars.archive_entries(archives)
         entries, n_archives = save_and_count(entries, f"{scratch}/entries", is_archive)
         if not n_archives:

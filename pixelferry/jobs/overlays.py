@@ -15,7 +15,7 @@ from pixelferry.operators.frames import union_all
 from pixelferry.operators.images import paint_overlays
 from pixelferry.operators.sampling import sample_per_group
 from pixelferry.scale import broadcast_if_small, of_unknown_size, spread
-from pixelferry.session import run_together, scratch_folder
+from pixelferry.session import run_together, scratch_folder, small_batches
 from pixelferry.sinks.files import write_files, writing_files
 from pixelferry.sinks.tables import save_table
 from pixelferry.sinks.versions import VersionedOutput
@@ -81,6 +81,7 @@ def spot_check_archives(archives: DataFrame, output: str, size: int = 5, seed: i
     with (
         VersionedOutput(spark, output).write() as folder,
         scratch_folder(spark, "spot-check") as scratch,
+        small_batches(spark),
     ):
         relevant = (F.col("kind") == "object") | tars.is_broken_archive()
         entries = save_table(tars.archive_entries(archives).where(relevant), f"{scratch}/entries")

@@ -6,6 +6,8 @@ import hashlib
 import tarfile
 from pathlib import Path
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from pixelferry import load_archives, read_loaded_store, read_table, schemas
@@ -53,6 +55,22 @@ def test_archives_on_disk_are_streamed_with_tables_of_any_length(spark, tmp_path
     assert_rows(gathered.quarantine.select("archive_path", "reason"), problems)
 
 
+@pytest.mark.parametrize("job", [unpack.gather_annotations, unpack.unpack_archives])
+def test_a_task_holds_only_a_few_archives_at_a_time(spark, output, job):
+    def name_by_batch_size(batches):
+        for batch in batches:
+            yield batch.set_column(0, "archive_path", pa.repeat(str(len(batch)), len(batch)))
+
+    labels = ("image_annotations.parquet", parquet(filename=["a.jpg"], label=["cat"]))
+    padding = F.repeat(F.lit("\0"), F.col("id") + 2**20).cast("binary")
+    content = F.concat(F.lit(tar(labels)), padding)
+    archives = spark.range(0, 40, 1, 1).select(F.col("id").cast("int"))
+    archives = archives.select(F.lit("").alias("archive_path"), content.alias("content"))
+    rows = job(archives.mapInArrow(name_by_batch_size, archives.schema), output).rows.collect()
+    assert len(rows) == 40 and max(int(row.archive_path) for row in rows) <= 5
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_a_member_of_any_size_leaves_the_others_readable(spark, tmp_path):
     huge = tarfile.TarInfo("huge.bin")
     huge.size = 2**31
