@@ -10,10 +10,14 @@ from pixelferry.jobs.publish import PUBLISHED_IMAGES
 from pixelferry.model import IMAGE_KEY, Store
 from pixelferry.operators.enrichment import assemble, conform, issue_entries, label_entries
 from pixelferry.operators.frames import union_all
-from pixelferry.scale import broadcast_if_small
+from pixelferry.scale import is_small
+from pixelferry.session import default_settings
 from pixelferry.sinks.kept_tables import KeptTables, Table
 from pixelferry.streaming.arrivals import for_each_batch
 
+# About how many images, labels and issues a task can sort without spilling them to disk.
+ROWS_PER_TASK = 400_000
+
 
 def publish_updates(store: Store, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``PUBLISHED_IMAGES`` equal to a publication of everything that has arrived.
@@ -31,11 +35,31 @@ def publish_updates(store: Store, output: str, every: str | None = None) -> Stre
         if tables.output.has_batch(batch_id):
             return
         with tables.update(batch_id) as folder:
-            new = arrived.put(batch, folder)
-            touched = broadcast_if_small(new.select(IMAGE_KEY).distinct())
-            known = new.unionByName(tables.read(arrived, near=new).join(touched, IMAGE_KEY, "semi"))
-            present = known.where(F.col("image").isNotNull()).select(*IMAGE_KEY, "image.*")
-            rebuilt = assemble(present, known.drop("image"))
-            PUBLISHED_IMAGES.put(conform(rebuilt, PUBLISHED_IMAGES.schema), folder)
+            new, known = tables.append(arrived, batch, folder)
+            with default_settings(known.sparkSession, _sorting_settings(known)):
+                rebuilt = _rebuild(known, new.select(IMAGE_KEY).distinct())
+                PUBLISHED_IMAGES.put(conform(rebuilt, PUBLISHED_IMAGES.schema), folder)
 
     return for_each_batch(entries, output, every, add_batch)
+
+
+def _rebuild(known: DataFrame, touched: DataFrame) -> DataFrame:
+    """The enriched rows of the touched images, for which each label and issue is shuffled once."""
+    is_image = F.col("image").isNotNull()
+    if is_small(touched):
+        known = known.join(F.broadcast(touched), IMAGE_KEY, "semi")
+        images = known.where(is_image)
+    else:
+        # The entries of untouched images drop out where they are joined to these.
+        images = known.where(is_image).join(touched, IMAGE_KEY, "semi")
+    return assemble(images.select(*IMAGE_KEY, "image.*"), known.where(~is_image).drop("image"))
+
+
+def _sorting_settings(known: DataFrame) -> dict[str, str]:
+    """Sort the rows once, in tasks whose number grows with them as a stream's own does not."""
+    least = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(least, known.count() // ROWS_PER_TASK + 1)
+    return {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n_tasks),
+        "spark.sql.execution.replaceHashWithSortAgg": "true",
+    }
