@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +29,8 @@ def publish_updates(store: Store, output: str, every: str | None = None) -> Stre
     """
     images = store.keyed_images(F.struct("image_uri").alias("image"))
     entries = union_all(images, label_entries(store), issue_entries(store))
+    # Parquet can skip files by a plain column, but not by whether a struct is null.
+    entries = entries.withColumn("kind", F.when(F.isnull("image"), "entry").otherwise("image"))
     arrived = Table("arrived", entries.schema, bucket_by=("image_id",))
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -37,22 +40,35 @@ def publish_updates(store: Store, output: str, every: str | None = None) -> Stre
         with tables.update(batch_id) as folder:
             new, known = tables.append(arrived, batch, folder)
             with default_settings(known.sparkSession, _sorting_settings(known)):
-                rebuilt = _rebuild(known, new.select(IMAGE_KEY).distinct())
-                PUBLISHED_IMAGES.put(conform(rebuilt, PUBLISHED_IMAGES.schema), folder)
+                touched = _touched_images(known, new).persist(StorageLevel.DISK_ONLY)
+                try:
+                    rebuilt = _rebuild(known, touched)
+                    PUBLISHED_IMAGES.put(conform(rebuilt, PUBLISHED_IMAGES.schema), folder)
+                finally:
+                    touched.unpersist()
 
     return for_each_batch(entries, output, every, add_batch)
 
 
+def _touched_images(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The known images that are new themselves, or have a new label or issue."""
+    images = _skipping(known, "entry").where(F.isnotnull("image")).select(*IMAGE_KEY, "image.*")
+    return images.join(new.select(IMAGE_KEY).distinct(), IMAGE_KEY, "semi")
+
+
 def _rebuild(known: DataFrame, touched: DataFrame) -> DataFrame:
     """The enriched rows of the touched images, for which each label and issue is shuffled once."""
-    is_image = F.col("image").isNotNull()
-    if is_small(touched):
-        known = known.join(F.broadcast(touched), IMAGE_KEY, "semi")
-        images = known.where(is_image)
-    else:
-        # The entries of untouched images drop out where they are joined to these.
-        images = known.where(is_image).join(touched, IMAGE_KEY, "semi")
-    return assemble(images.select(*IMAGE_KEY, "image.*"), known.where(~is_image).drop("image"))
+    entries = _skipping(known, "image").where(F.isnull("image")).drop("image")
+    keys = touched.select(IMAGE_KEY)
+    if is_small(keys):
+        # Otherwise the entries of other images drop out only after their shuffle.
+        entries = entries.join(F.broadcast(keys), IMAGE_KEY, "semi")
+    return assemble(touched, entries)
+
+
+def _skipping(known: DataFrame, kind: str) -> DataFrame:
+    """Leave the files of one kind of rows unread. Rows that were stored without a kind stay."""
+    return known.where(~F.col("kind").eqNullSafe(kind)).drop("kind")
 
 
 def _sorting_settings(known: DataFrame) -> dict[str, str]:
