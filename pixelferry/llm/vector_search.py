Bound scores in single precision in nearest_vectors

Symptom: Exact vector search spent most of its CPU in Python, and the part that grows with queries times vectors was the largest.
Evidence: On 51,282 vectors it took 432 Python, 286 JVM and 20 GC seconds a GB. A profile put the double-precision bound matrices, which both phases compute, first.
Fix: Bounds use single precision, with cells widened by what rounding and underflow can lose; extreme values keep double precision. Scores are still exact.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 306 -> 240 s, shuffle 0.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 1870 -> 958 s, shuffle 4.99 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.17 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 178 -> 171 MB; with hot keys, at 0.6 GB of input CPU 227 -> 202 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -36,7 +36,7 @@ _BLOCK = record(
 _BOUNDS = record(id=LONG, block=LONG, highest=DOUBLE, guaranteed=ArrayType(DOUBLE))
 _MIN_BLOCK_ROWS = 1024
 _BOUNDS_AT_ONCE = 2**18
-# Cells are widened by this share of their values, so that rounding cannot break a bound.
+# Cells are widened by at least this share of their values, so that rounding cannot break a bound.
 _MARGIN = 1e-9
 _LONG_RANGE = np.iinfo(np.int64)
 
@@ -213,20 +213,38 @@ def _encode(rows: pa.Table, bits: int) -> pa.Table:
 def _bounds(group: pa.Table, block: dict) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For a few queries at a time: their vectors, and each row's lowest and highest score."""
     n_rows, bits = block["n_rows"], block["bits"]
-    least, greatest = np.frombuffer(block["marks"]).reshape(2, 2**bits, -1)
+    least, greatest = marks = np.frombuffer(block["marks"]).reshape(2, 2**bits, -1)
     width = least.shape[1]
     unpacked = np.unpackbits(np.frombuffer(block["cells"], np.uint8), count=n_rows * width * bits)
     cells = np.packbits(unpacked.reshape(n_rows, width, bits), axis=-1, bitorder="little")[..., 0]
-    radii = (greatest - least) / 2 + _MARGIN * (np.abs(least) + np.abs(greatest))
-    centres, radii = (np.take_along_axis(of, cells, 0).T for of in ((least + greatest) / 2, radii))
-
     queries = _matrix(group["vector"], width)[:, :width]
+
+    # Single precision halves the work. The cells grow by what its rounding and underflow can lose.
+    is_moderate = _is_moderate(marks, queries)
+    precision = np.finfo(np.float32 if is_moderate else float)
+    margin, tiny = _MARGIN + (width + 4) * precision.eps, np.sqrt(precision.tiny)
+    radii = (greatest - least) / 2 + margin * (np.abs(least) + np.abs(greatest)) + tiny
+    centres, radii = (
+        np.take_along_axis(of.astype(precision.dtype), cells, 0).T
+        for of in ((least + greatest) / 2, radii)
+    )
+
     limit = math.inf if queries.dtype == float else float(_LONG_RANGE.max)
     step = max(_BOUNDS_AT_ONCE // n_rows, 16)
     for start in range(0, len(queries), step):
         some = queries[start : start + step]
-        middle, slack = some.astype(float) @ centres, np.abs(some.astype(float)) @ radii
-        yield some, np.minimum(middle - slack, limit), np.maximum(middle + slack, -limit)
+        rounded = some.astype(precision.dtype)
+        middle, slack = rounded @ centres, (np.abs(rounded) + tiny) @ radii
+        low, high = middle - slack, middle + slack
+        if not is_moderate:
+            low, high = np.minimum(low, limit, out=low), np.maximum(high, -limit, out=high)
+        yield some, low, high
+
+
+def _is_moderate(marks: np.ndarray, queries: np.ndarray) -> bool:
+    """Whether single precision can tell the scores apart, and none leaves the range of a long."""
+    smaller, larger = sorted(max(float(of.max()), -float(of.min())) for of in (marks, queries))
+    return smaller > 2**-30 and smaller * larger * queries.shape[1] < 2**62
 
 
 def _scan(group: pa.Table, block: dict, n_guaranteed: int) -> pa.Table:
@@ -237,8 +255,9 @@ def _scan(group: pa.Table, block: dict, n_guaranteed: int) -> pa.Table:
         highest.append(high.max(axis=1))
         guaranteed.append(np.partition(low, -n_kept, axis=1)[:, -n_kept:].flatten())
     offsets = np.arange(len(group) + 1) * n_kept
-    lists = pa.ListArray.from_arrays(offsets, np.concatenate(guaranteed))
-    return pa.table([group["id"], group["block"], np.concatenate(highest), lists], _BOUNDS.names)
+    lists = pa.ListArray.from_arrays(offsets, np.concatenate(guaranteed, dtype=float))
+    columns = [group["id"], group["block"], np.concatenate(highest, dtype=float), lists]
+    return pa.table(columns, _BOUNDS.names)
 
 
 def _refine(group: pa.Table, block: dict, k: int, skip_own_id: bool) -> pa.Table:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pixelferry.llm import build_approximation_files, top_k
+from pixelferry.llm import build_approximation_files, top_k, vector_search
 from pixelferry.llm.vector_search import read_until_certain
 from tests.llm import corpora
 
@@ -81,3 +81,45 @@ def test_large_whole_numbers_stay_exact(spark):
     found = top_k(build_approximation_files(vectors), vectors.where("vec_id = 1"), 3)
     expected = [(1, 1, 4, 2**63 - 1), (1, 2, 3, 2**62 + 3), (1, 3, 2, 2**62 + 2)]
     assert sorted(map(tuple, found.collect())) == expected
+
+
+def table_of(values):
+    vectors = pa.array(values.tolist())
+    return pa.table({"id": range(len(values)), "block": [0] * len(values), "vector": vectors})
+
+
+def block_of(values):
+    return vector_search._encode(table_of(values), 6).to_pylist()[0]
+
+
+def search_one_block(values, queries, k):
+    """Both phases on one block, without Spark. Rows and queries are numbered from 0."""
+    block, group = block_of(values), table_of(queries)
+    floors = [*map(min, vector_search._scan(group, block, k)["guaranteed"].to_pylist())]
+    found = vector_search._refine(group.append_column("floor", [floors]), block, k, False)
+    return [tuple(row.values()) for row in found.to_pylist()]
+
+
+def best_pairs(values, queries, k):
+    numbered = (list(enumerate(rows.tolist())) for rows in (values, queries))
+    return [(own, n, score) for own, _, n, score in every_pair(*numbered, k, False)]
+
+
+def test_ordinary_vectors_are_bounded_in_single_precision():
+    values = np.random.default_rng(0).normal(size=(60, 300))
+    ((_, low, high),) = vector_search._bounds(table_of(values), block_of(values))
+    assert low.dtype == high.dtype == np.float32
+    assert (low <= values @ values.T).all() and (values @ values.T <= high).all()
+
+
+@pytest.mark.parametrize("offset", [0, 2**25, -(2**25), 2**29])
+@pytest.mark.parametrize("unit", [1, 1.0, 2.0**-28, 2.0**-80, 2.0**80])
+def test_scores_that_single_precision_would_confuse_keep_their_order(offset, unit):
+    values = (offset + np.random.default_rng(0).integers(-3, 4, (60, 2))) * unit
+    assert search_one_block(values, values, 4) == best_pairs(values, values, 4)
+
+
+def test_components_too_small_for_single_precision_still_count():
+    values = np.array([[1.0, 0.0], *([0.0, n * 1e-50] for n in range(1, 9))])
+    queries = np.array([[-1.0, 1.0], [0.0, 1e-50], [1e-50, 0.0], [0.0, 0.0]])
+    assert search_one_block(values, queries, 3) == best_pairs(values, queries, 3)
