Score many queries' candidates together in nearest_vectors

Symptom: The exact phase ran a Python loop for every query in every block, and passed on many rows that could not be among the best.
Evidence: On 51,282 vectors it took 249 Python, 207 JVM and 9 GC seconds a GB, and sent 351,537 rows to the final ranking of 51,300.
Fix: Candidates are read in the order of their bounds for many queries at once, in pieces of bounded size, and those that score below their query's floor stay behind.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 306 -> 240 s, shuffle 0.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 1870 -> 958 s, shuffle 4.99 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.17 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 178 -> 171 MB; with hot keys, at 0.6 GB of input CPU 227 -> 202 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ _BLOCK = record(
 _BOUNDS = record(id=LONG, block=LONG, highest=DOUBLE, guaranteed=ArrayType(DOUBLE))
 _MIN_BLOCK_ROWS = 1024
 _BOUNDS_AT_ONCE = 2**18
+_PAIRS_AT_ONCE = 2**15
+_COMPONENTS_AT_ONCE = 2**16
 # Cells are widened by at least this share of their values, so that rounding cannot break a bound.
 _MARGIN = 1e-9
 _LONG_RANGE = np.iinfo(np.int64)
@@ -133,23 +136,42 @@ def top_k(
 
 
 def read_until_certain(
-    highest: np.ndarray, ids: np.ndarray, read: Callable[[np.ndarray], np.ndarray], k: int
+    highest: np.ndarray,
+    ids: np.ndarray,
+    read: Callable[[np.ndarray], np.ndarray],
+    k: int,
+    askers: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and scores of the best ``k`` rows, given each row's highest possible score.
+    """The positions and scores of each query's best ``k`` rows, given upper bounds on all scores.
 
     Args:
-        read: Gives the exact scores of some rows. It is asked for ever larger runs of them.
+        read: Gives the exact scores of some rows. It is asked for ever larger runs of them, for all
+            queries at once.
+        askers: Each row's query, numbered from 0. By default there is only one.
     """
-    unread = np.argsort(-highest, kind="stable")
-    best, scores, step = ids[:0], read(unread[:0]), k
-    while len(unread) and (len(best) < k or highest[unread[0]] >= scores[-1]):
-        rows, unread, step = unread[:step], unread[step:], 2 * step
-        best, scores = np.append(best, ids[rows]), np.append(scores, read(rows))
-        order = np.lexsort((~best, scores))[::-1][:k]
-        best, scores = best[order], scores[order]
+    askers = np.zeros(len(ids), int) if askers is None else askers
+    to_reach = np.full(askers.max(initial=0) + 1, -math.inf)
+    unread = np.lexsort((-highest, askers))
+    best, scores, step = unread[:0], read(unread[:0]), k
+    while len(unread):
+        is_next = _places(askers[unread]) < step
+        rows, unread, step = unread[is_next], unread[~is_next], 2 * step
+        best, scores = np.append(best, rows), np.append(scores, read(rows))
+        order = np.lexsort((~ids[best], scores, -askers[best]))[::-1]
+        places = _places(askers[best[order]])
+        kept, last = order[places < k], order[places == k - 1]
+        to_reach[askers[best[last]]] = scores[last]
+        best, scores = best[kept], scores[kept]
+        unread = unread[highest[unread] >= to_reach[askers[unread]]]
     return best, scores
 
 
+def _places(askers: np.ndarray) -> np.ndarray:
+    """Each row's place within its query, from 0, for rows that are sorted by query."""
+    counts = np.bincount(askers)
+    return np.arange(len(askers)) - np.repeat(counts.cumsum() - counts, counts)
+
+
 def _usable(frame: DataFrame, id_column: str, vector: str, is_integral: bool) -> DataFrame:
     is_finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < math.inf))
     values = F.col(vector).cast("array<long>" if is_integral else "array<double>")
@@ -261,28 +283,44 @@ def _scan(group: pa.Table, block: dict, n_guaranteed: int) -> pa.Table:
 
 
 def _refine(group: pa.Table, block: dict, k: int, skip_own_id: bool) -> pa.Table:
-    """Each query's best rows in a block, as far as they can reach its floor."""
+    """Each query's best rows in a block, as far as they reach its floor."""
     ids = np.frombuffer(block["ids"], np.int64)
     kind = group["vector"].type.value_type.to_pandas_dtype()
     vectors = np.frombuffer(block["vectors"], kind).reshape(len(ids), -1)
-    bounded = (row for queries, _, high in _bounds(group, block) for row in zip(queries, high))
-    found = []
-    for (query, high), own, floor in zip(bounded, *(group[c].to_numpy() for c in ("id", "floor"))):
-        rows = np.flatnonzero(high >= floor)
-        if skip_own_id:
-            rows = rows[ids[rows] != own]
-        best, scores = read_until_certain(
-            high[rows], ids[rows], lambda at, r=rows, q=query: _exact(vectors[r[at]], q), k
-        )
-        found.append((np.full(len(best), own), best, scores))
+    found, start = [], 0
+    for queries, _, high in _bounds(group, block):
+        own, floors = (group[c].slice(start, len(queries)).to_numpy() for c in ("id", "floor"))
+        start += len(queries)
+        pairs = np.flatnonzero(high >= floors[:, None])
+        # Copies of one vector all reach the floor together, so there may be very many pairs.
+        for some in np.array_split(pairs, len(pairs) // _PAIRS_AT_ONCE + 1):
+            askers, rows = np.divmod(some, len(ids))
+            if skip_own_id:
+                is_other = ids[rows] != own[askers]
+                askers, rows = askers[is_other], rows[is_other]
+            read = partial(_score_pairs, vectors, queries, rows, askers)
+            best, scores = read_until_certain(high[askers, rows], ids[rows], read, k, askers)
+            is_beaten = scores < floors[askers[best]]
+            best, scores = best[~is_beaten], scores[~is_beaten]
+            found.append((own[askers[best]], ids[rows[best]], scores))
     return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
 
-def _exact(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    if query.dtype == float:
+def _score_pairs(
+    vectors: np.ndarray, queries: np.ndarray, rows: np.ndarray, askers: np.ndarray, at: np.ndarray
+) -> np.ndarray:
+    """The exact scores of some pairs of row and query, a bounded number at a time."""
+    pieces = np.array_split(at, len(at) * vectors.shape[1] // _COMPONENTS_AT_ONCE + 1)
+    return np.concatenate([_exact(vectors[rows[some]], queries[askers[some]]) for some in pieces])
+
+
+def _exact(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The score of each vector for the query beside it."""
+    if queries.dtype == float:
         # Unlike a matrix product, this gives equal vectors equal scores wherever they lie.
-        return np.cumsum(vectors * query, axis=1)[:, -1]
-    if (np.abs(vectors.astype(float)) @ np.abs(query.astype(float)) < 2**62).all():
-        return vectors @ query
-    unbounded = vectors.astype(object) @ query.astype(object)
+        return np.cumsum(vectors * queries, axis=1).take(-1, axis=1)
+    sizes = np.einsum("ij,ij->i", np.abs(vectors.astype(float)), np.abs(queries.astype(float)))
+    if (sizes < 2**62).all():
+        return np.einsum("ij,ij->i", vectors, queries)
+    unbounded = (vectors.astype(object) * queries.astype(object)).sum(axis=1)
     return unbounded.clip(_LONG_RANGE.min, _LONG_RANGE.max).astype(np.int64)

@@ -105,6 +105,14 @@ def best_pairs(values, queries, k):
     return [(own, n, score) for own, _, n, score in every_pair(*numbered, k, False)]
 
 
+def test_the_queries_of_a_task_are_scored_together(monkeypatch):
+    values, calls = np.random.default_rng(0).integers(-30, 30, (300, 8)), []
+    exact = vector_search._exact
+    monkeypatch.setattr(vector_search, "_exact", lambda *pairs: calls.append(1) or exact(*pairs))
+    assert search_one_block(values, values, 5) == best_pairs(values, values, 5)
+    assert len(calls) < 10
+
+
 def test_ordinary_vectors_are_bounded_in_single_precision():
     values = np.random.default_rng(0).normal(size=(60, 300))
     ((_, low, high),) = vector_search._bounds(table_of(values), block_of(values))
@@ -123,3 +131,10 @@ def test_components_too_small_for_single_precision_still_count():
     values = np.array([[1.0, 0.0], *([0.0, n * 1e-50] for n in range(1, 9))])
     queries = np.array([[-1.0, 1.0], [0.0, 1e-50], [1e-50, 0.0], [0.0, 0.0]])
     assert search_one_block(values, queries, 3) == best_pairs(values, queries, 3)
+
+
+def test_a_vector_with_very_many_copies(spark):
+    rows = [(n, [3, -2] if n % 10 else [n % 7, 0]) for n in range(400)]
+    vectors = vectors_of(spark, rows, pa.int64())
+    found = top_k(build_approximation_files(vectors), vectors, 30, skip_own_id=True)
+    assert sorted(map(tuple, found.collect())) == every_pair(rows, rows, 30, True)
