Measure each text once in source_mixture

Symptom: Planning a mixture read every text and ran both regular expressions on it twice, once for the cutoffs and once for the result.
Evidence: On 0.51 GB of documents it took 147 JVM and 3 GC seconds a GB, with no Python; the two passes took 37 and 34 of 75 JVM seconds.
Fix: plan_mixture takes the columns to keep and stores them with each row's size and key, so later steps read that narrow table instead of the texts.
Effect: at 0.6 GB of input CPU 354 -> 316 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.63 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 69 -> 72 MB; at 6 GB of input CPU 1386 -> 1126 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 12.29 -> 6.32 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 278 -> 299 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.21 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -54,6 +54,7 @@ def plan_mixture(
     id_column: str = "doc_id",
     source: str = "source",
     name: str = "mixture",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add a struct of each row's ``size`` and ``copies``, its ``source_size`` and ``target``.
 
@@ -72,22 +73,28 @@ def plan_mixture(
         budget: Tokens in all. By default as many as the documents hold.
         size: A row's tokens. By default :func:`word_count`.
         quality: A row's weight in the draw. By default :func:`prose_weight`.
+        keep: The only columns to pass through, if the texts are not needed. They are stored with
+            each row's size and key, so that a text is read and measured once instead of twice.
     """
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     quality = (prose_weight() if quality is None else quality).cast("double")
     quality = F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(_MIN_QUALITY))
-    tokens, weight, key, quota = (spare_name(docs, n) for n in ("size", "weight", "draw", "quota"))
-    drawn = docs.withColumns({tokens: size, weight: quality})
+    origin, tokens, weight, key, quota = (
+        spare_name(docs, wanted) for wanted in ("source", "size", "weight", "draw", "quota")
+    )
+    drawn = docs.withColumns({origin: F.col(source), tokens: size, weight: quality})
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, tokens, weight), 12)
     drawn = drawn.withColumn(key, -F.log((bits + 0.5) / 2**52) / F.col(weight))
+    if keep is not None:
+        drawn = materialize(drawn.select(*keep, origin, tokens, key), "draws")
 
-    lots = drawn.groupBy(F.col(source).alias("source"), F.col(key).alias("key")).agg(
+    lots = drawn.groupBy(F.col(origin).alias("source"), F.col(key).alias("key")).agg(
         F.sum(tokens).alias("size"), F.count("*").alias("n_rows")
     )
     lots = materialize(lots, "lots")
     targets = _share_budget(lots, _weight_table(docs, weights), budget, max_epochs)
     planned = attach_salted(
-        drawn, _with_cutoffs(lots, targets), {"source": F.col(source)}, quota, F.col(key)
+        drawn, _with_cutoffs(lots, targets), {"source": F.col(origin)}, quota, F.col(key)
     )
 
     own = F.col(quota)
@@ -99,7 +106,7 @@ def plan_mixture(
         own["source_size"].alias("source_size"),
         own["target"].alias("target"),
     )
-    return planned.withColumn(name, mixture).drop(tokens, weight, key, quota)
+    return planned.withColumn(name, mixture).drop(origin, tokens, weight, key, quota)
 
 
 def mix_sources(

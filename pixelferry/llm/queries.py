@@ -38,7 +38,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix that is as large as the corpus."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return plan_mixture(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).select(
+    return plan_mixture(docs, cyclic_weights(docs, SOURCE_WEIGHTS), keep=["doc_id"]).select(
         "doc_id",
         "mixture.size",
         "mixture.source_size",

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixelferry.llm import cyclic_weights, mix_sources, plan_mixture
+from pixelferry.llm.queries import source_mixture
 from tests.compare import plan_of
 from tests.llm import corpora
 from tests.llm.corpora import frame_of, rows_of
@@ -99,3 +100,21 @@ def test_odd_rows(spark):
 def test_empty_table(spark):
     docs = frame_of(spark, [])
     assert mix_sources(docs, cyclic_weights(docs, [1])).count() == 0
+
+
+def test_the_planned_mixture_measures_each_text_once(spark, tmp_path, written_plans):
+    docs = frame_of(spark, [(n, corpora.prose(n), "ab"[n % 2]) for n in range(20)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    last_plan = plan_of(source_mixture(spark, str(tmp_path)))
+    (reading,) = [plan for plan in (*written_plans, last_plan) if "text:string" in plan]
+    assert reading.count("regexp_extract_all(") == reading.count("regexp_replace(") == 1
+
+
+def test_keeping_few_columns_gives_odd_rows_the_same_mixture(spark, large_plans):
+    docs = corpora.with_clashing_columns(frame_of(spark, corpora.odd_documents()))
+    docs = docs.withColumn("_source", F.lit("own"))
+    weights, keep = {"web": 5, "books": 2, None: 1, "": 1}, ["doc_id", "source", "_source", "`a.b`"]
+    whole = plan_mixture(docs, weights, budget=1000).select(*keep, "mixture")
+    narrow = plan_mixture(docs, weights, budget=1000, keep=keep)
+    assert narrow.dtypes == whole.dtypes and rows_of(narrow) == rows_of(whole)
+    assert plan_mixture(docs.limit(0), weights, keep=keep).count() == 0
